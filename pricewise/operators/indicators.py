@@ -74,10 +74,15 @@ def with_rsi(bars: DataFrame, n: int = 14, variant: str = "strict", out: str = "
     return _with_delta(bars).withColumn(out, _rsi_from_delta(variant, n)).drop("_delta")
 
 
-def enrich(bars: DataFrame, variant: str = "strict", sma_n: int = 20, rsi_n: int = 14) -> DataFrame:
-    """Every bar with ``sma20`` and ``rsi14`` appended; no row is dropped."""
-    return (_with_delta(bars.select(*BAR_COLUMNS))
-            .select(*BAR_COLUMNS,
+def enrich(bars: DataFrame, variant: str = "strict", sma_n: int = 20, rsi_n: int = 14,
+           extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every bar with ``sma20`` and ``rsi14`` appended; no row is dropped.
+
+    ``extra`` names further bar columns to carry through unchanged.
+    """
+    cols = [*BAR_COLUMNS, *extra]
+    return (_with_delta(bars.select(*cols))
+            .select(*cols,
                     full_window_mean("close", series_window(), sma_n).alias("sma20"),
                     _rsi_from_delta(variant, rsi_n).alias("rsi14")))
 
