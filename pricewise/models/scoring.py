@@ -57,8 +57,8 @@ def linear_fit(rows: DataFrame) -> DataFrame:
     return linear.fit(rows.where(F.col("role") == "train"), FEATURE_COLUMNS, LABEL)
 
 
-def _forest_function(n_trees: int, seed: int, carry: list[str]):
-    out_cols = _ROW_COLUMNS + carry
+def _forest_function(n_trees: int, seed: int):
+    out_cols = _ROW_COLUMNS + FEATURE_COLUMNS
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
@@ -76,31 +76,43 @@ def _forest_function(n_trees: int, seed: int, carry: list[str]):
     return run
 
 
-def _scored_schema(carry: list[str]) -> T.StructType:
+def _scored_schema() -> T.StructType:
     fields = [T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
               T.StructField("role", T.StringType()), T.StructField("origin", T.BooleanType()),
               T.StructField(LABEL, T.DoubleType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in carry]
+    fields += [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
     fields.append(T.StructField("pred_rf", T.DoubleType()))
     return T.StructType(fields)
 
 
-def score(rows: DataFrame, preset: Preset, use_linear: bool = True, use_forest: bool = True) -> DataFrame:
-    """Test and origin rows of every modelled series with ``pred_lr`` and/or ``pred_rf``."""
+def forest_scores(rows: DataFrame, preset: Preset) -> DataFrame:
+    """Grouped forest fit per series; returns test and origin rows with features and ``pred_rf``.
+
+    The grouped step runs directly on the series partitioning of ``rows``, so
+    its parallelism is the explicit partition count chosen upstream.
+    """
     base = rows.select(*_ROW_COLUMNS, *[F.col(f).cast("double").alias(f) for f in FEATURE_COLUMNS])
-    carry: list[str] = []
+    return base.groupBy("name").applyInPandas(_forest_function(preset.n_trees, preset.seed), _scored_schema())
+
+
+def score(rows: DataFrame, preset: Preset, use_linear: bool = True, use_forest: bool = True) -> DataFrame:
+    """Test and origin rows of every modelled series with ``pred_lr`` and/or ``pred_rf``.
+
+    The forest runs first, on the rows' own partitioning; the linear weights
+    (one row per series) are joined onto the few rows that need predictions.
+    """
+    if use_forest:
+        wanted = forest_scores(rows, preset)
+    else:
+        wanted = rows.where((F.col("role") == "test") | F.col("origin")).select(
+            *_ROW_COLUMNS, *[F.col(f).cast("double").alias(f) for f in FEATURE_COLUMNS])
+    preds = ["pred_rf"] if use_forest else []
     if use_linear:
         fit = linear_fit(rows).select("name", "intercept", "coefficients")
-        with_lr = base.join(fit, "name").withColumn(
-            "pred_lr", F.when(F.col("role") == "train", F.lit(None).cast("double"))
-            .otherwise(linear.predict("coefficients", "intercept", FEATURE_COLUMNS)))
-        base = with_lr.drop("intercept", "coefficients")
-        carry.append("pred_lr")
-    if not use_forest:
-        return base.where((F.col("role") == "test") | F.col("origin")).select(*_ROW_COLUMNS, *carry)
-    forest_input = base.select(*_ROW_COLUMNS, *FEATURE_COLUMNS, *carry)
-    return forest_input.groupBy("name").applyInPandas(
-        _forest_function(preset.n_trees, preset.seed, carry), _scored_schema(carry))
+        wanted = wanted.join(fit, "name").withColumn(
+            "pred_lr", linear.predict("coefficients", "intercept", FEATURE_COLUMNS))
+        preds = ["pred_lr"] + preds
+    return wanted.select(*_ROW_COLUMNS, *preds)
 
 
 def backtest(scored: DataFrame, *preds: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Bar sources: the current daily bars of the bar feed (default), weekly bars
 resampled from them, or stand-in bars built from line items.  Every job
 hash-partitions the bars by series into an explicit number of partitions
-(``spark.sql.shuffle.partitions`` unless given), so adaptive execution cannot
-fold the CPU-heavy forest step into a handful of tasks.
+(see :func:`model_partitions`), so adaptive execution cannot fold the
+CPU-heavy forest step into a handful of tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,12 @@ from pricewise.sources.lineitem_bars import lineitem_bars
 
 
 def model_partitions(spark: SparkSession, partitions: int | None = None) -> int:
-    return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for per-series model work: at least three tasks per core, so the
+    CPU-heavy forest step balances whole series across cores."""
+    if partitions:
+        return partitions
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               3 * spark.sparkContext.defaultParallelism)
 
 
 def daily_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
