@@ -174,3 +174,41 @@ def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | Non
 
 def series_backtest(spark: SparkSession, root: str) -> DataFrame:
     return SC.backtest(forecast_scored(spark, root), "pred_lr", "pred_rf")
+
+
+def forest_large_series(spark: SparkSession, root: str, names: list[str] | None = None,
+                        min_train_rows: int | None = None, max_bins: int = 32) -> DataFrame:
+    """Evaluate the random forest with MLlib's distributed, binned forest for very large series.
+
+    Series run this way: the listed ``names``; else those with at least
+    ``min_train_rows`` training rows; else the single largest series.  Each
+    chosen series is one distributed fit (their number is small by definition).
+    """
+    from pricewise.models.large_forest import MAX_DEPTH, fit_large_series
+
+    preset = EVALUATION_PRESET
+    rows = SC.prepare(daily_model_bars(spark, root), preset).where(F.col("role").isNotNull())
+    if names is None:
+        sizes = rows.where(F.col("role") == "train").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+        if min_train_rows is not None:
+            names = [r["name"] for r in sizes.where(F.col("n") >= min_train_rows).select("name").collect()]
+        else:
+            names = [r["name"] for r in sizes.orderBy(F.desc("n"), "name").limit(1).collect()]
+    results = []
+    for name in names:
+        series = rows.where(F.col("name") == name)
+        scored = fit_large_series(series, preset.n_trees, preset.seed, max_bins)
+        metrics = SC.error_metrics(scored, "pred_rf", "rf")
+        train_rows = series.where(F.col("role") == "train").groupBy("name").agg(
+            F.count(F.lit(1)).alias("train_rows"))
+        results.append(metrics.join(train_rows, "name").select(
+            "name", "train_rows", "test_rows", "rf_mae", "rf_rmse", "rf_sqrt_rmse",
+            F.lit(preset.n_trees).alias("trees"), F.lit(MAX_DEPTH).alias("max_depth"),
+            F.lit(max_bins).alias("max_bins")))
+    if not results:
+        return spark.createDataFrame([], "name string, train_rows bigint, test_rows bigint, rf_mae double, "
+                                         "rf_rmse double, rf_sqrt_rmse double, trees int, max_depth int, max_bins int")
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
