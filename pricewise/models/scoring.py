@@ -43,7 +43,7 @@ class Preset:
 EVALUATION_PRESET = Preset(min_rows=50, n_trees=200)
 FORECAST_PRESET = Preset(min_rows=60, n_trees=50)
 
-_ROW_COLUMNS = ["name", "date", "role", "origin", LABEL]
+_ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
 
 
 def prepare(bars: DataFrame, preset: Preset, variant: str = "strict") -> DataFrame:
@@ -79,7 +79,7 @@ def _forest_function(n_trees: int, seed: int):
 def _scored_schema() -> T.StructType:
     fields = [T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
               T.StructField("role", T.StringType()), T.StructField("origin", T.BooleanType()),
-              T.StructField(LABEL, T.DoubleType())]
+              T.StructField("usable_rows", T.LongType()), T.StructField(LABEL, T.DoubleType())]
     fields += [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
     fields.append(T.StructField("pred_rf", T.DoubleType()))
     return T.StructType(fields)
@@ -133,15 +133,14 @@ def error_metrics(scored: DataFrame, pred: str, prefix: str) -> DataFrame:
 
 def evaluation(bars: DataFrame, preset: Preset = EVALUATION_PRESET, variant: str = "strict") -> DataFrame:
     """One row per qualifying series: usable rows and both models' test errors, tagged with the variant."""
-    rows = prepare(bars, preset, variant)
-    scored = score(rows, preset)
-    used = rows.groupBy("name").agg(F.first("usable_rows").alias("rows_used"))
+    scored = score(prepare(bars, preset, variant), preset)
     err_lr = F.col(LABEL) - F.col("pred_lr")
     err_rf = F.col(LABEL) - F.col("pred_rf")
     metrics = (scored.where(F.col("role") == "test").groupBy("name")
-               .agg(F.avg(F.abs(err_lr)).alias("lr_mae"), F.sqrt(F.avg(err_lr * err_lr)).alias("lr_rmse"),
+               .agg(F.max("usable_rows").alias("rows_used"),
+                    F.avg(F.abs(err_lr)).alias("lr_mae"), F.sqrt(F.avg(err_lr * err_lr)).alias("lr_rmse"),
                     F.avg(F.abs(err_rf)).alias("rf_mae"), F.sqrt(F.avg(err_rf * err_rf)).alias("rf_rmse")))
-    return (used.join(metrics, "name").select(
+    return (metrics.select(
         "name", F.col("rows_used").cast("long"), "lr_mae", "lr_rmse",
         F.sqrt("lr_rmse").alias("lr_sqrt_rmse"), "rf_mae", "rf_rmse", F.sqrt("rf_rmse").alias("rf_sqrt_rmse"),
         F.lit(variant).alias("variant")))
