@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
-from pricewise.session import source_key, work_dir
+from pricewise.session import fresh_dir
 from pricewise.sources import tables
 from pricewise.sources.lineitem_bars import lineitem_bars
 
@@ -109,7 +109,7 @@ def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
 def _write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> DataFrame:
     spark = df.sparkSession
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
         return spark.read.schema(df.schema).option("header", True).csv(path)
@@ -121,7 +121,7 @@ def series_evaluation(spark: SparkSession, root: str, variant: str = "strict",
                       out_dir: str | None = None) -> DataFrame:
     """The all-series evaluation; writes the per-series results table and returns it."""
     result = SC.evaluation(daily_model_bars(spark, root), EVALUATION_PRESET, variant)
-    target = out_dir or work_dir(spark, "series_evaluation", source_key(root), variant)
+    target = out_dir or fresh_dir(spark, "series_evaluation", variant)
     return _write_table(result, target)
 
 
@@ -148,7 +148,7 @@ def summarize_variants(details: DataFrame) -> DataFrame:
 
 def variant_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate both RSI variants; save details (CSV) and the summary (one CSV file); return details."""
-    base = out_dir or work_dir(spark, "variant_comparison", source_key(root))
+    base = out_dir or fresh_dir(spark, "variant_comparison")
     details = _write_table(variant_details(spark, root), f"{base}/series_details", "csv")
     _write_table(summarize_variants(details), f"{base}/variant_summary", "csv", single_file=True)
     return details
@@ -166,7 +166,7 @@ def forecast_scored(spark: SparkSession, root: str) -> DataFrame:
 
 def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit once, then write the scorecard and the backtest rows from the same scored rows."""
-    base = out_dir or work_dir(spark, "forecast", source_key(root))
+    base = out_dir or fresh_dir(spark, "forecast")
     scored = _write_table(forecast_scored(spark, root), f"{base}/scored")
     _write_table(SC.backtest(scored, "pred_lr", "pred_rf"), f"{base}/backtest")
     return _write_table(SC.scorecard(scored), f"{base}/scorecard")

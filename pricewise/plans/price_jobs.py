@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewise.operators import bars as B
 from pricewise.operators import dataset as DS
 from pricewise.operators import indicators as IND
-from pricewise.session import work_dir, source_key
+from pricewise.session import fresh_dir
 from pricewise.sources import tables
 from pricewise.sources.lineitem_bars import lineitem_bars
 
@@ -19,19 +19,22 @@ def load_current_bars(spark: SparkSession, root: str, partitions: int | None = N
 
 
 def current_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the bar feed into the current-bars table and write it (a rerun rewrites the same rows)."""
+    """Merge the bar feed into a new current-bars table and return it.
+
+    Each run writes a new table; merging the same input again gives the same rows.
+    """
     merged = B.current_bars(tables.daily_bars(spark, root), by_series=False)
-    target = out_dir or work_dir(spark, "current_bars", source_key(root))
-    merged.write.mode("overwrite").parquet(target)
+    target = out_dir or fresh_dir(spark, "current_bars")
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def bar_corrections(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-bars table and, next to it, the change log of restated bars."""
     raw = tables.daily_bars(spark, root)
-    base = out_dir or work_dir(spark, "bar_history", source_key(root))
-    B.current_bars(raw, by_series=False).write.mode("overwrite").parquet(f"{base}/current_bars")
-    B.bar_corrections(raw).write.mode("overwrite").parquet(f"{base}/bar_corrections")
+    base = out_dir or fresh_dir(spark, "bar_history")
+    B.current_bars(raw, by_series=False).write.mode("errorifexists").parquet(f"{base}/current_bars")
+    B.bar_corrections(raw).write.mode("errorifexists").parquet(f"{base}/bar_corrections")
     return spark.read.parquet(f"{base}/bar_corrections")
 
 

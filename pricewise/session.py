@@ -1,7 +1,8 @@
 """Session construction and shared-storage helpers.
 
 Jobs that persist intermediate or final tables write them under a *work
-folder*: the ``pricewise.work.dir`` setting when present, otherwise a
+folder*, each run into a new folder of its own (jobs never overwrite or delete
+what an earlier run wrote; resumable jobs only append to their state): the ``pricewise.work.dir`` setting when present, otherwise a
 ``pricewise`` folder inside the cluster's ``spark.checkpoint.dir``.  Both are
 expected to be shared storage on a cluster.  Only a local-mode session that
 has neither setting gets a fresh private folder, so that tests and laptop runs
@@ -37,7 +38,6 @@ def build_session(master: str = "local[*]", app_name: str = "pricewise",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
