@@ -1,0 +1,78 @@
+"""Row-window indicators for series too long for one task: calendar chunks with a halo.
+
+Per-series windows keep a whole series in one task.  When one series holds a
+large share of all rows, this operator splits every series into calendar
+chunks of ``chunk_days`` days and computes the same values chunk by chunk:
+
+1. Count rows per (name, chunk) - a small table, one row per chunk - and give
+   each chunk its offset in the series with a running sum over that table.
+2. Number each row globally: chunk offset + row number within the chunk.
+3. Copy into each chunk the ``lookback`` rows that precede its first row (they
+   may come from several earlier chunks when chunks are short) and the one row
+   that follows its last row (for the next-close label).  Copies are flagged.
+4. Run the ordinary indicator windows partitioned by (name, chunk), ordered by
+   the global row number, and drop the copies.
+
+Every window of the indicators looks back at most ``lookback`` rows and ahead
+one row, so the values equal those of whole-series windows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pricewise.functions import full_window_mean, strength_index
+from pricewise.functions.columns import clip_gain, clip_loss, fill_gain, fill_loss
+from pricewise.schemas import BAR_COLUMNS
+
+
+def _chunk_windows(rows: DataFrame, variant: str, sma_n: int, rsi_n: int) -> DataFrame:
+    w = Window.partitionBy("name", "_chunk").orderBy("_idx")
+    with_delta = rows.withColumn("_delta", F.col("close") - F.lag("close").over(w))
+    d = F.col("_delta")
+    gain, loss = (clip_gain(d), clip_loss(d)) if variant == "strict" else (fill_gain(d), fill_loss(d))
+    # The first row of a series has no previous row even inside a chunk's halo.
+    return with_delta.select(
+        "*",
+        F.when(F.col("_idx") >= sma_n - 1, full_window_mean("close", w, sma_n)).alias("sma20"),
+        F.when(F.col("_idx") >= rsi_n - 1,
+               strength_index(full_window_mean(gain, w, rsi_n), full_window_mean(loss, w, rsi_n))).alias("rsi14"),
+        F.lead("close").over(w).alias("target_next_close"),
+    )
+
+
+def enrich_chunked(bars: DataFrame, variant: str = "strict", sma_n: int = 20, rsi_n: int = 14,
+                   chunk_days: int = 366) -> DataFrame:
+    """Bars with ``sma20``, ``rsi14`` and ``target_next_close``, computed in calendar chunks."""
+    lookback = max(sma_n - 1, rsi_n)
+    base = bars.select(*BAR_COLUMNS).withColumn(
+        "_chunk", F.floor(F.unix_date("date") / F.lit(chunk_days)).cast("long"))
+    chunks = base.groupBy("name", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    by_chunk = Window.partitionBy("name").orderBy("_chunk")
+    chunks = chunks.select(
+        "name", "_chunk", "_n",
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_start"),
+        F.lag("_chunk").over(by_chunk).alias("_prev"))
+    # Later chunks whose halo may reach back into this chunk: at most ``lookback``
+    # following chunks qualify (each holds at least one row), so a bounded frame
+    # replaces any pairing of chunks.
+    following = F.collect_list(F.struct(F.col("_chunk").alias("_target"), F.col("_start").alias("_tstart"))) \
+        .over(by_chunk.rowsBetween(1, lookback))
+    end = F.col("_start") + F.col("_n")
+    chunks = chunks.withColumn("_targets", F.filter(following, lambda t: t["_tstart"] - lookback < end))
+    numbered = (base.join(chunks, ["name", "_chunk"])
+                .withColumn("_idx", F.col("_start") + F.row_number().over(
+                    Window.partitionBy("name", "_chunk").orderBy("date")) - 1))
+    own = numbered.select(*BAR_COLUMNS, "_chunk", "_idx", F.lit(False).alias("_copy"))
+    tail = numbered.where(F.col("_idx") >= F.col("_start") + F.col("_n") - lookback).select(
+        *BAR_COLUMNS, "_idx", F.explode_outer("_targets").alias("_t"))
+    behind = tail.where(F.col("_t").isNotNull() & (F.col("_idx") >= F.col("_t._tstart") - lookback)
+                        & (F.col("_idx") < F.col("_t._tstart"))).select(
+        *BAR_COLUMNS, F.col("_t._target").alias("_chunk"), "_idx", F.lit(True).alias("_copy"))
+    ahead = numbered.where((F.col("_idx") == F.col("_start")) & F.col("_prev").isNotNull()).select(
+        *BAR_COLUMNS, F.col("_prev").alias("_chunk"), "_idx", F.lit(True).alias("_copy"))
+    rows = own.unionByName(behind).unionByName(ahead)
+    out = _chunk_windows(rows, variant, sma_n, rsi_n)
+    return out.where(~F.col("_copy")).select(*BAR_COLUMNS, "sma20", "rsi14", "target_next_close")

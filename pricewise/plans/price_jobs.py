@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.operators import bars as B
+from pricewise.operators.chunked import enrich_chunked
 from pricewise.operators import dataset as DS
 from pricewise.operators import indicators as IND
 from pricewise.session import fresh_dir
@@ -13,11 +14,39 @@ from pricewise.sources import tables
 from pricewise.sources.lineitem_bars import lineitem_bars
 
 
+MAX_TASK_ROWS_CONF = "pricewise.series.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 5_000_000
+
+
 def load_current_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Current bars of the daily feed, hash-partitioned by series for the windows that follow."""
     return B.current_bars(tables.daily_bars(spark, root), by_series=True, partitions=partitions)
 
 
+def longest_series_rows(raw: DataFrame) -> int:
+    """Rows of the largest series in the raw feed (a partial aggregate over the name column)."""
+    top = raw.groupBy("name").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def series_fit_one_task(spark: SparkSession, raw: DataFrame) -> bool:
+    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
+    return longest_series_rows(raw) <= limit
+
+
+def labelled_indicators(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
+    """Current bars with ``sma20``, ``rsi14`` and ``target_next_close``.
+
+    Whole-series windows (one shuffle) when every series fits one task;
+    otherwise calendar chunks with a halo, so a dominant series spreads over
+    many tasks.  Both give the same values.
+    """
+    raw = tables.daily_bars(spark, root)
+    if series_fit_one_task(spark, raw):
+        return DS.with_label(IND.enrich(B.current_bars(raw, by_series=True), variant))
+    return enrich_chunked(B.current_bars(raw, by_series=False), variant)
+
+
 def current_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the bar feed into a new current-bars table and return it.
 
@@ -56,21 +85,19 @@ def rolling_mean(spark: SparkSession, root: str, column: str = "close", n: int =
 
 
 def sma20(spark: SparkSession, root: str) -> DataFrame:
-    return IND.with_sma(load_current_bars(spark, root)).select("name", "date", "close", "sma20")
+    return labelled_indicators(spark, root).select("name", "date", "close", "sma20")
 
 
 def rsi14_strict(spark: SparkSession, root: str) -> DataFrame:
-    return IND.with_rsi(load_current_bars(spark, root), variant="strict").select(
-        "name", "date", "close", "rsi14")
+    return labelled_indicators(spark, root, "strict").select("name", "date", "close", "rsi14")
 
 
 def rsi14_zero_fill(spark: SparkSession, root: str) -> DataFrame:
-    return IND.with_rsi(load_current_bars(spark, root), variant="zero_fill").select(
-        "name", "date", "close", "rsi14")
+    return labelled_indicators(spark, root, "zero_fill").select("name", "date", "close", "rsi14")
 
 
 def indicator_enrichment(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
-    return IND.enrich(load_current_bars(spark, root), variant)
+    return labelled_indicators(spark, root, variant).drop(DS.LABEL)
 
 
 def rsi_variant_differences(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +105,10 @@ def rsi_variant_differences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return IND.latest_complete(IND.enrich(load_current_bars(spark, root), "strict"))
+    raw = tables.daily_bars(spark, root)
+    if series_fit_one_task(spark, raw):
+        return IND.latest_complete(IND.enrich(B.current_bars(raw, by_series=True), "strict"))
+    return IND.latest_complete_by_aggregate(enrich_chunked(B.current_bars(raw, by_series=False)).drop(DS.LABEL))
 
 
 def series_subset_indicators(spark: SparkSession, root: str, names: list[str] | None = None,
@@ -97,11 +127,14 @@ def series_subset_indicators(spark: SparkSession, root: str, names: list[str] |
 
 
 def next_close_label(spark: SparkSession, root: str) -> DataFrame:
-    return DS.next_close_label(load_current_bars(spark, root))
+    return labelled_indicators(spark, root).select("name", "date", "close", DS.LABEL)
 
 
 def complete_cases(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
-    return DS.complete_cases(load_current_bars(spark, root), variant)
+    rows = labelled_indicators(spark, root, variant)
+    return rows.where(F.col(DS.LABEL).isNotNull() & F.col("open").isNotNull() & F.col("high").isNotNull()
+                      & F.col("low").isNotNull() & F.col("close").isNotNull() & F.col("volume").isNotNull()
+                      & F.col("sma20").isNotNull() & F.col("rsi14").isNotNull())
 
 
 def min_history_series(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,34 @@
+"""Chunked (halo) indicator windows give the values of whole-series windows."""
+
+import pytest
+
+from oracle import assert_matches, data_root
+from pricewise.operators import dataset as DS
+from pricewise.operators import indicators as IND
+from pricewise.operators.chunked import enrich_chunked
+from pricewise.plans import price_jobs as P
+from oracle import same_rows
+
+
+@pytest.mark.parametrize("days", [366, 7, 2])
+@pytest.mark.parametrize("variant", ["strict", "zero_fill"])
+def test_chunked_equals_whole_series(spark, days, variant):
+    bars = P.load_current_bars(spark, data_root("odd"))
+    want = DS.with_label(IND.enrich(bars, variant))
+    got = enrich_chunked(bars, variant, chunk_days=days).select(*want.columns)
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+@pytest.mark.parametrize("job,sql", [
+    (P.indicator_enrichment, P.INDICATOR_ENRICHMENT_SQL), (P.sma20, P.SMA20_SQL),
+    (P.rsi14_zero_fill, P.RSI14_ZERO_FILL_SQL), (P.latest_indicators, P.LATEST_INDICATORS_SQL),
+    (P.complete_cases, P.COMPLETE_CASES_SQL), (P.next_close_label, P.NEXT_CLOSE_LABEL_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_jobs_take_the_chunked_path_for_long_series(spark, job, sql):
+    root = data_root("sf0.01")
+    spark.conf.set(P.MAX_TASK_ROWS_CONF, "100")
+    try:
+        assert not P.series_fit_one_task(spark, spark.read.parquet(root + "/daily_bars.parquet"))
+        assert_matches(job(spark, root), root, sql, rel=1e-9, abs_tol=1e-8)
+    finally:
+        spark.conf.unset(P.MAX_TASK_ROWS_CONF)
