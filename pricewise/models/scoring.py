@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from pricewise.models import linear
 from pricewise.models.forest import fit_forest, series_rng
+from pricewise.operators.chunked import model_rows_chunked
 from pricewise.operators.dataset import LABEL, model_rows
 from pricewise.operators.indicators import FEATURE_COLUMNS
 
@@ -46,9 +47,17 @@ FORECAST_PRESET = Preset(min_rows=60, n_trees=50)
 _ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
 
 
-def prepare(bars: DataFrame, preset: Preset, variant: str = "strict") -> DataFrame:
-    """Model rows of the series that qualify: train and test rows plus each origin row."""
-    rows = model_rows(bars, variant, preset.min_rows, preset.train_fraction, preset.sma_n, preset.rsi_n)
+def prepare(bars: DataFrame, preset: Preset, variant: str = "strict", chunked: bool = False) -> DataFrame:
+    """Model rows of the series that qualify: train and test rows plus each origin row.
+
+    ``chunked`` computes the windows in calendar chunks (for series too long
+    for one task); the rows are the same.
+    """
+    if chunked:
+        rows = model_rows_chunked(bars, variant, preset.min_rows, preset.train_fraction,
+                                  preset.sma_n, preset.rsi_n)
+    else:
+        rows = model_rows(bars, variant, preset.min_rows, preset.train_fraction, preset.sma_n, preset.rsi_n)
     return rows.where((F.col("usable_rows") >= preset.min_rows)
                       & (F.col("role").isNotNull() | F.col("origin")))
 

@@ -43,8 +43,11 @@ def _chunk_windows(rows: DataFrame, variant: str, sma_n: int, rsi_n: int) -> Dat
 
 
 def enrich_chunked(bars: DataFrame, variant: str = "strict", sma_n: int = 20, rsi_n: int = 14,
-                   chunk_days: int = 366) -> DataFrame:
-    """Bars with ``sma20``, ``rsi14`` and ``target_next_close``, computed in calendar chunks."""
+                   chunk_days: int = 366, keep_chunk: bool = False) -> DataFrame:
+    """Bars with ``sma20``, ``rsi14`` and ``target_next_close``, computed in calendar chunks.
+
+    With ``keep_chunk`` the chunk id ``_chunk`` is kept for later chunk-wise steps.
+    """
     lookback = max(sma_n - 1, rsi_n)
     base = bars.select(*BAR_COLUMNS).withColumn(
         "_chunk", F.floor(F.unix_date("date") / F.lit(chunk_days)).cast("long"))
@@ -75,4 +78,43 @@ def enrich_chunked(bars: DataFrame, variant: str = "strict", sma_n: int = 20, rs
         *BAR_COLUMNS, F.col("_prev").alias("_chunk"), "_idx", F.lit(True).alias("_copy"))
     rows = own.unionByName(behind).unionByName(ahead)
     out = _chunk_windows(rows, variant, sma_n, rsi_n)
-    return out.where(~F.col("_copy")).select(*BAR_COLUMNS, "sma20", "rsi14", "target_next_close")
+    extra = ["_chunk"] if keep_chunk else []
+    return out.where(~F.col("_copy")).select(*BAR_COLUMNS, "sma20", "rsi14", "target_next_close", *extra)
+
+
+def model_rows_chunked(bars: DataFrame, variant: str = "strict", min_rows: int = 50,
+                       train_fraction: float = 0.8, sma_n: int = 20, rsi_n: int = 14,
+                       chunk_days: int = 366) -> DataFrame:
+    """The columns of :func:`pricewise.operators.dataset.model_rows`, computed chunk by chunk.
+
+    Per-series quantities - usable-row count, the running number of usable rows
+    and the latest complete date - come from a per-chunk summary (one row per
+    chunk) with running sums, so no step holds a whole series.
+    """
+    from pricewise.functions import all_present
+    from pricewise.operators.indicators import FEATURE_COLUMNS
+
+    rows = enrich_chunked(bars, variant, sma_n, rsi_n, chunk_days, keep_chunk=True)
+    rows = rows.withColumn("complete", all_present(*FEATURE_COLUMNS))
+    rows = rows.withColumn("usable", F.col("complete") & F.col("target_next_close").isNotNull())
+    per_chunk = rows.groupBy("name", "_chunk").agg(
+        F.sum(F.col("usable").cast("long")).alias("_u"),
+        F.max(F.when(F.col("complete"), F.col("date"))).alias("_last"))
+    by_chunk = Window.partitionBy("name").orderBy("_chunk")
+    whole = Window.partitionBy("name")
+    per_chunk = per_chunk.select(
+        "name", "_chunk",
+        F.coalesce(F.sum("_u").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_u_before"),
+        F.sum("_u").over(whole).cast("long").alias("usable_rows"),
+        F.max("_last").over(whole).alias("_origin_date"))
+    running = F.sum(F.col("usable").cast("int")).over(
+        Window.partitionBy("name", "_chunk").orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.join(per_chunk, ["name", "_chunk"]).withColumn(
+        "row_number", F.when(F.col("usable"), (F.col("_u_before") + running).cast("int")))
+    rows = rows.withColumn("origin", F.col("complete") & (F.col("date") == F.col("_origin_date")))
+    n_train = F.floor(F.col("usable_rows") * F.lit(train_fraction))
+    role = (F.when(~F.col("usable") | (F.col("usable_rows") < min_rows), F.lit(None).cast("string"))
+            .when(F.col("row_number") <= n_train, F.lit("train"))
+            .otherwise(F.lit("test")))
+    return rows.withColumn("role", role).drop("_chunk", "_u_before", "_origin_date")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
+from pricewise.plans.price_jobs import series_fit_one_task
 from pricewise.session import fresh_dir
 from pricewise.sources import tables
 from pricewise.sources.lineitem_bars import lineitem_bars
@@ -44,14 +45,26 @@ def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int |
 
 
 # -- linear model ------------------------------------------------------------
+#
+# The linear jobs never need a whole series in one task: when the longest
+# series exceeds ``pricewise.series.maxTaskRows`` their windows run in
+# calendar chunks (see pricewise.operators.chunked), and the fit itself is a
+# partially aggregated set of moments.
+
+def linear_rows(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
+    raw = tables.daily_bars(spark, root)
+    if series_fit_one_task(spark, raw):
+        return SC.prepare(B.current_bars(raw, by_series=True, partitions=model_partitions(spark)), preset)
+    return SC.prepare(B.current_bars(raw, by_series=False), preset, chunked=True)
+
 
 def linear_coefficients(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
-    rows = SC.prepare(daily_model_bars(spark, root), Preset(min_rows=min_rows, n_trees=0))
+    rows = linear_rows(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.linear_fit(rows).select("name", "train_rows", "intercept", "coefficients")
 
 
 def linear_rank_check(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
-    rows = SC.prepare(daily_model_bars(spark, root), Preset(min_rows=min_rows, n_trees=0))
+    rows = linear_rows(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.linear_fit(rows).select("name", "train_rows", "constant_features", "rank",
                                       (F.col("rank") == 7).alias("full_rank"))
 
@@ -60,19 +73,21 @@ def _linear_scored(bars: DataFrame, preset: Preset) -> DataFrame:
     return SC.score(SC.prepare(bars, preset), preset, use_linear=True, use_forest=False)
 
 
+def _linear_scored_daily(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
+    return SC.score(linear_rows(spark, root, preset), preset, use_linear=True, use_forest=False)
+
+
 def linear_backtest(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
-    scored = _linear_scored(daily_model_bars(spark, root), Preset(min_rows=min_rows, n_trees=0))
-    return SC.backtest(scored, "pred_lr")
+    return SC.backtest(_linear_scored_daily(spark, root, Preset(min_rows=min_rows, n_trees=0)), "pred_lr")
 
 
 def linear_metrics(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
-    scored = _linear_scored(daily_model_bars(spark, root), Preset(min_rows=min_rows, n_trees=0))
+    scored = _linear_scored_daily(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.error_metrics(scored, "pred_lr", "lr")
 
 
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
-    scored = _linear_scored(daily_model_bars(spark, root), FORECAST_PRESET)
-    return SC.forecasts(scored, "pred_lr", "next_close_lr")
+    return SC.forecasts(_linear_scored_daily(spark, root, FORECAST_PRESET), "pred_lr", "next_close_lr")
 
 
 def weekly_linear_metrics(spark: SparkSession, root: str) -> DataFrame:

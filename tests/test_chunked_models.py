@@ -1,0 +1,45 @@
+"""Linear-model jobs give the same results on the chunked path as on whole-series windows."""
+
+import pytest
+
+from oracle import data_root, same_rows
+from pricewise.models import scoring as SC
+from pricewise.plans import model_jobs as M
+from pricewise.plans import price_jobs as P
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+@pytest.mark.parametrize("job", [M.linear_coefficients, M.linear_backtest, M.linear_metrics, M.linear_forecast,
+                                 M.linear_rank_check], ids=lambda f: f.__name__)
+def test_linear_jobs_equal_on_both_paths(spark, job):
+    root = data_root("odd")
+    whole = job(spark, root)
+    spark.conf.set(P.MAX_TASK_ROWS_CONF, "50")
+    try:
+        chunked = job(spark, root)
+        cols = whole.columns
+        got = _rows(chunked.select(*cols))
+    finally:
+        spark.conf.unset(P.MAX_TASK_ROWS_CONF)
+    want = _rows(whole)
+    if "coefficients" in cols:
+        by_name = {r[0]: r for r in want}
+        assert sorted(r[0] for r in got) == sorted(by_name)
+        for r in got:
+            w = by_name[r[0]]
+            assert r[1] == w[1] and r[2] == pytest.approx(w[2], rel=1e-6, abs=1e-6)
+            assert r[3] == pytest.approx(w[3], rel=1e-6, abs=1e-9)
+        return
+    assert same_rows(got, want, rel=1e-8, abs_tol=1e-8) is None
+
+
+def test_chunked_model_rows_match(spark):
+    from pricewise.operators import bars as B
+    bars = B.current_bars(spark.read.parquet(data_root("odd") + "/daily_bars.parquet"))
+    cols = ["name", "date", "role", "origin", "usable_rows", "row_number", "target_next_close"]
+    a = SC.prepare(bars, SC.EVALUATION_PRESET).select(*cols)
+    b = SC.prepare(bars, SC.EVALUATION_PRESET, chunked=True).select(*cols)
+    assert same_rows(_rows(a), _rows(b)) is None
