@@ -227,3 +227,9 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def weekly_forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast scorecard on weekly bars (forecast preset), the better-conditioned grain."""
+    bars = weekly_model_bars(spark, root)
+    return SC.scorecard(SC.score(SC.prepare(bars, FORECAST_PRESET), FORECAST_PRESET))
