@@ -310,3 +310,8 @@ SELECT f.name, f.date, f.versions::BIGINT AS versions,
        c.ingested_at AS current_ingested_at, c.close AS current_close, c.volume AS current_volume
 FROM r f JOIN r c ON f.name = c.name AND f.date = c.date AND c.last_rn = 1
 WHERE f.first_rn = 1 AND f.versions >= 2"""
+
+# Default subset: the tickers named in the dashboard requests.
+SERIES_SUBSET_INDICATORS_SQL = _INDICATORS_CTE + """
+SELECT name, date, open, high, low, close, volume, sma20, rsi_strict AS rsi14 FROM ind
+WHERE name IN (SELECT name FROM forecast_requests WHERE name IS NOT NULL)"""

@@ -86,3 +86,10 @@ def streaming_trade_dedup(spark: SparkSession, root: str, state_dir: str | None
 def streaming_trade_bars(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or work_dir(spark, "streams", "trade_bars", source_key(root))
     return run_trade_bars(spark, stream_table(spark, root, "trade_prints"), state)
+
+
+# Reference SQL (DuckDB dialect): one row per print id with its stored columns.
+STREAMING_TRADE_DEDUP_SQL = """
+SELECT trade_id, name, traded_at, reported_at, price, volume, venue
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY reported_at) AS rn FROM trade_prints)
+WHERE rn = 1"""
