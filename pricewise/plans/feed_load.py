@@ -55,8 +55,7 @@ class FeedLoader:
         """Committed load records (one per loaded file)."""
         if not self._exists("registry"):
             return self.spark.createDataFrame([], REGISTRY_SCHEMA)
-        return (self.spark.read.parquet(self._path("registry"))
-                .select("file_name", "file_id", "batch", F.col("attempt").cast("string")))
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._path("registry"))
 
     def committed_batches(self) -> set[int]:
         return {r["batch"] for r in self.registry().select("batch").distinct().collect()}
@@ -64,7 +63,8 @@ class FeedLoader:
     def _committed(self, part: str, schema: T.StructType) -> DataFrame:
         if not self._exists(part):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self._path(part)).withColumn("attempt", F.col("attempt").cast("string"))
+        stored = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+        rows = self.spark.read.schema(stored).parquet(self._path(part))
         done = self.registry().select("attempt").distinct()
         return rows.join(done, "attempt", "left_semi").select(*schema.fieldNames())
 

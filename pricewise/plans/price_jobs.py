@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewise.operators import bars as B
-from pricewise.operators.chunked import enrich_chunked
 from pricewise.operators import dataset as DS
 from pricewise.operators import indicators as IND
-from pricewise.session import fresh_dir
+from pricewise.operators.chunked import enrich_chunked
+from pricewise.session import checkpoint_dir, source_key, work_dir
 from pricewise.sources import tables
+from pricewise.streaming.commit_log import CommitLog
 from pricewise.sources.lineitem_bars import lineitem_bars
 
 
@@ -47,24 +51,57 @@ def labelled_indicators(spark: SparkSession, root: str, variant: str = "strict")
     return enrich_chunked(B.current_bars(raw, by_series=False), variant)
 
 
-def current_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the bar feed into a new current-bars table and return it.
+CURRENT_TABLE_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()), T.StructField("ingested_at", T.TimestampType()),
+])
+_VERSION = ["ingested_at", "open", "high", "low", "close", "volume"]
 
-    Each run writes a new table; merging the same input again gives the same rows.
-    """
-    merged = B.current_bars(tables.daily_bars(spark, root), by_series=False)
-    target = out_dir or fresh_dir(spark, "current_bars")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
 
+def current_table(log: CommitLog) -> DataFrame:
+    """The current-bars table held by a commit log: the greatest version per (name, date)."""
+    best = log.rows().groupBy("name", "date").agg(F.max(F.struct(*_VERSION)).alias("v"))
+    return best.select("name", "date", *[F.col(f"v.{c}").alias(c) for c in CURRENT_TABLE_SCHEMA.fieldNames()[2:]])
 
-def bar_corrections(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current-bars table and, next to it, the change log of restated bars."""
+
+def merge_current_bars(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
+    """Merge a bar feed into the current-bars table at ``table_dir``; return the table.
+
+    Only keys that are new, or whose incoming version is later (greater
+    ``ingested_at``, then values), are appended as one committed batch, so
+    merging the same input again appends nothing and changes nothing.
+    """
+    log = CommitLog(spark, table_dir, CURRENT_TABLE_SCHEMA)
+    incoming = B.current_bars(raw, by_series=False)
+    existing = current_table(log).select("name", "date", F.struct(*_VERSION).alias("_old"))
+    changes = (incoming.join(existing, ["name", "date"], "left")
+               .where(F.col("_old").isNull() | (F.struct(*_VERSION) > F.col("_old")))
+               .drop("_old"))
+    batch = max((r["batch_id"] for r in log.commits().select("batch_id").collect()), default=-1) + 1
+    # Fix the change set once, so the rows appended are the rows compared.
+    checkpoint_dir(spark)
+    changes = changes.checkpoint(eager=True)
+    if changes.limit(1).count():
+        log.append(changes, batch)
+    return current_table(log)
+
+
+def current_bars(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the bar feed into the persistent current-bars table of this input; return the table."""
+    target = table_dir or work_dir(spark, "current_bars", source_key(root))
+    return merge_current_bars(spark, tables.daily_bars(spark, root), target)
+
+
+def bar_corrections(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the current-bars table and write, next to it, the change log of restated bars."""
     raw = tables.daily_bars(spark, root)
-    base = out_dir or fresh_dir(spark, "bar_history")
-    B.current_bars(raw, by_series=False).write.mode("errorifexists").parquet(f"{base}/current_bars")
-    B.bar_corrections(raw).write.mode("errorifexists").parquet(f"{base}/bar_corrections")
-    return spark.read.parquet(f"{base}/bar_corrections")
+    target = table_dir or work_dir(spark, "current_bars", source_key(root))
+    merge_current_bars(spark, raw, target)
+    out = f"{target}_corrections/{uuid.uuid4().hex[:12]}"
+    B.bar_corrections(raw).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def series_list(spark: SparkSession, root: str) -> DataFrame:

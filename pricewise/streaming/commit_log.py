@@ -32,8 +32,7 @@ class CommitLog:
     def commits(self) -> DataFrame:
         if not self._exists("commits"):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/commits").select(
-            "batch_id", F.col("attempt").cast("string"))
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
 
     def is_committed(self, batch_id: int) -> bool:
         return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -56,7 +55,8 @@ class CommitLog:
         if not self._exists("data") or not self._exists("commits"):
             return self.spark.createDataFrame([], with_batch)
         first = self.commits().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        data = self.spark.read.parquet(f"{self.path}/data").withColumn("attempt", F.col("attempt").cast("string"))
+        stored = T.StructType(with_batch.fields + [T.StructField("attempt", T.StringType())])
+        data = self.spark.read.schema(stored).parquet(f"{self.path}/data")
         return data.join(first.select("attempt"), "attempt", "left_semi").select(*with_batch.fieldNames())
 
     def latest(self, keys: list[str]) -> DataFrame:

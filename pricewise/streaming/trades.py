@@ -64,12 +64,41 @@ def run_trade_dedup(spark: SparkSession, source: DataFrame, state_dir: str) -> D
     return spark.read.schema(source.schema).parquet(f"{state_dir}/prints")
 
 
+BAR_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()), T.StructField("trades", T.LongType()),
+])
+
+
+def finished_bars(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Day bars already written as finished (their day lies wholly behind the lateness allowance)."""
+    return CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA).rows().drop("batch_id")
+
+
 def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
-    """Maintain partial day bars from the live print stream; return the merged bars."""
+    """Maintain partial day bars from the live print stream; return the merged bars.
+
+    After each micro-batch, days that end more than the lateness allowance
+    before the latest print seen are final: their bars are written once to the
+    ``finished`` table.  The returned table also holds the still-open days.
+    """
     log = CommitLog(spark, f"{state_dir}/partials", PARTIAL_SCHEMA)
+    finished = CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(partial_bars(batch), batch_id)
+        if finished.is_committed(batch_id):
+            return
+        partials = log.rows()
+        latest = partials.agg(F.max("last.traded_at")).first()[0]
+        if latest is None:
+            return
+        closed = F.date_sub(utc_date(F.lit(latest) - F.expr(f"INTERVAL {LATENESS}")), 0)
+        done = finished.rows().select("name", "date")
+        ready = merge_partials(partials.where(F.col("date") < closed)).join(done, ["name", "date"], "left_anti")
+        finished.append(ready, batch_id)
 
     query = (unique_prints(source).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{state_dir}/checkpoint")

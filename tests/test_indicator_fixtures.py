@@ -127,3 +127,20 @@ def test_subset_matches_full_enrichment(spark):
     sub = IND.enrich(B.current_bars(IND.subset(raw, ["R", "nope"]))).orderBy("date").collect()
     assert full == sub
     assert IND.enrich(B.current_bars(IND.subset(raw, []))).count() == 0
+
+
+def test_current_bars_table_merge_is_idempotent(spark, tmp_path):
+    import datetime as dt
+    from pricewise.plans.price_jobs import merge_current_bars
+    rows = series_rows("A", rising(5))
+    table = str(tmp_path / "current")
+    first = sorted(tuple(r) for r in merge_current_bars(spark, raw_bars(spark, rows), table).collect())
+    again = sorted(tuple(r) for r in merge_current_bars(spark, raw_bars(spark, rows), table).collect())
+    assert first == again
+    from pricewise.streaming.commit_log import CommitLog
+    from pricewise.plans.price_jobs import CURRENT_TABLE_SCHEMA
+    assert CommitLog(spark, table, CURRENT_TABLE_SCHEMA).commits().count() == 1
+    older = [(rows[0][0], 99.0, 99.0, 99.0, 99.0, 1, "A", dt.datetime(2020, 1, 1))]
+    newer = [(rows[1][0], 7.0, 7.0, 7.0, 7.0, 1, "A", dt.datetime(2030, 1, 1))]
+    merged = {r["date"]: r["close"] for r in merge_current_bars(spark, raw_bars(spark, older + newer), table).collect()}
+    assert merged[rows[0][0]] == 1.0 and merged[rows[1][0]] == 7.0

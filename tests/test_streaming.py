@@ -99,6 +99,11 @@ def test_trade_dedup_and_bars(spark, tmp_path):
     assert dedup.count() == 60 and dedup.select("trade_id").distinct().count() == 60
     want = TR.trade_daily_bars(prints)
     assert same_rows(_rows(bars, want.columns), _rows(want)) is None
+    done = ST.finished_bars(spark, str(tmp_path / "bars"))
+    last_day = max(r["date"] for r in want.collect())
+    assert done.count() > 0 and all((last_day - r["date"]).days >= 7 for r in done.collect())
+    assert same_rows(_rows(done, want.columns), _rows(want.join(done.select("name", "date"), ["name", "date"],
+                                                                "left_semi"))) is None
 
 
 def test_feed_ingest_matches_incremental_load(spark, tmp_path):
