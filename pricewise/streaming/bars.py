@@ -54,25 +54,41 @@ def current_updates(source: DataFrame) -> DataFrame:
                                            ["open", "high", "low", "close", "volume", "ingested_at"]])
 
 
-def current_from_log(log: CommitLog) -> DataFrame:
-    merged = log.rows().groupBy("name", "date").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
-    return merged.select("name", "date", *[F.col(f"v.{c}").alias(c) for c in
-                                           ["open", "high", "low", "close", "volume", "ingested_at"]])
+SNAPSHOT_EVERY = 20
 
 
 class BarStreams:
-    """State folders of one bar stream and the tables derived from it."""
+    """State folders of one bar stream and the tables derived from it.
+
+    Every ``snapshot_every`` micro-batches each log records a snapshot of its
+    current table, so reads stay proportional to the table, not to its history.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
+        self.snapshot_every = snapshot_every
         self.state_dir = state_dir.rstrip("/")
         self.bars = CommitLog(spark, f"{self.state_dir}/current_bars", CURRENT_SCHEMA)
         self.indicators = CommitLog(spark, f"{self.state_dir}/indicators", INDICATOR_SCHEMA)
         self.cards = CommitLog(spark, f"{self.state_dir}/scorecard", CARD_LOG_SCHEMA)
 
-    def current_bars(self, names: DataFrame | None = None) -> DataFrame:
-        current = current_from_log(self.bars)
-        return current if names is None else current.join(names, "name", "left_semi")
+    def current_bars(self, names: list[str] | None = None) -> DataFrame:
+        """Current bars, optionally of some names only (the filter reaches the Parquet scans)."""
+        rows = self.bars.rows()
+        if names is not None:
+            rows = rows.where(F.col("name").isin(names))
+        merged = rows.groupBy("name", "date").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+        return merged.select("name", "date", *[F.col(f"v.{c}").alias(c) for c in
+                                               ["open", "high", "low", "close", "volume", "ingested_at"]])
+
+    def _maybe_snapshot(self, batch_id: int) -> None:
+        if (batch_id + 1) % self.snapshot_every:
+            return
+        self.bars.snapshot(self.current_bars(), batch_id, ["name", "date"])
+        if self.indicators._exists("commits"):
+            self.indicators.snapshot(self.indicator_table(), batch_id, ["name", "date"])
+        if self.cards._exists("commits"):
+            self.cards.snapshot(self.cards.latest(["name", "model"]), batch_id, ["name", "model"])
 
     def indicator_table(self) -> DataFrame:
         return self.indicators.latest(["name", "date"])
@@ -86,6 +102,7 @@ class BarStreams:
             if after_merge is not None:
                 changed = self.bars.rows().where(F.col("batch_id") == batch_id).drop("batch_id")
                 after_merge(changed, batch_id)
+            self._maybe_snapshot(batch_id)
 
         query = (current_updates(source).writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", f"{self.state_dir}/checkpoint_{name}")
@@ -100,7 +117,7 @@ class BarStreams:
         if self.indicators.is_committed(batch_id):
             return
         touched = batch.groupBy("name").agg(F.min("date").alias("_from"))
-        series = self.current_bars(touched.select("name"))
+        series = self.current_bars(_names(touched))
         rows = enrich(series, "strict").join(touched, "name").where(F.col("date") >= F.col("_from"))
         self.indicators.append(rows.drop("_from"), batch_id)
 
@@ -113,7 +130,7 @@ class BarStreams:
             return
         names = batch.select("name").distinct()
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        series = self.current_bars(names).repartition(partitions, "name")
+        series = self.current_bars(_names(names)).repartition(partitions, "name")
         card = SC.scorecard(SC.score(SC.prepare(series, FORECAST_PRESET), FORECAST_PRESET))
         card = card.withColumn("deleted", F.lit(False))
         models = F.explode(F.array(F.lit("LinearRegression"), F.lit("RandomForest"))).alias("model")
@@ -127,6 +144,11 @@ class BarStreams:
         return self.scorecard_table()
 
 
+def _names(df: DataFrame) -> list[str]:
+    """Distinct tickers touched by a micro-batch (bounded by the number of tickers, not rows)."""
+    return [r["name"] for r in df.select("name").distinct().collect()]
+
+
 def _streams(spark: SparkSession, root: str, job: str, state_dir: str | None) -> BarStreams:
     return BarStreams(spark, state_dir or work_dir(spark, "streams", job, source_key(root)))
 

@@ -1,10 +1,16 @@
-"""An append-only table written once per micro-batch.
+"""An append-only table written once per micro-batch, with periodic snapshots.
 
 ``foreachBatch`` may run a batch again after a failure.  Each batch is written
 as one *attempt* - rows under ``data/attempt=<id>`` - followed by a single-file
 commit record under ``commits/attempt=<id>``.  A batch whose id is already
 committed is skipped; readers see only committed attempts.  Nothing is
 deleted: the rows of an attempt that never committed stay invisible.
+
+Reads would grow with the number of batches, so the owner of a log writes a
+*snapshot* now and then: the compacted table as of a batch (one row per key),
+sorted by key so that key filters skip Parquet row groups.  Readers take the
+latest committed snapshot plus the batches after it; both are located by
+partition (attempt) pruning, never by scanning older batches.
 """
 
 from __future__ import annotations
@@ -23,20 +29,29 @@ class CommitLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        self._stored = T.StructType(self._with_batch.fields + [T.StructField("attempt", T.StringType())])
 
     def _exists(self, part: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}")
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    def commits(self) -> DataFrame:
-        if not self._exists("commits"):
+    def _records(self, part: str) -> DataFrame:
+        if not self._exists(part):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{part}")
+
+    def commits(self) -> DataFrame:
+        return self._records("commits")
 
     def is_committed(self, batch_id: int) -> bool:
         return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _commit(self, part: str, batch_id: int, attempt: str) -> None:
+        record = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").partitionBy("attempt").parquet(f"{self.path}/{part}")
+
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
         if self.is_committed(batch_id):
@@ -45,19 +60,41 @@ class CommitLog:
         (df.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("attempt").parquet(f"{self.path}/data"))
-        record = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").partitionBy("attempt").parquet(f"{self.path}/commits")
+        self._commit("commits", batch_id, attempt)
         return True
 
+    def snapshot(self, compacted: DataFrame, batch_id: int, keys: list[str]) -> None:
+        """Record ``compacted`` (the table as of ``batch_id``, one row per key) as a snapshot."""
+        attempt = f"a{uuid.uuid4().hex}"
+        (compacted.select(*self.schema.fieldNames()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("attempt").parquet(f"{self.path}/snapshots"))
+        self._commit("snapshot_commits", batch_id, attempt)
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        row = self._records("snapshot_commits").orderBy(F.desc("batch_id"), "attempt").limit(1).collect()
+        return (row[0]["batch_id"], row[0]["attempt"]) if row else None
+
     def rows(self) -> DataFrame:
-        """Committed rows with their ``batch_id`` (one attempt per batch)."""
-        with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        if not self._exists("data") or not self._exists("commits"):
-            return self.spark.createDataFrame([], with_batch)
-        first = self.commits().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        stored = T.StructType(with_batch.fields + [T.StructField("attempt", T.StringType())])
-        data = self.spark.read.schema(stored).parquet(f"{self.path}/data")
-        return data.join(first.select("attempt"), "attempt", "left_semi").select(*with_batch.fieldNames())
+        """Committed rows with their ``batch_id``: the latest snapshot and the batches after it."""
+        snap = self._latest_snapshot()
+        after = -1 if snap is None else snap[0]
+        firsts = (self.commits().where(F.col("batch_id") > after).groupBy("batch_id")
+                  .agg(F.min("attempt").alias("attempt")).collect())
+        attempts = [r["attempt"] for r in firsts]
+        parts = []
+        if attempts and self._exists("data"):
+            data = self.spark.read.schema(self._stored).parquet(f"{self.path}/data")
+            parts.append(data.where(F.col("attempt").isin(attempts)).select(*self._with_batch.fieldNames()))
+        if snap is not None:
+            snaps = self.spark.read.schema(self._stored).parquet(f"{self.path}/snapshots")
+            parts.append(snaps.where(F.col("attempt") == snap[1]).select(*self._with_batch.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], self._with_batch)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row written by the greatest batch."""

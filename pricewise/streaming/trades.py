@@ -77,7 +77,15 @@ def finished_bars(spark: SparkSession, state_dir: str) -> DataFrame:
     return CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA).rows().drop("batch_id")
 
 
-def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Partial bars combined to one partial per (name, day), in the partial layout."""
+    return partials.groupBy("name", "date").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.sum("volume").cast("long").alias("volume"),
+        F.sum("trades").cast("long").alias("trades"))
+
+
+def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str, snapshot_every: int = 20) -> DataFrame:
     """Maintain partial day bars from the live print stream; return the merged bars.
 
     After each micro-batch, days that end more than the lateness allowance
@@ -89,6 +97,8 @@ def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str) -> Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(partial_bars(batch), batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            log.snapshot(merged_partials(log.rows()), batch_id, ["name", "date"])
         if finished.is_committed(batch_id):
             return
         partials = log.rows()

@@ -47,8 +47,8 @@ def _rows(df, cols=None):
 def test_bars_upsert_and_indicators_survive_restarts(spark, tmp_path):
     landing = str(tmp_path / "landing")
     raw = raw_bars(spark, _bar_rows())
-    streams = SB.BarStreams(spark, str(tmp_path / "state"))
-    for deliver in _deliver(raw, landing, 3):
+    streams = SB.BarStreams(spark, str(tmp_path / "state"), snapshot_every=2)
+    for deliver in _deliver(raw, landing, 5):
         deliver()
         streams.run_indicators(_stream_bars(spark, landing))
     want_cur = B.current_bars(raw)
@@ -56,7 +56,8 @@ def test_bars_upsert_and_indicators_survive_restarts(spark, tmp_path):
     assert same_rows(_rows(streams.current_bars(), cols), _rows(want_cur, cols)) is None
     want_ind = IND.enrich(want_cur)
     assert same_rows(_rows(streams.indicator_table(), want_ind.columns), _rows(want_ind)) is None
-    again = SB.BarStreams(spark, str(tmp_path / "state"))
+    assert streams.bars._latest_snapshot() is not None
+    again = SB.BarStreams(spark, str(tmp_path / "state"), snapshot_every=2)
     again.run_indicators(_stream_bars(spark, landing))
     assert same_rows(_rows(again.indicator_table(), want_ind.columns), _rows(want_ind)) is None
 
@@ -95,7 +96,7 @@ def test_trade_dedup_and_bars(spark, tmp_path):
         src = stream_parquet(spark, landing, TRADE_PRINTS, max_files_per_trigger=1)
         dedup = ST.run_trade_dedup(spark, src, str(tmp_path / "dedup"))
         src = stream_parquet(spark, landing, TRADE_PRINTS, max_files_per_trigger=1)
-        bars = ST.run_trade_bars(spark, src, str(tmp_path / "bars"))
+        bars = ST.run_trade_bars(spark, src, str(tmp_path / "bars"), snapshot_every=2)
     assert dedup.count() == 60 and dedup.select("trade_id").distinct().count() == 60
     want = TR.trade_daily_bars(prints)
     assert same_rows(_rows(bars, want.columns), _rows(want)) is None
@@ -122,6 +123,18 @@ def test_feed_ingest_matches_incremental_load(spark, tmp_path):
     assert sorted(r["file_id"] for r in got.collect()) == [1, 2]
 
 
+def test_commit_log_snapshot_then_later_batches(spark, tmp_path):
+    from pricewise.streaming.commit_log import CommitLog
+    schema = spark.createDataFrame([], "k string, v long").schema
+    log = CommitLog(spark, str(tmp_path / "log"), schema)
+    log.append(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    log.append(spark.createDataFrame([("a", 3)], schema), 1)
+    log.snapshot(log.latest(["k"]), 1, ["k"])
+    log.append(spark.createDataFrame([("b", 9)], schema), 2)
+    assert sorted(tuple(r) for r in log.rows().collect()) == [("a", 3, 1), ("b", 2, 1), ("b", 9, 2)]
+    assert {r["k"]: r["v"] for r in log.latest(["k"]).collect()} == {"a": 3, "b": 9}
+
+
 def test_commit_log_skips_replayed_batches(spark, tmp_path):
     from pricewise.streaming.commit_log import CommitLog
     schema = "k string, v long"
