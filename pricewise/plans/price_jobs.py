@@ -58,6 +58,8 @@ CURRENT_TABLE_SCHEMA = T.StructType([
     T.StructField("volume", T.LongType()), T.StructField("ingested_at", T.TimestampType()),
 ])
 _VERSION = ["ingested_at", "open", "high", "low", "close", "volume"]
+# Runs between snapshots of the current-bars table (keeps reads proportional to the table).
+SNAPSHOT_EVERY = 20
 
 
 def current_table(log: CommitLog) -> DataFrame:
@@ -85,6 +87,8 @@ def merge_current_bars(spark: SparkSession, raw: DataFrame, table_dir: str) -> D
     changes = changes.checkpoint(eager=True)
     if changes.limit(1).count():
         log.append(changes, batch)
+        if (batch + 1) % SNAPSHOT_EVERY == 0:
+            log.snapshot(current_table(log), batch, ["name", "date"])
     return current_table(log)
 
 
