@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
+from pricewise.plans import price_jobs as price_sql
 from pricewise.plans.price_jobs import series_fit_one_task
 from pricewise.session import fresh_dir
 from pricewise.sources import tables
@@ -233,3 +234,60 @@ def weekly_forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The forecast scorecard on weekly bars (forecast preset), the better-conditioned grain."""
     bars = weekly_model_bars(spark, root)
     return SC.scorecard(SC.score(SC.prepare(bars, FORECAST_PRESET), FORECAST_PRESET))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the linear metrics of full-rank series:
+# indicators, label, usable rows and split as in the jobs, then per-series
+# moments and the normal equations solved by Gauss-Jordan elimination, one
+# CTE per pivot (covariance matrices of full rank need no pivoting).
+
+def _linear_metrics_sql(bars_sql: str, k: int = 7) -> str:
+    feats = ", ".join(f"x{i}" for i in range(k))
+    means = ", ".join(f"m{i}" for i in range(k))
+    cells = [(i, j) for i in range(k) for j in range(k + 1)]
+    moments = ", ".join(
+        [f"avg(x{i}) AS m{i}" for i in range(k)]
+        + [f"covar_pop(x{i}, {'y' if j == k else f'x{j}'}) AS a_{i}_{j}" for i, j in cells])
+    steps = []
+    prev = "mom"
+    for p in range(k):
+        exprs = []
+        for i, j in cells:
+            if i == p:
+                exprs.append(f"a_{p}_{j} / a_{p}_{p} AS a_{i}_{j}")
+            else:
+                exprs.append(f"a_{i}_{j} - a_{i}_{p} * (a_{p}_{j} / a_{p}_{p}) AS a_{i}_{j}")
+        steps.append(f"s{p} AS (SELECT name, my, {means}, {', '.join(exprs)} FROM {prev})")
+        prev = f"s{p}"
+    pred = " + ".join(f"a_{i}_{k} * (x{i} - m{i})" for i in range(k))
+    usable = " AND ".join(f"x{i} IS NOT NULL" for i in range(k)) + " AND y IS NOT NULL"
+    return f"""
+WITH bars AS ({bars_sql}),
+d AS (SELECT *, close - lag(close) OVER (PARTITION BY name ORDER BY date) AS dd FROM bars),
+p AS (SELECT *, CASE WHEN dd < 0 THEN 0.0 ELSE dd END AS g, CASE WHEN dd > 0 THEN 0.0 ELSE -dd END AS l FROM d),
+m AS (SELECT *,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma20,
+    CASE WHEN count(g) OVER w14 = 14 THEN avg(g) OVER w14 END AS mg,
+    CASE WHEN count(l) OVER w14 = 14 THEN avg(l) OVER w14 END AS ml,
+    lead(close) OVER (PARTITION BY name ORDER BY date) AS y
+  FROM p
+  WINDOW w20 AS (PARTITION BY name ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY name ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+f AS (SELECT name, date, open AS x0, high AS x1, low AS x2, close AS x3, volume::DOUBLE AS x4, sma20 AS x5,
+        CASE WHEN mg + ml <> 0 THEN 100.0 * mg / (mg + ml) END AS x6, y FROM m),
+u AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY date) AS rn, count(*) OVER (PARTITION BY name) AS n
+      FROM f WHERE {usable}),
+tr AS (SELECT * FROM u WHERE n >= 50 AND rn <= floor(n * 0.8)),
+te AS (SELECT * FROM u WHERE n >= 50 AND rn > floor(n * 0.8)),
+mom AS (SELECT name, avg(y) AS my, {moments} FROM tr GROUP BY name),
+{', '.join(steps)},
+scored AS (SELECT te.name, te.y, s{k - 1}.my + {pred.replace('a_', f's{k - 1}.a_')} AS pred
+           FROM te JOIN s{k - 1} ON te.name = s{k - 1}.name)
+SELECT name, count(*)::BIGINT AS test_rows, avg(abs(y - pred)) AS lr_mae,
+       sqrt(avg((y - pred) * (y - pred))) AS lr_rmse, sqrt(sqrt(avg((y - pred) * (y - pred)))) AS lr_sqrt_rmse
+FROM scored GROUP BY name"""
+
+
+LINEITEM_WEEKLY_LINEAR_METRICS_SQL = _linear_metrics_sql(price_sql.LINEITEM_WEEKLY_BARS_SQL)
+WEEKLY_LINEAR_METRICS_SQL = _linear_metrics_sql(price_sql.WEEKLY_BARS_SQL)
