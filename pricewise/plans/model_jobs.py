@@ -237,12 +237,14 @@ def weekly_forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the linear metrics of full-rank series:
-# indicators, label, usable rows and split as in the jobs, then per-series
-# moments and the normal equations solved by Gauss-Jordan elimination, one
-# CTE per pivot (covariance matrices of full rank need no pivoting).
-
-def _linear_metrics_sql(bars_sql: str, k: int = 7) -> str:
+# Reference SQL (DuckDB dialect) for the linear jobs on full-rank series:
+# indicators, label, usable rows, split and forecast origin as in the jobs,
+# then per-series moments and the normal equations solved by Gauss-Jordan
+# elimination, one CTE per pivot (covariance matrices of full rank need no
+# pivoting).  Collinear series need the minimum-norm rule, which this SQL
+# does not state; tests pair it with data whose series are all full rank.
+
+def _linear_sql(bars_sql: str, output: str = "metrics", min_rows: int = 50, k: int = 7) -> str:
     feats = ", ".join(f"x{i}" for i in range(k))
     means = ", ".join(f"m{i}" for i in range(k))
     cells = [(i, j) for i in range(k) for j in range(k + 1)]
@@ -278,16 +280,27 @@ f AS (SELECT name, date, open AS x0, high AS x1, low AS x2, close AS x3, volume:
         CASE WHEN mg + ml <> 0 THEN 100.0 * mg / (mg + ml) END AS x6, y FROM m),
 u AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY date) AS rn, count(*) OVER (PARTITION BY name) AS n
       FROM f WHERE {usable}),
-tr AS (SELECT * FROM u WHERE n >= 50 AND rn <= floor(n * 0.8)),
-te AS (SELECT * FROM u WHERE n >= 50 AND rn > floor(n * 0.8)),
+tr AS (SELECT * FROM u WHERE n >= {min_rows} AND rn <= floor(n * 0.8)),
+te AS (SELECT * FROM u WHERE n >= {min_rows} AND rn > floor(n * 0.8)),
+origin AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY date DESC) AS back
+                          FROM f WHERE {usable.replace(" AND y IS NOT NULL", "")}) WHERE back = 1),
 mom AS (SELECT name, avg(y) AS my, {moments} FROM tr GROUP BY name),
 {', '.join(steps)},
-scored AS (SELECT te.name, te.y, s{k - 1}.my + {pred.replace('a_', f's{k - 1}.a_')} AS pred
-           FROM te JOIN s{k - 1} ON te.name = s{k - 1}.name)
-SELECT name, count(*)::BIGINT AS test_rows, avg(abs(y - pred)) AS lr_mae,
+scored AS (SELECT te.name, te.date, te.y, s{k - 1}.my + {pred.replace('a_', f's{k - 1}.a_')} AS pred
+           FROM te JOIN s{k - 1} ON te.name = s{k - 1}.name),
+ahead AS (SELECT origin.name, origin.date, s{k - 1}.my + {pred.replace('a_', f's{k - 1}.a_')} AS pred
+          FROM origin JOIN s{k - 1} ON origin.name = s{k - 1}.name)
+""" + {
+        "metrics": """SELECT name, count(*)::BIGINT AS test_rows, avg(abs(y - pred)) AS lr_mae,
        sqrt(avg((y - pred) * (y - pred))) AS lr_rmse, sqrt(sqrt(avg((y - pred) * (y - pred)))) AS lr_sqrt_rmse
-FROM scored GROUP BY name"""
+FROM scored GROUP BY name""",
+        "backtest": "SELECT name, date, y AS actual_next_close, pred AS pred_lr FROM scored",
+        "forecast": "SELECT name, date AS last_date, pred AS next_close_lr FROM ahead",
+    }[output]
 
 
-LINEITEM_WEEKLY_LINEAR_METRICS_SQL = _linear_metrics_sql(price_sql.LINEITEM_WEEKLY_BARS_SQL)
-WEEKLY_LINEAR_METRICS_SQL = _linear_metrics_sql(price_sql.WEEKLY_BARS_SQL)
+LINEITEM_WEEKLY_LINEAR_METRICS_SQL = _linear_sql(price_sql.LINEITEM_WEEKLY_BARS_SQL)
+WEEKLY_LINEAR_METRICS_SQL = _linear_sql(price_sql.WEEKLY_BARS_SQL)
+LINEAR_METRICS_SQL = _linear_sql(price_sql.CURRENT_BARS_SQL)
+LINEAR_BACKTEST_SQL = _linear_sql(price_sql.CURRENT_BARS_SQL, "backtest")
+LINEAR_FORECAST_SQL = _linear_sql(price_sql.CURRENT_BARS_SQL, "forecast", min_rows=60)
