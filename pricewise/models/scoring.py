@@ -142,7 +142,11 @@ def error_metrics(scored: DataFrame, pred: str, prefix: str) -> DataFrame:
 
 def evaluation(bars: DataFrame, preset: Preset = EVALUATION_PRESET, variant: str = "strict") -> DataFrame:
     """One row per qualifying series: usable rows and both models' test errors, tagged with the variant."""
-    scored = score(prepare(bars, preset, variant), preset)
+    return evaluation_from_scored(score(prepare(bars, preset, variant), preset), variant)
+
+
+def evaluation_from_scored(scored: DataFrame, variant: str) -> DataFrame:
+    """Per-series evaluation row from scored test rows carrying ``pred_lr`` and ``pred_rf``."""
     err_lr = F.col(LABEL) - F.col("pred_lr")
     err_rf = F.col(LABEL) - F.col("pred_rf")
     metrics = (scored.where(F.col("role") == "test").groupBy("name")

@@ -133,10 +133,49 @@ def _write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
     return spark.read.parquet(path)
 
 
+def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
+    """Names of series whose rows exceed the one-task limit (few by definition)."""
+    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
+
+    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
+    sizes = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    return [r["name"] for r in sizes.where(F.col("n") > limit).select("name").collect()]
+
+
+def daily_evaluation(spark: SparkSession, root: str, variant: str = "strict",
+                     preset: Preset = EVALUATION_PRESET) -> DataFrame:
+    """Evaluation of every series of the bar feed, whatever their lengths.
+
+    Series that fit one task take the grouped path (whole-series windows and
+    the exact per-series forest).  When some series exceed
+    ``pricewise.series.maxTaskRows``, windows run in calendar chunks, the
+    ordinary series keep the grouped forest, and each long series is fitted by
+    MLlib's distributed forest; the linear model is moments-based on both paths.
+    """
+    from pricewise.models.large_forest import fit_large_series
+
+    raw = tables.daily_bars(spark, root)
+    long_names = _long_series(spark, raw)
+    if not long_names:
+        return SC.evaluation(daily_model_bars(spark, root), preset, variant)
+    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
+    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
+    parts = [SC.evaluation_from_scored(SC.score(ordinary, preset), variant)]
+    for name in long_names:
+        series = rows.where(F.col("name") == name)
+        linear_rows = SC.score(series, preset, use_forest=False).where(F.col("role") == "test")
+        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
+        parts.append(SC.evaluation_from_scored(linear_rows.join(forest_rows, ["name", "date"]), variant))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def series_evaluation(spark: SparkSession, root: str, variant: str = "strict",
                       out_dir: str | None = None) -> DataFrame:
     """The all-series evaluation; writes the per-series results table and returns it."""
-    result = SC.evaluation(daily_model_bars(spark, root), EVALUATION_PRESET, variant)
+    result = daily_evaluation(spark, root, variant)
     target = out_dir or fresh_dir(spark, "series_evaluation", variant)
     return _write_table(result, target)
 
@@ -150,9 +189,7 @@ def lineitem_weekly_series_evaluation(spark: SparkSession, root: str) -> DataFra
 
 
 def variant_details(spark: SparkSession, root: str) -> DataFrame:
-    bars = daily_model_bars(spark, root)
-    return SC.evaluation(bars, EVALUATION_PRESET, "strict").unionByName(
-        SC.evaluation(bars, EVALUATION_PRESET, "zero_fill"))
+    return daily_evaluation(spark, root, "strict").unionByName(daily_evaluation(spark, root, "zero_fill"))
 
 
 def summarize_variants(details: DataFrame) -> DataFrame:
