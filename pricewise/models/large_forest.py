@@ -23,12 +23,14 @@ MAX_DEPTH = 30
 
 
 def fit_large_series(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 32) -> DataFrame:
-    """Fit one distributed forest on the 'train' rows of one series; score its 'test' rows.
+    """Fit one distributed forest on the 'train' rows of one series; score its other rows.
 
-    Returns the test rows with ``pred_rf``.
+    Returns the 'test' rows (and the forecast-origin row, when ``rows`` carry
+    an ``origin`` flag) with ``pred_rf``.
     """
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    data = assembler.transform(rows.select("name", "date", "role", LABEL,
+    origin = F.col("origin") if "origin" in rows.columns else F.lit(False)
+    data = assembler.transform(rows.select("name", "date", "role", origin.alias("origin"), LABEL,
                                            *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]))
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="pred_rf", numTrees=n_trees, maxDepth=MAX_DEPTH,
@@ -36,4 +38,4 @@ def fit_large_series(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 3
         bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
     train = data.where(F.col("role") == "train")
     model = forest.fit(train)
-    return model.transform(data.where(F.col("role") == "test")).drop("features")
+    return model.transform(data.where((F.col("role") == "test") | F.col("origin"))).drop("features")

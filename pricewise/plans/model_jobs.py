@@ -214,7 +214,27 @@ def variant_summary(spark: SparkSession, root: str) -> DataFrame:
 # -- forecast job --------------------------------------------------------------
 
 def forecast_scored(spark: SparkSession, root: str) -> DataFrame:
-    return SC.score(SC.prepare(daily_model_bars(spark, root), FORECAST_PRESET), FORECAST_PRESET)
+    """Test and origin rows of every series with both models' predictions (forecast preset).
+
+    Series above the one-task limit take chunked windows and MLlib's
+    distributed forest, as in :func:`daily_evaluation`.
+    """
+    from pricewise.models.large_forest import fit_large_series
+
+    preset = FORECAST_PRESET
+    raw = tables.daily_bars(spark, root)
+    long_names = _long_series(spark, raw)
+    if not long_names:
+        return SC.score(SC.prepare(daily_model_bars(spark, root), preset), preset)
+    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, chunked=True)
+    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
+    out = SC.score(ordinary, preset)
+    for name in long_names:
+        series = rows.where(F.col("name") == name)
+        linear_rows = SC.score(series, preset, use_forest=False)
+        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
+        out = out.unionByName(linear_rows.join(forest_rows, ["name", "date"]).select(*out.columns))
+    return out
 
 
 def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

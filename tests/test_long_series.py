@@ -24,3 +24,22 @@ def test_long_series_takes_the_distributed_path(spark):
                      [tuple(whole[n][c] for c in lin) for n in whole], rel=1e-8, abs_tol=1e-8) is None
     for r in split.values():
         assert r["rf_rmse"] >= r["rf_mae"] > 0
+
+
+def test_long_series_forecasts(spark):
+    from pricewise.models import scoring as SC
+    root = data_root("odd")
+    raw = spark.read.parquet(root + "/daily_bars.parquet")
+    sizes = sorted(r["n"] for r in raw.where("name is not null").groupBy("name").agg(F.count("*").alias("n")).collect())
+    whole = {(r["name"], r["model"]): r for r in SC.scorecard(M.forecast_scored(spark, root)).collect()}
+    spark.conf.set(P.MAX_TASK_ROWS_CONF, str(sizes[-1] - 1))
+    try:
+        split = {(r["name"], r["model"]): r for r in SC.scorecard(M.forecast_scored(spark, root)).collect()}
+    finally:
+        spark.conf.unset(P.MAX_TASK_ROWS_CONF)
+    assert set(split) == set(whole)
+    for key, r in split.items():
+        assert r["last_date"] == whole[key]["last_date"]
+        if key[1] == "LinearRegression":
+            assert abs(r["next_prediction"] - whole[key]["next_prediction"]) <= 1e-6 * max(1.0, abs(r["next_prediction"]))
+        assert r["next_prediction"] is not None and r["rmse"] >= r["mae"]
