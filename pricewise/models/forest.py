@@ -63,6 +63,7 @@ def series_rng(seed: int, key: str) -> np.random.Generator:
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Generator) -> Forest:
+    """Grow ``n_trees`` trees on bootstrap samples of (x, y), all trees level by level together."""
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     n, p = x.shape

@@ -63,6 +63,7 @@ def prepare(bars: DataFrame, preset: Preset, variant: str = "strict", chunked: b
 
 
 def linear_fit(rows: DataFrame) -> DataFrame:
+    """Per-series least-squares fit on the 'train' rows (see :mod:`pricewise.models.linear`)."""
     return linear.fit(rows.where(F.col("role") == "train"), FEATURE_COLUMNS, LABEL)
 
 
@@ -183,5 +184,6 @@ def scorecard(scored: DataFrame) -> DataFrame:
 
 
 def forecasts(scored: DataFrame, pred: str, out: str) -> DataFrame:
+    """One row per series: the origin's date and the model's next-step prediction."""
     return scored.where(F.col("origin")).select("name", F.col("date").alias("last_date"), F.col(pred).alias(out))
 

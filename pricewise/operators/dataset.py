@@ -19,10 +19,12 @@ LABEL = "target_next_close"
 
 
 def with_label(df: DataFrame) -> DataFrame:
+    """Append ``target_next_close``: the close of the next bar of the same series."""
     return df.withColumn(LABEL, F.lead("close").over(series_window()))
 
 
 def next_close_label(bars: DataFrame) -> DataFrame:
+    """Every bar's close and the next bar's close (NULL on a series' last bar)."""
     return with_label(bars.select("name", "date", "close"))
 
 
@@ -60,6 +62,7 @@ def model_rows(bars: DataFrame, variant: str = "strict", min_rows: int = 50,
 
 
 def complete_cases(bars: DataFrame, variant: str = "strict") -> DataFrame:
+    """Usable rows: all seven features and the next-close label present."""
     rows = with_label(enrich(bars, variant))
     return rows.where(all_present(*FEATURE_COLUMNS, LABEL))
 
@@ -75,5 +78,6 @@ def min_history(bars: DataFrame, evaluation_rows: int = 50, forecast_rows: int =
 
 
 def time_split(bars: DataFrame, min_rows: int = 50, train_fraction: float = 0.8) -> DataFrame:
+    """Usable rows of qualifying series, numbered by date, with role 'train' or 'test'."""
     rows = model_rows(bars, "strict", min_rows, train_fraction)
     return rows.where(F.col("role").isNotNull()).select("name", "date", "row_number", "role")

@@ -21,6 +21,7 @@ FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "sma20", "rsi14"]
 
 
 def series_window(key: str = "name", order: str = "date") -> WindowSpec:
+    """The window of one series in date order."""
     return Window.partitionBy(key).orderBy(order)
 
 
@@ -31,6 +32,7 @@ def change(c: str = "close", spec: WindowSpec | None = None) -> Column:
 
 
 def price_change(bars: DataFrame) -> DataFrame:
+    """Every bar's close and its change from the previous bar of the series."""
     return bars.select("name", "date", "close", change("close").alias("change"))
 
 
@@ -45,6 +47,7 @@ def rolling_mean(bars: DataFrame, column: str = "close", n: int = 20) -> DataFra
 
 
 def with_sma(bars: DataFrame, n: int = 20, out: str = "sma20") -> DataFrame:
+    """Append the trailing ``n``-row mean of the close (full windows only)."""
     return bars.withColumn(out, full_window_mean("close", series_window(), n))
 
 

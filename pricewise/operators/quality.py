@@ -17,6 +17,7 @@ ALL_COLUMNS = ["date", "open", "high", "low", "close", "volume", "name", "ingest
 
 
 def bars_quality_report(raw: DataFrame) -> DataFrame:
+    """Per ticker as stored: rows, NULL dates, distinct dates, repeats, corrections, missing values, late loads, date range."""
     distinct_rows = raw.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
     missing = F.lit(False)
     for c in ["open", "high", "low", "close"]:

@@ -22,6 +22,7 @@ MODELS = ("LinearRegression", "RandomForest")
 
 
 def answer_requests(requests: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """One answer per request: status, and for 'ok' the forecast, its date, text form and errors."""
     card = scorecard.select(F.col("name").alias("_name"), F.col("model").alias("_model"),
                             "last_date", "next_prediction", "mae", "rmse", F.lit(True).alias("_hit"))
     joined = requests.join(card, (requests["name"] == card["_name"]) & (requests["model"] == card["_model"]),
@@ -39,6 +40,7 @@ def answer_requests(requests: DataFrame, scorecard: DataFrame) -> DataFrame:
 
 
 def chart_rows(answers: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Actual-against-predicted test rows of the chosen model for every answered request."""
     ok = answers.where(F.col("status") == "ok").select("request_id", "name", "model")
     rows = ok.join(backtest, "name")
     predicted = F.when(F.col("model") == "LinearRegression", F.col("pred_lr")).otherwise(F.col("pred_rf"))
@@ -46,11 +48,13 @@ def chart_rows(answers: DataFrame, backtest: DataFrame) -> DataFrame:
 
 
 def dashboard_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every row of the request table from the all-series forecast job."""
     requests = tables.forecast_requests(spark, root)
     return answer_requests(requests, SC.scorecard(forecast_scored(spark, root)))
 
 
 def dashboard_backtest_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart rows for every answered request (one fit shared with the answers)."""
     requests = tables.forecast_requests(spark, root)
     # Both outputs use the same fitted rows: checkpoint them so the models run once.
     checkpoint_dir(spark)

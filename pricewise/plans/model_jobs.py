@@ -32,15 +32,18 @@ def model_partitions(spark: SparkSession, partitions: int | None = None) -> int:
 
 
 def daily_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Current daily bars, hash-partitioned by series into the model partition count."""
     return B.current_bars(tables.daily_bars(spark, root), by_series=True,
                           partitions=model_partitions(spark, partitions))
 
 
 def weekly_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Weekly bars resampled from the current daily bars, partitioned by series."""
     return B.weekly_bars(daily_model_bars(spark, root, partitions))
 
 
 def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Stand-in weekly supplier bars from line items, partitioned by series."""
     bars = lineitem_bars(tables.lineitem(spark, root), "week")
     return bars.repartition(model_partitions(spark, partitions), "name")
 
@@ -53,6 +56,7 @@ def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int |
 # partially aggregated set of moments.
 
 def linear_rows(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
+    """Model rows for the linear jobs, on whole-series windows or in calendar chunks by size."""
     raw = tables.daily_bars(spark, root)
     if series_fit_one_task(spark, raw):
         return SC.prepare(B.current_bars(raw, by_series=True, partitions=model_partitions(spark)), preset)
@@ -60,11 +64,13 @@ def linear_rows(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
 
 
 def linear_coefficients(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Per-series intercept and seven weights fitted on the training rows."""
     rows = linear_rows(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.linear_fit(rows).select("name", "train_rows", "intercept", "coefficients")
 
 
 def linear_rank_check(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Per series: constant features, rank of the feature correlation matrix, full rank or not."""
     rows = linear_rows(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.linear_fit(rows).select("name", "train_rows", "constant_features", "rank",
                                       (F.col("rank") == 7).alias("full_rank"))
@@ -79,24 +85,29 @@ def _linear_scored_daily(spark: SparkSession, root: str, preset: Preset) -> Data
 
 
 def linear_backtest(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Linear predictions on every test row (dated by the features' bar)."""
     return SC.backtest(_linear_scored_daily(spark, root, Preset(min_rows=min_rows, n_trees=0)), "pred_lr")
 
 
 def linear_metrics(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Per-series linear test errors: MAE, RMSE and the square root of the RMSE."""
     scored = _linear_scored_daily(spark, root, Preset(min_rows=min_rows, n_trees=0))
     return SC.error_metrics(scored, "pred_lr", "lr")
 
 
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-step linear forecast from each series' latest complete bar (forecast preset)."""
     return SC.forecasts(_linear_scored_daily(spark, root, FORECAST_PRESET), "pred_lr", "next_close_lr")
 
 
 def weekly_linear_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Linear test errors on weekly bars."""
     scored = _linear_scored(weekly_model_bars(spark, root), EVALUATION_PRESET)
     return SC.error_metrics(scored, "pred_lr", "lr")
 
 
 def lineitem_weekly_linear_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Linear test errors on stand-in weekly supplier bars."""
     scored = _linear_scored(lineitem_weekly_model_bars(spark, root), EVALUATION_PRESET)
     return SC.error_metrics(scored, "pred_lr", "lr")
 
@@ -108,14 +119,17 @@ def _forest_scored(bars: DataFrame, preset: Preset) -> DataFrame:
 
 
 def forest_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest predictions on every test row (200 trees, seed 42)."""
     return SC.backtest(_forest_scored(daily_model_bars(spark, root), EVALUATION_PRESET), "pred_rf")
 
 
 def forest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series random-forest test errors."""
     return SC.error_metrics(_forest_scored(daily_model_bars(spark, root), EVALUATION_PRESET), "pred_rf", "rf")
 
 
 def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-step random-forest forecast from each series' latest complete bar (50 trees)."""
     scored = _forest_scored(daily_model_bars(spark, root), FORECAST_PRESET)
     return SC.forecasts(scored, "pred_rf", "next_close_rf")
 
@@ -181,14 +195,17 @@ def series_evaluation(spark: SparkSession, root: str, variant: str = "strict",
 
 
 def weekly_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Both models evaluated on weekly bars."""
     return SC.evaluation(weekly_model_bars(spark, root), EVALUATION_PRESET, "strict")
 
 
 def lineitem_weekly_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Both models evaluated on stand-in weekly supplier bars."""
     return SC.evaluation(lineitem_weekly_model_bars(spark, root), EVALUATION_PRESET, "strict")
 
 
 def variant_details(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series evaluation rows of the strict and then the zero-filled RSI variant."""
     return daily_evaluation(spark, root, "strict").unionByName(daily_evaluation(spark, root, "zero_fill"))
 
 
@@ -208,6 +225,7 @@ def variant_comparison(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def variant_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Macro-averaged errors per RSI variant."""
     return summarize_variants(variant_details(spark, root))
 
 
@@ -246,6 +264,7 @@ def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | Non
 
 
 def series_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Both models' predictions on every test row (forecast preset)."""
     return SC.backtest(forecast_scored(spark, root), "pred_lr", "pred_rf")
 
 

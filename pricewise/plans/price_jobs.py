@@ -34,6 +34,7 @@ def longest_series_rows(raw: DataFrame) -> int:
 
 
 def series_fit_one_task(spark: SparkSession, raw: DataFrame) -> bool:
+    """True when the longest series is within ``pricewise.series.maxTaskRows``."""
     limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
     return longest_series_rows(raw) <= limit
 
@@ -109,43 +110,53 @@ def bar_corrections(spark: SparkSession, root: str, table_dir: str | None = None
 
 
 def series_list(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tickers as stored, numbered in byte order."""
     return B.series_list(tables.daily_bars(spark, root),
                          int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Monday-to-Sunday bars resampled from the current daily bars."""
     return B.weekly_bars(load_current_bars(spark, root))
 
 
 def price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Every current bar's close and its change from the previous bar."""
     return IND.price_change(load_current_bars(spark, root))
 
 
 def rolling_mean(spark: SparkSession, root: str, column: str = "close", n: int = 20) -> DataFrame:
+    """Trailing ``n``-row mean of one bar column, full windows only."""
     return IND.rolling_mean(load_current_bars(spark, root), column, n)
 
 
 def sma20(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-bar simple moving average of the close."""
     return labelled_indicators(spark, root).select("name", "date", "close", "sma20")
 
 
 def rsi14_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-bar RSI with missing changes kept missing."""
     return labelled_indicators(spark, root, "strict").select("name", "date", "close", "rsi14")
 
 
 def rsi14_zero_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-bar RSI with missing changes counted as no change."""
     return labelled_indicators(spark, root, "zero_fill").select("name", "date", "close", "rsi14")
 
 
 def indicator_enrichment(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
+    """Every current bar with ``sma20`` and ``rsi14``."""
     return labelled_indicators(spark, root, variant).drop(DS.LABEL)
 
 
 def rsi_variant_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Bars where the two RSI forms disagree."""
     return IND.rsi_variant_differences(load_current_bars(spark, root))
 
 
 def latest_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, the latest bar with all seven features present."""
     raw = tables.daily_bars(spark, root)
     if series_fit_one_task(spark, raw):
         return IND.latest_complete(IND.enrich(B.current_bars(raw, by_series=True), "strict"))
@@ -168,10 +179,12 @@ def series_subset_indicators(spark: SparkSession, root: str, names: list[str] |
 
 
 def next_close_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every current bar's close and the next bar's close."""
     return labelled_indicators(spark, root).select("name", "date", "close", DS.LABEL)
 
 
 def complete_cases(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
+    """Usable training rows: seven features and the label present."""
     rows = labelled_indicators(spark, root, variant)
     return rows.where(F.col(DS.LABEL).isNotNull() & F.col("open").isNotNull() & F.col("high").isNotNull()
                       & F.col("low").isNotNull() & F.col("close").isNotNull() & F.col("volume").isNotNull()
@@ -179,22 +192,27 @@ def complete_cases(spark: SparkSession, root: str, variant: str = "strict") -> D
 
 
 def min_history_series(spark: SparkSession, root: str) -> DataFrame:
+    """Usable rows per series and whether it qualifies for evaluation and forecasting."""
     return DS.min_history(load_current_bars(spark, root))
 
 
 def time_split(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Chronological 80/20 split of each qualifying series' usable rows."""
     return DS.time_split(load_current_bars(spark, root), min_rows)
 
 
 def lineitem_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in daily supplier bars from line items."""
     return lineitem_bars(tables.lineitem(spark, root), "day")
 
 
 def lineitem_weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in weekly supplier bars from line items."""
     return lineitem_bars(tables.lineitem(spark, root), "week")
 
 
 def lineitem_latest_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Latest complete indicators of every stand-in supplier series."""
     bars = lineitem_bars(tables.lineitem(spark, root), "day")
     return IND.latest_complete(IND.enrich(bars, "strict"))
 

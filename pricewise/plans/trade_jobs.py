@@ -14,24 +14,29 @@ from pricewise.sources import tables
 
 
 def trade_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars per ticker from unique, priced trade prints."""
     return TR.trade_daily_bars(tables.trade_prints(spark, root))
 
 
 def trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: re-sent prints, missing fields, late reports, lag and span."""
     return TR.trade_quality_report(tables.trade_prints(spark, root))
 
 
 def bars_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dirt counts of the raw bar feed per ticker."""
     return Q.bars_quality_report(tables.daily_bars(spark, root))
 
 
 def trade_bar_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """SMA and RSI on the daily bars built from trade prints."""
     bars = TR.trade_daily_bars(tables.trade_prints(spark, root))
     return IND.enrich(bars, "strict", extra=("trades",)).select(
         "name", "date", "open", "high", "low", "close", "volume", "trades", "sma20", "rsi14")
 
 
 def trade_bar_series_evaluation(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Both models evaluated on daily bars built from trade prints."""
     bars = TR.trade_daily_bars(tables.trade_prints(spark, root))
     bars = bars.repartition(model_partitions(spark, partitions), "name")
     return SC.evaluation(bars, EVALUATION_PRESET, "strict")

@@ -7,6 +7,7 @@ D, S, L, I, TS, B = (T.DoubleType(), T.StringType(), T.LongType(), T.IntegerType
 
 
 def struct(*fields) -> T.StructType:
+    """A struct type of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 

@@ -29,4 +29,5 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one input table of ``root`` by its declared schema."""
     return stream_parquet(spark, table_path(root, name), TABLE_SCHEMAS[name], max_files_per_trigger)

@@ -14,6 +14,7 @@ from pricewise.schemas import LINEITEM_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -30,24 +31,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The end-of-day bar feed."""
     return read_table(spark, root, "daily_bars")
 
 
 def trade_prints(spark: SparkSession, root: str) -> DataFrame:
+    """Individual trade prints."""
     return read_table(spark, root, "trade_prints")
 
 
 def feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV files."""
     return read_table(spark, root, "feed_files")
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the delivered CSV files."""
     return read_table(spark, root, "feed_lines")
 
 
 def forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard forecast requests."""
     return read_table(spark, root, "forecast_requests")
 
 
 def lineitem(spark: SparkSession, root: str) -> DataFrame:
+    """Order line items (for stand-in bars)."""
     return read_table(spark, root, "lineitem")

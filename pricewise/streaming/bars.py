@@ -154,12 +154,15 @@ def _streams(spark: SparkSession, root: str, job: str, state_dir: str | None) ->
 
 
 def streaming_bars_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the current-bars table up to date from the streamed bar feed."""
     return _streams(spark, root, "bars_upsert", state_dir).run_upsert(stream_table(spark, root, "daily_bars"))
 
 
 def streaming_indicators(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Keep indicators current as bars, late bars and corrections stream in."""
     return _streams(spark, root, "indicators", state_dir).run_indicators(stream_table(spark, root, "daily_bars"))
 
 
 def streaming_forecast_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Keep every series' forecast scorecard current as bars stream in."""
     return _streams(spark, root, "forecast", state_dir).run_scorecard(stream_table(spark, root, "daily_bars"))

@@ -18,6 +18,7 @@ from pricewise.sources.streams import stream_table
 
 
 def run_feed_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Ingest streamed file records through the restartable loader; return the bars table."""
     loader = FeedLoader(spark, f"{state_dir}/load")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -31,5 +32,6 @@ def run_feed_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
 
 
 def streaming_feed_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest CSV deliveries continuously as their file records arrive."""
     state = state_dir or work_dir(spark, "streams", "feed_ingest", source_key(root))
     return run_feed_ingest(spark, stream_table(spark, root, "feed_files"), tables.feed_lines(spark, root), state)

@@ -38,6 +38,7 @@ def unique_prints(prints: DataFrame) -> DataFrame:
 
 
 def partial_bars(prints: DataFrame) -> DataFrame:
+    """One partial bar per (name, day) from a micro-batch of unique priced prints."""
     edge = F.struct("traded_at", "trade_id", "price")
     return (prints.where(F.col("price").isNotNull()).withColumn("date", utc_date("traded_at"))
             .groupBy("name", "date")
@@ -47,6 +48,7 @@ def partial_bars(prints: DataFrame) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
+    """Final day bars from partial bars."""
     merged = partials.groupBy("name", "date").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.sum("volume").alias("volume"), F.sum("trades").alias("trades"))
@@ -118,11 +120,13 @@ def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str, snaps
 
 
 def streaming_trade_dedup(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Emit each trade print once from the live print stream."""
     state = state_dir or work_dir(spark, "streams", "trade_dedup", source_key(root))
     return run_trade_dedup(spark, stream_table(spark, root, "trade_prints"), state)
 
 
 def streaming_trade_bars(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Maintain daily bars from the live print stream, each print counted once."""
     state = state_dir or work_dir(spark, "streams", "trade_bars", source_key(root))
     return run_trade_bars(spark, stream_table(spark, root, "trade_prints"), state)
 
