@@ -44,7 +44,8 @@ class Preset:
 EVALUATION_PRESET = Preset(min_rows=50, n_trees=200)
 FORECAST_PRESET = Preset(min_rows=60, n_trees=50)
 
-_ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
+ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
+_ROW_COLUMNS = ROW_COLUMNS
 
 
 def prepare(bars: DataFrame, preset: Preset, variant: str = "strict", chunked: bool = False) -> DataFrame:

@@ -48,6 +48,50 @@ def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int |
     return bars.repartition(model_partitions(spark, partitions), "name")
 
 
+# -- routing by series length ------------------------------------------------
+
+def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
+    """Names of series whose rows exceed the one-task limit (few by definition)."""
+    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
+
+    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
+    sizes = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    return [r["name"] for r in sizes.where(F.col("n") > limit).select("name").collect()]
+
+
+def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str = "strict",
+                 use_linear: bool = True, use_forest: bool = True) -> DataFrame:
+    """Test and origin rows of every series of the bar feed with the requested predictions.
+
+    Series that fit one task take whole-series windows and the exact grouped
+    forest.  When some series exceed ``pricewise.series.maxTaskRows``, windows
+    run in calendar chunks, the ordinary series keep the grouped forest, and
+    each long series is fitted by MLlib's distributed forest.  The linear model
+    is moments-based on every path.
+    """
+    from pricewise.models.large_forest import fit_large_series
+
+    raw = tables.daily_bars(spark, root)
+    long_names = _long_series(spark, raw)
+    if not long_names:
+        bars = B.current_bars(raw, by_series=True, partitions=model_partitions(spark))
+        return SC.score(SC.prepare(bars, preset, variant), preset, use_linear, use_forest)
+    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
+    if not use_forest:
+        return SC.score(rows, preset, use_linear=True, use_forest=False)
+    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
+    out = SC.score(ordinary, preset, use_linear, True)
+    for name in long_names:
+        series = rows.where(F.col("name") == name)
+        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
+        if use_linear:
+            base = SC.score(series, preset, use_forest=False)
+        else:
+            base = series.where((F.col("role") == "test") | F.col("origin")).select(*SC.ROW_COLUMNS)
+        out = out.unionByName(base.join(forest_rows, ["name", "date"]).select(*out.columns))
+    return out
+
+
 # -- linear model ------------------------------------------------------------
 #
 # The linear jobs never need a whole series in one task: when the longest
@@ -81,7 +125,7 @@ def _linear_scored(bars: DataFrame, preset: Preset) -> DataFrame:
 
 
 def _linear_scored_daily(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
-    return SC.score(linear_rows(spark, root, preset), preset, use_linear=True, use_forest=False)
+    return daily_scored(spark, root, preset, use_linear=True, use_forest=False)
 
 
 def linear_backtest(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
@@ -114,23 +158,19 @@ def lineitem_weekly_linear_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 # -- random forest -----------------------------------------------------------
 
-def _forest_scored(bars: DataFrame, preset: Preset) -> DataFrame:
-    return SC.score(SC.prepare(bars, preset), preset, use_linear=False, use_forest=True)
-
-
 def forest_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Random-forest predictions on every test row (200 trees, seed 42)."""
-    return SC.backtest(_forest_scored(daily_model_bars(spark, root), EVALUATION_PRESET), "pred_rf")
+    return SC.backtest(daily_scored(spark, root, EVALUATION_PRESET, use_linear=False), "pred_rf")
 
 
 def forest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-series random-forest test errors."""
-    return SC.error_metrics(_forest_scored(daily_model_bars(spark, root), EVALUATION_PRESET), "pred_rf", "rf")
+    return SC.error_metrics(daily_scored(spark, root, EVALUATION_PRESET, use_linear=False), "pred_rf", "rf")
 
 
 def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-step random-forest forecast from each series' latest complete bar (50 trees)."""
-    scored = _forest_scored(daily_model_bars(spark, root), FORECAST_PRESET)
+    scored = daily_scored(spark, root, FORECAST_PRESET, use_linear=False)
     return SC.forecasts(scored, "pred_rf", "next_close_rf")
 
 
@@ -147,43 +187,10 @@ def _write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
     return spark.read.parquet(path)
 
 
-def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
-    """Names of series whose rows exceed the one-task limit (few by definition)."""
-    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
-
-    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
-    sizes = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return [r["name"] for r in sizes.where(F.col("n") > limit).select("name").collect()]
-
-
 def daily_evaluation(spark: SparkSession, root: str, variant: str = "strict",
                      preset: Preset = EVALUATION_PRESET) -> DataFrame:
-    """Evaluation of every series of the bar feed, whatever their lengths.
-
-    Series that fit one task take the grouped path (whole-series windows and
-    the exact per-series forest).  When some series exceed
-    ``pricewise.series.maxTaskRows``, windows run in calendar chunks, the
-    ordinary series keep the grouped forest, and each long series is fitted by
-    MLlib's distributed forest; the linear model is moments-based on both paths.
-    """
-    from pricewise.models.large_forest import fit_large_series
-
-    raw = tables.daily_bars(spark, root)
-    long_names = _long_series(spark, raw)
-    if not long_names:
-        return SC.evaluation(daily_model_bars(spark, root), preset, variant)
-    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
-    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
-    parts = [SC.evaluation_from_scored(SC.score(ordinary, preset), variant)]
-    for name in long_names:
-        series = rows.where(F.col("name") == name)
-        linear_rows = SC.score(series, preset, use_forest=False).where(F.col("role") == "test")
-        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
-        parts.append(SC.evaluation_from_scored(linear_rows.join(forest_rows, ["name", "date"]), variant))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Evaluation of every series of the bar feed, whatever their lengths (see :func:`daily_scored`)."""
+    return SC.evaluation_from_scored(daily_scored(spark, root, preset, variant), variant)
 
 
 def series_evaluation(spark: SparkSession, root: str, variant: str = "strict",
@@ -232,27 +239,8 @@ def variant_summary(spark: SparkSession, root: str) -> DataFrame:
 # -- forecast job --------------------------------------------------------------
 
 def forecast_scored(spark: SparkSession, root: str) -> DataFrame:
-    """Test and origin rows of every series with both models' predictions (forecast preset).
-
-    Series above the one-task limit take chunked windows and MLlib's
-    distributed forest, as in :func:`daily_evaluation`.
-    """
-    from pricewise.models.large_forest import fit_large_series
-
-    preset = FORECAST_PRESET
-    raw = tables.daily_bars(spark, root)
-    long_names = _long_series(spark, raw)
-    if not long_names:
-        return SC.score(SC.prepare(daily_model_bars(spark, root), preset), preset)
-    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, chunked=True)
-    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
-    out = SC.score(ordinary, preset)
-    for name in long_names:
-        series = rows.where(F.col("name") == name)
-        linear_rows = SC.score(series, preset, use_forest=False)
-        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
-        out = out.unionByName(linear_rows.join(forest_rows, ["name", "date"]).select(*out.columns))
-    return out
+    """Test and origin rows of every series with both models' predictions (forecast preset)."""
+    return daily_scored(spark, root, FORECAST_PRESET)
 
 
 def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
