@@ -50,35 +50,54 @@ def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int |
 
 # -- routing by series length ------------------------------------------------
 
-def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
-    """Names of series whose rows exceed the one-task limit (few by definition)."""
-    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
+FOREST_TASK_ROWS_CONF = "pricewise.forest.maxTaskRows"
+# The exact forest holds about trees x rows bootstrap entries in one task; above
+# this many rows a series is fitted by the distributed forest instead.
+DEFAULT_FOREST_TASK_ROWS = 50_000
+
 
-    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
+def _series_over(spark: SparkSession, raw: DataFrame, limit: int) -> dict[str, int]:
+    """Row counts of the series above ``limit`` rows (few by definition)."""
     sizes = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return [r["name"] for r in sizes.where(F.col("n") > limit).select("name").collect()]
+    return {r["name"]: r["n"] for r in sizes.where(F.col("n") > limit).collect()}
+
+
+def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
+    """Names of series too long for the exact per-series forest in one task."""
+    limit = int(spark.conf.get(FOREST_TASK_ROWS_CONF, str(DEFAULT_FOREST_TASK_ROWS)))
+    return sorted(_series_over(spark, raw, limit))
 
 
 def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str = "strict",
                  use_linear: bool = True, use_forest: bool = True) -> DataFrame:
     """Test and origin rows of every series of the bar feed with the requested predictions.
 
-    Series that fit one task take whole-series windows and the exact grouped
-    forest.  When some series exceed ``pricewise.series.maxTaskRows``, windows
-    run in calendar chunks, the ordinary series keep the grouped forest, and
-    each long series is fitted by MLlib's distributed forest.  The linear model
-    is moments-based on every path.
+    Series within both one-task limits take whole-series windows and the exact
+    grouped forest.  Series above ``pricewise.forest.maxTaskRows`` are fitted by
+    MLlib's distributed forest, and when any series exceeds
+    ``pricewise.series.maxTaskRows`` the windows run in calendar chunks.  The
+    linear model is moments-based on every path.
     """
     from pricewise.models.large_forest import fit_large_series
+    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
 
     raw = tables.daily_bars(spark, root)
-    long_names = _long_series(spark, raw)
-    if not long_names:
+    window_limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
+    forest_limit = int(spark.conf.get(FOREST_TASK_ROWS_CONF, str(DEFAULT_FOREST_TASK_ROWS)))
+    over = _series_over(spark, raw, min(window_limit, forest_limit))
+    long_names = sorted(n for n, c in over.items() if c > forest_limit) if use_forest else []
+    chunked = any(c > window_limit for c in over.values())
+    if not long_names and not chunked:
         bars = B.current_bars(raw, by_series=True, partitions=model_partitions(spark))
         return SC.score(SC.prepare(bars, preset, variant), preset, use_linear, use_forest)
-    rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
-    if not use_forest:
-        return SC.score(rows, preset, use_linear=True, use_forest=False)
+    if chunked:
+        rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
+    else:
+        rows = SC.prepare(B.current_bars(raw, by_series=True, partitions=model_partitions(spark)), preset, variant)
+    if not long_names:
+        if use_forest:
+            rows = rows.repartition(model_partitions(spark), "name")
+        return SC.score(rows, preset, use_linear, use_forest)
     ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
     out = SC.score(ordinary, preset, use_linear, True)
     for name in long_names:

@@ -13,11 +13,13 @@ def test_long_series_takes_the_distributed_path(spark):
     sizes = sorted(r["n"] for r in raw.where("name is not null").groupBy("name").agg(F.count("*").alias("n")).collect())
     whole = {r["name"]: r for r in M.daily_evaluation(spark, root).collect()}
     spark.conf.set(P.MAX_TASK_ROWS_CONF, str(sizes[-1] - 1))
+    spark.conf.set(M.FOREST_TASK_ROWS_CONF, str(sizes[-1] - 1))
     try:
         assert len(M._long_series(spark, raw)) >= 1
         split = {r["name"]: r for r in M.daily_evaluation(spark, root).collect()}
     finally:
         spark.conf.unset(P.MAX_TASK_ROWS_CONF)
+        spark.conf.unset(M.FOREST_TASK_ROWS_CONF)
     assert set(split) == set(whole)
     lin = ["rows_used", "lr_mae", "lr_rmse", "lr_sqrt_rmse", "variant"]
     assert same_rows([tuple(split[n][c] for c in lin) for n in split],
@@ -32,11 +34,11 @@ def test_long_series_forecasts(spark):
     raw = spark.read.parquet(root + "/daily_bars.parquet")
     sizes = sorted(r["n"] for r in raw.where("name is not null").groupBy("name").agg(F.count("*").alias("n")).collect())
     whole = {(r["name"], r["model"]): r for r in SC.scorecard(M.forecast_scored(spark, root)).collect()}
-    spark.conf.set(P.MAX_TASK_ROWS_CONF, str(sizes[-1] - 1))
+    spark.conf.set(M.FOREST_TASK_ROWS_CONF, str(sizes[-1] - 1))
     try:
         split = {(r["name"], r["model"]): r for r in SC.scorecard(M.forecast_scored(spark, root)).collect()}
     finally:
-        spark.conf.unset(P.MAX_TASK_ROWS_CONF)
+        spark.conf.unset(M.FOREST_TASK_ROWS_CONF)
     assert set(split) == set(whole)
     for key, r in split.items():
         assert r["last_date"] == whole[key]["last_date"]
