@@ -187,3 +187,25 @@ def test_no_qualifying_series_gives_empty_typed_results(spark):
     assert ev.count() == 0
     assert ev.columns == ["name", "rows_used", "lr_mae", "lr_rmse", "lr_sqrt_rmse", "rf_mae", "rf_rmse",
                           "rf_sqrt_rmse", "variant"]
+
+
+def test_solver_property_against_lstsq():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=40, deadline=None)
+    @given(seed=st.integers(0, 10_000), rank=st.integers(1, 7), n=st.integers(20, 80))
+    def check(seed, rank, n):
+        rng = np.random.default_rng(seed)
+        base = rng.normal(size=(n, rank))
+        mix = rng.normal(size=(rank, 7)) * rng.choice([1.0, 1e3, 1e-2], size=7)
+        x = base @ mix + rng.normal(size=7) * 10
+        y = base @ rng.normal(size=rank) + rng.normal(scale=0.1, size=n)
+        xc, yc = x - x.mean(0), y - y.mean()
+        want = np.linalg.lstsq(xc, yc, rcond=None)[0]
+        got, got_rank, _ = linear.solve_one(xc.T @ xc / n, xc.T @ yc / n)
+        assert got_rank == np.linalg.matrix_rank(xc)
+        assert np.allclose(xc @ got, xc @ want, rtol=1e-6, atol=1e-6 * max(1.0, np.abs(yc).max()))
+        assert np.linalg.norm(got) <= np.linalg.norm(want) * (1 + 1e-6) + 1e-9
+
+    check()
