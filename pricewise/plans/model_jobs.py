@@ -23,12 +23,13 @@ from pricewise.sources.lineitem_bars import lineitem_bars
 
 
 def model_partitions(spark: SparkSession, partitions: int | None = None) -> int:
-    """Partitions for per-series model work: at least three tasks per core, so the
-    CPU-heavy forest step balances whole series across cores."""
+    """Partitions for per-series model work: at least eight tasks per core, so the
+    CPU-heavy forest step balances whole series across cores (series are placed
+    by hash, so fewer tasks leave some cores with several long fits)."""
     if partitions:
         return partitions
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-               3 * spark.sparkContext.defaultParallelism)
+               8 * spark.sparkContext.defaultParallelism)
 
 
 def daily_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
