@@ -68,10 +68,13 @@ def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
     return sorted(_series_over(spark, raw, limit))
 
 
-def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str = "strict",
-                 use_linear: bool = True, use_forest: bool = True) -> DataFrame:
-    """Test and origin rows of every series of the bar feed with the requested predictions.
+def scored_by_length(spark: SparkSession, bars_for, sizes: DataFrame, preset: Preset, variant: str = "strict",
+                     use_linear: bool = True, use_forest: bool = True) -> DataFrame:
+    """Test and origin rows of every series with the requested predictions, routed by series length.
 
+    ``bars_for(by_series)`` builds the bars: hash-partitioned by series when
+    ``by_series`` is true, unpartitioned otherwise; ``sizes`` holds one row per
+    input row with its ``name`` (the input the series lengths are measured on).
     Series within both one-task limits take whole-series windows and the exact
     grouped forest.  Series above ``pricewise.forest.maxTaskRows`` are fitted by
     MLlib's distributed forest, and when any series exceeds
@@ -81,19 +84,17 @@ def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str =
     from pricewise.models.large_forest import fit_large_series
     from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
 
-    raw = tables.daily_bars(spark, root)
     window_limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
     forest_limit = int(spark.conf.get(FOREST_TASK_ROWS_CONF, str(DEFAULT_FOREST_TASK_ROWS)))
-    over = _series_over(spark, raw, min(window_limit, forest_limit))
+    over = _series_over(spark, sizes, min(window_limit, forest_limit))
     long_names = sorted(n for n, c in over.items() if c > forest_limit) if use_forest else []
     chunked = any(c > window_limit for c in over.values())
     if not long_names and not chunked:
-        bars = B.current_bars(raw, by_series=True, partitions=model_partitions(spark))
-        return SC.score(SC.prepare(bars, preset, variant), preset, use_linear, use_forest)
+        return SC.score(SC.prepare(bars_for(True), preset, variant), preset, use_linear, use_forest)
     if chunked:
-        rows = SC.prepare(B.current_bars(raw, by_series=False), preset, variant, chunked=True)
+        rows = SC.prepare(bars_for(False), preset, variant, chunked=True)
     else:
-        rows = SC.prepare(B.current_bars(raw, by_series=True, partitions=model_partitions(spark)), preset, variant)
+        rows = SC.prepare(bars_for(True), preset, variant)
     if not long_names:
         if use_forest:
             rows = rows.repartition(model_partitions(spark), "name")
@@ -111,6 +112,30 @@ def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str =
     return out
 
 
+def _partitioned(spark: SparkSession, bars: DataFrame, by_series: bool) -> DataFrame:
+    return bars.repartition(model_partitions(spark), "name") if by_series else bars
+
+
+def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str = "strict",
+                 use_linear: bool = True, use_forest: bool = True) -> DataFrame:
+    """:func:`scored_by_length` on the current daily bars of the bar feed."""
+    raw = tables.daily_bars(spark, root)
+
+    def bars_for(by_series: bool) -> DataFrame:
+        if by_series:
+            return B.current_bars(raw, by_series=True, partitions=model_partitions(spark))
+        return B.current_bars(raw, by_series=False)
+
+    return scored_by_length(spark, bars_for, raw, preset, variant, use_linear, use_forest)
+
+
+def evaluate_bars(spark: SparkSession, bars: DataFrame, preset: Preset = EVALUATION_PRESET,
+                  variant: str = "strict") -> DataFrame:
+    """All-series evaluation of any bar table (name, date, OHLCV), routed by series length."""
+    return SC.evaluation_from_scored(
+        scored_by_length(spark, lambda by: _partitioned(spark, bars, by), bars, preset, variant), variant)
+
+
 # -- linear model ------------------------------------------------------------
 #
 # The linear jobs never need a whole series in one task: when the longest
@@ -222,12 +247,12 @@ def series_evaluation(spark: SparkSession, root: str, variant: str = "strict",
 
 def weekly_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Both models evaluated on weekly bars."""
-    return SC.evaluation(weekly_model_bars(spark, root), EVALUATION_PRESET, "strict")
+    return evaluate_bars(spark, B.weekly_bars(B.current_bars(tables.daily_bars(spark, root), by_series=False)))
 
 
 def lineitem_weekly_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Both models evaluated on stand-in weekly supplier bars."""
-    return SC.evaluation(lineitem_weekly_model_bars(spark, root), EVALUATION_PRESET, "strict")
+    return evaluate_bars(spark, lineitem_bars(tables.lineitem(spark, root), "week"))
 
 
 def variant_details(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewise.models import scoring as SC
-from pricewise.models.scoring import EVALUATION_PRESET
 from pricewise.operators import indicators as IND
 from pricewise.operators import quality as Q
 from pricewise.operators import trades as TR
-from pricewise.plans.model_jobs import model_partitions
+from pricewise.plans.model_jobs import evaluate_bars
 from pricewise.sources import tables
 
 
@@ -35,11 +33,9 @@ def trade_bar_indicators(spark: SparkSession, root: str) -> DataFrame:
         "name", "date", "open", "high", "low", "close", "volume", "trades", "sma20", "rsi14")
 
 
-def trade_bar_series_evaluation(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+def trade_bar_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Both models evaluated on daily bars built from trade prints."""
-    bars = TR.trade_daily_bars(tables.trade_prints(spark, root))
-    bars = bars.repartition(model_partitions(spark, partitions), "name")
-    return SC.evaluation(bars, EVALUATION_PRESET, "strict")
+    return evaluate_bars(spark, TR.trade_daily_bars(tables.trade_prints(spark, root)))
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.

@@ -22,3 +22,10 @@ def test_weekly_linear_check_value(spark):
     assert r["n"] == 100
     assert r["mae"] == pytest.approx(26369.8430, abs=5e-4)
     assert r["rmse"] == pytest.approx(30614.1630, abs=5e-4)
+
+
+def test_weekly_evaluation_carries_the_same_linear_errors(spark):
+    ev = M.lineitem_weekly_series_evaluation(spark, data_root("sf0.01"))
+    r = ev.agg(F.count("*").alias("n"), F.avg("lr_mae").alias("mae"),
+               F.min(F.col("rf_rmse") - F.col("rf_mae")).alias("gap")).collect()[0]
+    assert r["n"] == 100 and r["mae"] == pytest.approx(26369.8430, abs=5e-4) and r["gap"] >= 0
