@@ -128,10 +128,16 @@ class BarStreams:
     def _refresh_scorecard(self, batch: DataFrame, batch_id: int) -> None:
         if self.cards.is_committed(batch_id):
             return
+        from pricewise.plans.model_jobs import model_partitions, scored_by_length
+
         names = batch.select("name").distinct()
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        series = self.current_bars(_names(names)).repartition(partitions, "name")
-        card = SC.scorecard(SC.score(SC.prepare(series, FORECAST_PRESET), FORECAST_PRESET))
+        series = self.current_bars(_names(names))
+        parts = model_partitions(self.spark)
+
+        def bars_for(by_series: bool) -> DataFrame:
+            return series.repartition(parts, "name") if by_series else series
+
+        card = SC.scorecard(scored_by_length(self.spark, bars_for, series, FORECAST_PRESET))
         card = card.withColumn("deleted", F.lit(False))
         models = F.explode(F.array(F.lit("LinearRegression"), F.lit("RandomForest"))).alias("model")
         gone = names.join(card.select("name"), "name", "left_anti").select(
