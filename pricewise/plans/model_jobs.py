@@ -17,7 +17,7 @@ from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
 from pricewise.plans import price_jobs as price_sql
 from pricewise.plans.price_jobs import series_fit_one_task
-from pricewise.session import fresh_dir
+from pricewise.session import checkpoint_dir, fresh_dir
 from pricewise.sources import tables
 from pricewise.sources.lineitem_bars import lineitem_bars
 
@@ -131,7 +131,13 @@ def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str =
 
 def evaluate_bars(spark: SparkSession, bars: DataFrame, preset: Preset = EVALUATION_PRESET,
                   variant: str = "strict") -> DataFrame:
-    """All-series evaluation of any bar table (name, date, OHLCV), routed by series length."""
+    """All-series evaluation of any bar table (name, date, OHLCV), routed by series length.
+
+    Derived bars are checkpointed once to the shared checkpoint folder, so
+    measuring series lengths and scoring read them instead of rebuilding them.
+    """
+    checkpoint_dir(spark)
+    bars = bars.checkpoint(eager=True)
     return SC.evaluation_from_scored(
         scored_by_length(spark, lambda by: _partitioned(spark, bars, by), bars, preset, variant), variant)
 
