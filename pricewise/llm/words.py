@@ -110,3 +110,29 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+#: Texts that cross a shuffle are compressed harder than Spark's shuffle files are.
+_CODEC = "zstd"
+
+
+def pack_texts(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Compressed bytes and plain size of each text; null stays null."""
+    codec = pa.Codec(_CODEC)
+    plain = texts.cast(pa.binary()).to_pylist()
+    return (pa.array([None if x is None else codec.compress(x, asbytes=True) for x in plain], pa.binary()),
+            pa.array([None if x is None else len(x) for x in plain], pa.int64()))
+
+
+def unpack_texts(packed: pa.Array, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Undo :func:`pack_texts`, a bounded amount at a time: batches of ``index`` and ``text``."""
+    codec = pa.Codec(_CODEC)
+    held, at, used = [], 0, 0
+    for i, (data, size) in enumerate(zip(packed.to_pylist(), sizes.to_pylist(), strict=True)):
+        held.append(b"" if data is None else codec.decompress(data, size, asbytes=True))
+        used += size or 0
+        if used >= CHUNK_BYTES or i == len(packed) - 1:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(at, i + 1), pa.int64()), pa.array(held, pa.binary()).cast(pa.string())],
+                ["index", "text"])
+            held, at, used = [], i + 1, 0
