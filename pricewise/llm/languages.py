@@ -8,12 +8,13 @@ for each further one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from pricewise.llm.byte_grams import class_counts, grams
 from pricewise.llm.words import chunks, find_words
@@ -109,40 +110,42 @@ def _penalised(likelihood: np.ndarray, words: np.ndarray, rank: np.ndarray,
     return chosen
 
 
-def _predicted(languages: list[str], model, id_column: str):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            texts = batch.column("text")
-            shares = language_shares(texts, model.value)
-            top = shares.argmax(1) if languages else np.zeros(len(texts), int)
-            names, scores, mixed = [], [], []
-            for text, row, i in zip(texts, shares, top.tolist(), strict=True):
-                known = bool(languages) and row.any() and any(map(str.isalpha, text.as_py()))
-                names.append(languages[i] if known else UNDETERMINED)
-                scores.append(min(1.0, float(row[i])) if known else 0.0)
-                mixed.append([(languages[j], float(row[j])) for j in np.flatnonzero(row > 0.005)] if known else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(mixed, pa.map_(pa.string(), pa.float64()))],
-                [id_column, "lang_pred", "score", "languages"])
-    return run
-
-
-def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Predict the languages of every whole text from what ``labelled`` rows teach.
-
-    ``labelled`` has ``text`` and ``lang``. Returns the id column, ``lang_pred`` (the language
-    with the largest share), ``score`` (that share, 0 to 1) and ``languages`` (share by
-    language). A text that is null or has no letter, and any text if no row is labelled, is
-    ``und`` with score 0. Rows are judged one by one, so repeated ids are fine; other columns
-    are ignored.
+_PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                          StructField("languages", MapType(StringType(), DoubleType()))])
+
+
+def _predictions(texts: pa.Array, languages: list[str], table: np.ndarray) -> pa.Array:
+    shares = language_shares(texts, table)
+    top = shares.argmax(1) if languages else np.zeros(len(texts), int)
+    names, scores, mixed = [], [], []
+    for text, row, i in zip(texts, shares, top.tolist(), strict=True):
+        known = bool(languages) and row.any() and any(map(str.isalpha, text.as_py()))
+        names.append(languages[i] if known else UNDETERMINED)
+        scores.append(min(1.0, float(row[i])) if known else 0.0)
+        mixed.append([(languages[j], float(row[j])) for j in np.flatnonzero(row > 0.005)] if known else [])
+    return pa.StructArray.from_arrays(
+        [pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+         pa.array(mixed, pa.map_(pa.string(), pa.float64()))], [field.name for field in _PREDICTION])
+
+
+def language_model(labelled: DataFrame) -> Callable[[Column], Column]:
+    """Learn from ``text`` and ``lang`` of ``labelled`` rows; the result predicts a text column.
+
+    A prediction is a struct of ``lang_pred`` (the language with the largest share), ``score``
+    (that share, 0 to 1) and ``languages`` (share by language). A text that is null or has no
+    letter, and any text if no row is labelled, is ``und`` with score 0. Whole texts are judged
+    one by one, so repeated rows and further columns make no difference.
     """
     languages, table = learn_languages(labelled)
-    model = docs.sparkSession.sparkContext.broadcast(table)
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, "text").mapInArrow(
-        _predicted(languages, model, id_column),
-        f"`{id_column}` {kind}, lang_pred string, score double, languages map<string,double>")
+    model = labelled.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf(_PREDICTION)
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array([
+            _predictions(batch.column("text"), languages, model.value)
+            for batch in chunks([pa.RecordBatch.from_arrays([texts], ["text"])])]).combine_chunks()
+
+    return predict
 
 
 def is_held_out(column: str = "doc_id"):
@@ -153,5 +156,6 @@ def is_held_out(column: str = "doc_id"):
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = identify_languages(docs, docs.where(~is_held_out()))
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "languages")
+    prediction = language_model(docs.where(~is_held_out()))("text")
+    return (docs.select("doc_id", is_held_out().alias("held_out"), prediction.alias("found"))
+            .select("doc_id", "held_out", "found.*"))

@@ -225,9 +225,10 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, words_per_shin
                      .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
 
     banded = classes.select("id", "sketch").mapInArrow(_band_batches, "band int, key bigint, id bigint")
-    shared = banded.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    buckets = stored(banded.join(shared.where("first < last"), ["band", "key"])
-                     .select("band", "key", "id", "first"), "buckets")
+    # Written out, so that the join below reads both sides as they are and can split a full bucket.
+    shared = stored(banded.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").drop("last"), "shared-keys")
+    buckets = stored(banded.join(shared, ["band", "key"]).select("band", "key", "id", "first"), "buckets")
 
     members = buckets.select("id").distinct()
     sets = stored(texts.join(members.withColumnRenamed("id", "doc_id"), "doc_id")

@@ -8,12 +8,13 @@ proportion to their weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pricewise.llm.byte_grams import class_counts, grams
 from pricewise.llm.storage import stored
@@ -38,18 +39,6 @@ def good_documents(labels: DataFrame) -> DataFrame:
             .where("doc_id is not null and quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
 
 
-def _weights(table):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            data, offsets = buffers(batch.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(table.value[grams(data, GRAM, BUCKETS)])])
-            weight = sums[offsets[1:]] - sums[offsets[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("noise"),
-                 pa.array(weight, mask=offsets[1:] == offsets[:-1])], ["doc_id", "noise", "log_weight"])
-    return run
-
-
 def _kth_largest(keys: DataFrame, k: int) -> float:
     """The k-th largest ``key``; only counts of ranges reach the driver."""
     low, high = keys.agg(F.min("key"), F.max("key")).first()
@@ -66,18 +55,12 @@ def _kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
-def resample_documents(docs: DataFrame, targets: DataFrame, keep: int | None = None, seed: int = 0) -> DataFrame:
-    """Draw documents by how much likelier the target model makes them than the raw one.
-
-    ``targets`` holds the ids (``doc_id``) of good documents; the target model learns from at
-    most ``MOST_TARGETS`` of them, the raw model from all rows. Returns ``doc_id``,
-    ``log_weight`` and ``selected`` for every row. ``keep`` is the number to draw; without it,
-    as many are drawn as would pass if each passed with its own weight, or surely with a weight
-    of one and more.
+def importance_weight(docs: DataFrame, targets: DataFrame) -> Callable[[Column], Column]:
+    """Learn both models; the result gives the log importance weight of a text column.
 
-    A null or empty text has no weight and is never drawn. Without targets all weights are one.
-    The draw depends on ``seed``, the id and the text alone, so equal rows share their fate and
-    may exceed ``keep`` by ties. Other columns are ignored.
+    ``targets`` holds the ids (``doc_id``) of good documents among ``docs``; the target model
+    learns from at most ``MOST_TARGETS`` of them, the raw model from all rows. A null or empty
+    text has no weight (null). Without targets every other weight is one, its logarithm zero.
     """
     known = (targets.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS)
              .withColumn("kind", F.lit("target")))
@@ -92,20 +75,40 @@ def resample_documents(docs: DataFrame, targets: DataFrame, keep: int | None = N
     ratio = np.log((target + PRIOR * share) / (share * (others + PRIOR))) if share else np.zeros(BUCKETS)
     table = docs.sparkSession.sparkContext.broadcast(ratio)
 
+    @F.arrow_udf(DoubleType())
+    def weigh(texts: pa.Array) -> pa.Array:
+        weights = []
+        for batch in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            data, offsets = buffers(batch.column("text"))
+            sums = np.concatenate([[0.0], np.cumsum(table.value[grams(data, GRAM, BUCKETS)])])
+            weights.append(pa.array(sums[offsets[1:]] - sums[offsets[:-1]], mask=offsets[1:] == offsets[:-1]))
+        return pa.chunked_array(weights, pa.float64()).combine_chunks()
+
+    return weigh
+
+
+def importance_sample(docs: DataFrame, targets: DataFrame, keep: int | None = None,
+                      seed: int = 0) -> tuple[Column, Column]:
+    """Draw documents by how much likelier the target model makes them than the raw one.
+
+    Returns two columns for ``docs``: the log weight (see :func:`importance_weight`) and whether
+    the row is drawn. ``keep`` is the number to draw; without it, as many are drawn as would pass
+    if each passed with its own weight, or surely with a weight of one and more. Rows without a
+    weight are never drawn. The draw depends on ``seed``, the id and the text alone, so equal
+    rows share their fate and may exceed ``keep`` by ties.
+    """
+    weight = importance_weight(docs, targets)("text")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / F.lit(2.0**53)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    weighed = stored(docs.select("doc_id", "text", (-F.log(-F.log(uniform))).alias("noise"))
-                     .mapInArrow(_weights(table), f"doc_id {kind}, noise double, log_weight double"), "weights")
-    keys = weighed.where("log_weight is not null").select((F.col("log_weight") + F.col("noise")).alias("key"))
+    key = weight - F.log(-F.log(uniform))
+    keys = stored(docs.select(weight.alias("weight"), key.alias("key")).where("weight is not null"), "weights")
     if keep is None:
-        expected = weighed.agg(F.sum(F.least(F.exp("log_weight"), F.lit(1.0)))).first()[0]
-        keep = round(expected or 0)
+        keep = round(keys.agg(F.sum(F.least(F.exp("weight"), F.lit(1.0)))).first()[0] or 0)
     least = _kth_largest(keys, keep) if keep and not keys.isEmpty() else float("inf")
-    return weighed.select("doc_id", "log_weight",
-                          F.coalesce(F.col("log_weight") + F.col("noise") >= least, F.lit(False)).alias("selected"))
+    return weight, F.coalesce(key >= least, F.lit(False))
 
 
 def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight of every document against labelled good ones, and which are drawn."""
-    targets = good_documents(spark.read.parquet(f"{root}/labels.parquet"))
-    return resample_documents(spark.read.parquet(f"{root}/documents.parquet"), targets)
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    weight, selected = importance_sample(docs, good_documents(spark.read.parquet(f"{root}/labels.parquet")))
+    return docs.select("doc_id", weight.alias("log_weight"), selected.alias("selected"))

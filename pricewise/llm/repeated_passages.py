@@ -253,8 +253,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("row_id"), "text").withColumn("row", F.xxhash64("row_id", "text"))
     spans = stored(texts.where("text is not null").select("row", "text")
                    .mapInArrow(_file(width), "key bigint, whole bigint, row bigint, place bigint"), "windows")
-    recurring = (spans.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
-                                          F.max("whole").alias("high")).where("n > 1"))
+    # Written out, so that the join below reads both sides as they are and can split a frequent key.
+    recurring = stored(spans.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
+                                                F.max("whole").alias("high")).where("n > 1").drop("n"), "keys")
     found = stored(spans.join(recurring, "key").select(
         F.xxhash64("key", "whole").alias("context"), "row", "place", (F.col("low") == F.col("high")).alias("same")),
         "recurring")
