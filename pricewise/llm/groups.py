@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 ASKING = 1024
 
 
-def dealt_out(members: DataFrame, keys: list[str], asking: str) -> DataFrame:
+def dealt_out(members: DataFrame, keys: list[str], asking: str, most: int = ASKING) -> DataFrame:
     """Arrange groups so that some members meet all members of their group, in bounded tasks.
 
     ``keys`` name a group and the boolean column ``asking`` marks the members that look for
-    partners. Every ``ASKING`` of them make a part; a part gets them first (``answers`` is
+    partners. Every ``most`` of them make a part; a part gets them first (``answers`` is
     false) and then every member of the group. Rows come partitioned and sorted by ``part``.
     """
     sizes = members.groupBy(*keys).agg(F.count_if(asking).alias("asking_rows")).where("asking_rows > 0")
-    sized = members.join(sizes.select(*keys, F.ceil(F.col("asking_rows") / ASKING).alias("parts")), keys)
+    sized = members.join(sizes.select(*keys, F.ceil(F.col("asking_rows") / most).alias("parts")), keys)
     part = F.xxhash64(*keys, F.col("slot"))
     rest = [c for c in members.columns if c not in (*keys, asking)]
     askers = sized.where(asking).withColumn("slot", F.pmod(F.xxhash64(*rest[:1]), "parts"))

@@ -6,9 +6,9 @@ leading zeros and ten mantissa bits. Registers are compared in bands to find can
 Jaccard estimate, corrected for registers that agree by chance, drops hopeless ones; the
 rest are confirmed on the full sets.
 
-No group of similar documents is ever compared pair by pair. Equal sets become one
-class first. Within a band's bucket every class is compared with the smallest one, and
-only classes that are still apart afterwards are compared further, the likeliest first.
+Equal sets become one class first. Within a band's bucket every class is compared with the
+smallest one, which joins most of a group of near copies. Only classes that are still apart
+are compared further, and only until each has a link to every component it can reach.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, REGISTERS, d
 #: An estimate from 96 registers strays by 0.041 at a similarity of 0.8; five times that is allowed.
 ESTIMATE_SLACK = 0.2
 
+#: Classes whose full sets one task holds while it looks for their links.
+ASKING_SETS = 256
+
 #: Shingle hashes handled at once, so that the work stays in the processor's cache.
 _BLOCK = 1 << 15
 
@@ -155,33 +158,46 @@ def _likely(threshold: float):
     return run
 
 
-def _partners(threshold: float, most: int | None):
-    """For each asking class its likeliest partners in other components, ``most`` of them or all."""
-    def found(ids, best) -> pa.RecordBatch:
-        pairs = [(ids[i], other) for i, rows in enumerate(best) for _, other in rows]
-        pairs = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
+def _links_between(percent: int):
+    """Links from each asking class to other components of its buckets, one for each component.
+
+    Partners are tried on their full sets, the likeliest first, until one links. A pair that
+    shares several bands is tried in the first of them only.
+    """
+    least = percent / 100
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, components, registers, best = (), (), (), []
+        asking: list[tuple] = []
         for answers, table in parts(batches):
-            own, belongs = (table.column(c).to_numpy() for c in ("id", "component"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+            ids, components, bands = (table.column(c).to_numpy() for c in ("id", "component", "number"))
+            registers = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+            lists = table.column("shingles").combine_chunks()
+            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            values = lists.flatten().to_numpy().view(np.uint64)
             if not answers:
-                yield found(ids, best)
-                ids, components, registers, best = own, belongs, sketch, [[] for _ in own]
+                asking = [(ids[i], registers[i], values[bounds[i]: bounds[i + 1]], {components[i]})
+                          for i in range(len(ids))]
                 continue
-            for i, row in enumerate(registers):
-                score = estimated_similarity(sketch, row)
-                fits = np.flatnonzero((belongs != components[i]) & (score >= threshold - ESTIMATE_SLACK))
-                if len(fits):
-                    best[i] += zip((-score[fits]).tolist(), own[fits].tolist(), strict=True)
-                    if most is not None:
-                        best[i] = sorted(best[i])[:most]
-            if most is None:
-                yield found(ids, best)
-                best = [[] for _ in ids]
-        yield found(ids, best)
+            before = int(bands[0])
+            sizes = np.diff(bounds)
+            found = []
+            for own, sketch, shingles, joined in asking:
+                score = estimated_similarity(registers, sketch)
+                fits = np.flatnonzero((score >= least - ESTIMATE_SLACK) & ~np.isin(components, list(joined))
+                                      & (100 * np.minimum(sizes, len(shingles)) >= percent * np.maximum(sizes, len(shingles))))
+                same = registers[fits, : before * BAND_REGISTERS] == sketch[: before * BAND_REGISTERS]
+                fits = fits[~same.reshape(len(fits), before, BAND_REGISTERS).all(2).any(1)]
+                for i in fits[np.argsort(-score[fits], kind="stable")].tolist():
+                    if components[i] in joined:
+                        continue
+                    other = values[bounds[i]: bounds[i + 1]]
+                    at = np.searchsorted(shingles, other)
+                    shared = int((shingles[np.minimum(at, len(shingles) - 1)] == other).sum())
+                    if 100 * shared >= percent * (len(shingles) + len(other) - shared):
+                        joined.add(components[i])
+                        found.append((own, ids[i]))
+            links = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
     return run
 
 
@@ -239,25 +255,19 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, words_per_shin
     sketch_of = classes.select("id", "sketch")
     likely = (with_first.join(sketch_of.toDF("b", "sketch_b"), "b").join(sketch_of.toDF("a", "sketch_a"), "a")
               .mapInArrow(_likely(percent / 100), "a bigint, b bigint"))
-    tested = stored(likely, "pairs")
-    labels = members.withColumn("component", F.col("id"))
-    labels = _joined(labels, _confirmed(tested, sets, percent))
-
-    for most in (8, None):
-        placed = buckets.join(labels, "id").select("band", "key", "id", "component")
-        held = placed.groupBy("band", "key", "component").agg(F.count("*").alias("rows"))
-        split = (held.groupBy("band", "key")
-                 .agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("n"))
-                 .where("n > 1").drop("n"))
-        apart = (placed.join(split, ["band", "key"]).join(sketch_of, "id")
-                 .select("band", "key", "id", "component", "sketch",
-                         (F.col("component") != F.col("main")).alias("apart")))
-        pairs = (dealt_out(apart, ["band", "key"], "apart")
-                 .mapInArrow(_partners(percent / 100, most), "a bigint, b bigint")
-                 .distinct().join(tested, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "pairs")
-        labels = _joined(labels, _confirmed(pairs, sets, percent))
-        tested = tested.union(pairs)
+    labels = _joined(members.withColumn("component", F.col("id")), _confirmed(stored(likely, "pairs"), sets, percent))
+
+    placed = buckets.join(labels, "id").select("band", "key", "id", "component")
+    held = placed.groupBy("band", "key", "component").agg(F.count("*").alias("rows"))
+    split = stored(held.groupBy("band", "key")
+                   .agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "split-buckets")
+    apart = (placed.join(split, ["band", "key"]).join(sketch_of, "id").join(sets, "id")
+             .select("band", "key", "id", "component", "sketch", "shingles", F.col("band").alias("number"),
+                     (F.col("component") != F.col("main")).alias("apart")))
+    between = dealt_out(apart, ["band", "key"], "apart", ASKING_SETS).mapInArrow(
+        _links_between(percent), "a bigint, b bigint")
+    labels = _joined(labels, stored(between, "links"))
 
     found = classes.join(labels, "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id"))
