@@ -33,7 +33,8 @@ CONTENT_TAGS = ["p", "p", "p", "p", "h2", "h3", "ul", "blockquote", "pre", "tabl
 
 
 def _text(rng: random.Random, low: int, high: int) -> str:
-    return "x" * rng.randint(low, high)
+    """Filler of a length between the two, short ones as likely as ten times longer ones."""
+    return "x" * round(low * (high / low) ** rng.random())
 
 
 def _other(rng: random.Random, tag: str, words: str, items: str) -> str:
@@ -64,7 +65,7 @@ def _content(rng: random.Random) -> str:
 
 
 def labelled_pages(count: int = 900, seed: int = 11) -> list[str]:
-    """Pages whose article blocks carry the attribute ``data-content``."""
+    """Pages whose article blocks, and all elements around them, carry the attribute ``data-content``."""
     rng = random.Random(seed)
     pages = []
     for _ in range(count):
@@ -83,7 +84,7 @@ def labelled_pages(count: int = 900, seed: int = 11) -> list[str]:
             pages.append(f"<body data-content>{before}{heading}{''.join(blocks)}{after}</body>")
         elif rng.random() < 0.4:
             wrapper, kind = rng.choice(WRAPPERS)
-            pages.append(f"<body>{before}<{wrapper} class='{kind}'>{inner}{after}</{wrapper}></body>")
+            pages.append(f"<body data-content>{before}<{wrapper} class='{kind}' data-content>{inner}{after}</{wrapper}></body>")
         else:
-            pages.append(f"<body>{before}{inner}{after}</body>")
+            pages.append(f"<body data-content>{before}{inner}{after}</body>")
     return pages

@@ -1,6 +1,6 @@
 """Main text of web pages, by a graphical model over the tree of their elements.
 
-Every block element is a node that belongs to the article or not. Its tag, the words of its
+Every block element is a node that belongs to the article, or holds it, or does neither. Its tag, the words of its
 class and id, and its own text speak for one or the other; so does what its parent and its
 children are. Sum-product messages, first up the tree and then down, give each node's exact
 marginal. The weights are those that make the labels of :mod:`labelled_pages` likeliest.
@@ -205,7 +205,7 @@ def extract_main_text(pages: DataFrame, training_pages: list[str] | None = None)
     joined by an empty line. A null or empty page, or one without an article, gives an empty
     text. Pages are independent, so repeated rows are fine; other columns are ignored.
 
-    ``training_pages`` are pages whose article elements have the attribute ``data-content``; by
+    ``training_pages`` are pages whose article elements, and those around them, have the attribute ``data-content``; by
     default the library's own layouts.
     """
     weights, link = learn(training_pages or labelled_pages())
