@@ -28,6 +28,9 @@ import numpy as np
 # Neighbouring values closer than this are not separated by a split.
 FEATURE_GAP = 1e-7
 
+# Bootstrap entries (trees times rows) grown at once; bounds the memory of a long series' forest.
+BLOCK_ENTRIES = 5_000_000
+
 
 @dataclass
 class Forest:
@@ -69,7 +72,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
     n, p = x.shape
     if n == 0:
         raise ValueError("cannot fit a forest on zero rows")
-    draws = rng.integers(0, n, size=(n_trees, n))
+    draws = np.stack([rng.integers(0, n, size=n) for _ in range(n_trees)])  # one call a tree, whatever the block
     counts = np.bincount((draws + (np.arange(n_trees) * n)[:, None]).ravel(),
                          minlength=n_trees * n).reshape(n_trees, n)
     tree, sample = np.nonzero(counts)
@@ -167,3 +170,18 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
 
     used = next_id
     return Forest(feature[:used], threshold[:used], left[:used], right[:used], value[:used], n_trees)
+
+
+def forest_predictions(x: np.ndarray, y: np.ndarray, xq: np.ndarray, n_trees: int,
+                       rng: np.random.Generator) -> np.ndarray:
+    """Predictions for ``xq`` of a forest grown, used and dropped in blocks of trees.
+
+    Every tree has the same bootstrap sample whatever the block size; only which
+    of several equally good splits it takes can depend on rounding.
+    """
+    block = max(1, BLOCK_ENTRIES // max(1, len(x)))
+    total = np.zeros(len(xq))
+    for first in range(0, n_trees, block):
+        trees = min(block, n_trees - first)
+        total += fit_forest(x, y, trees, rng).predict(xq) * trees
+    return total / n_trees

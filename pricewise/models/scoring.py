@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.models import linear
-from pricewise.models.forest import fit_forest, series_rng
-from pricewise.operators.chunked import model_rows_chunked
+from pricewise.models.forest import forest_predictions, series_rng
 from pricewise.operators.dataset import LABEL, model_rows
 from pricewise.operators.indicators import FEATURE_COLUMNS
 
@@ -48,17 +47,9 @@ ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
 _ROW_COLUMNS = ROW_COLUMNS
 
 
-def prepare(bars: DataFrame, preset: Preset, variant: str = "strict", chunked: bool = False) -> DataFrame:
-    """Model rows of the series that qualify: train and test rows plus each origin row.
-
-    ``chunked`` computes the windows in calendar chunks (for series too long
-    for one task); the rows are the same.
-    """
-    if chunked:
-        rows = model_rows_chunked(bars, variant, preset.min_rows, preset.train_fraction,
-                                  preset.sma_n, preset.rsi_n)
-    else:
-        rows = model_rows(bars, variant, preset.min_rows, preset.train_fraction, preset.sma_n, preset.rsi_n)
+def prepare(bars: DataFrame, preset: Preset, variant: str = "strict") -> DataFrame:
+    """Model rows of the series that qualify: train and test rows plus each origin row."""
+    rows = model_rows(bars, variant, preset.min_rows, preset.train_fraction, preset.sma_n, preset.rsi_n)
     return rows.where((F.col("usable_rows") >= preset.min_rows)
                       & (F.col("role").isNotNull() | F.col("origin")))
 
@@ -78,10 +69,10 @@ def _forest_function(n_trees: int, seed: int):
         if train.empty or wanted.empty:
             return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols + ["pred_rf"]})
         name = str(pdf["name"].iat[0])
-        forest = fit_forest(train[FEATURE_COLUMNS].to_numpy(dtype=float),
-                            train[LABEL].to_numpy(dtype=float), n_trees, series_rng(seed, name))
         result = wanted[out_cols].copy()
-        result["pred_rf"] = forest.predict(wanted[FEATURE_COLUMNS].to_numpy(dtype=float))
+        result["pred_rf"] = forest_predictions(
+            train[FEATURE_COLUMNS].to_numpy(dtype=float), train[LABEL].to_numpy(dtype=float),
+            wanted[FEATURE_COLUMNS].to_numpy(dtype=float), n_trees, series_rng(seed, name))
         return result
 
     return run

@@ -32,17 +32,17 @@ def current_bars(raw: DataFrame, by_series: bool = True, partitions: int | None
     """One current bar per (name, date): the version with the greatest ``ingested_at``.
 
     Exact re-deliveries collapse; ties on the greatest ``ingested_at`` resolve
-    deterministically by the remaining values.  With ``by_series`` the rows are
-    hash-partitioned by name first so that per-series windows downstream need
-    no further shuffle; otherwise Spark aggregates partially on each map task
-    and shuffles on the full key, which suits a standalone merge.
+    deterministically by the remaining values.  Versions merge on the full key
+    first, so a series delivered many times over never lands in one task.  With
+    ``by_series`` the merged bars are then hash-partitioned by name, and
+    per-series windows downstream need no further shuffle.
     """
-    rows = keyed_rows(raw)
-    if by_series:
-        rows = rows.repartition(partitions, "name") if partitions else rows.repartition("name")
-    merged = rows.groupBy("name", "date").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
-    return merged.select("name", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_COLUMNS],
+    merged = keyed_rows(raw).groupBy("name", "date").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+    bars = merged.select("name", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_COLUMNS],
                          F.col("v.volume").alias("volume"), F.col("v.ingested_at").alias("ingested_at"))
+    if not by_series:
+        return bars
+    return bars.repartition(partitions, "name") if partitions else bars.repartition("name")
 
 
 def bar_corrections(raw: DataFrame) -> DataFrame:

@@ -57,8 +57,9 @@ class FeedLoader:
             return self.spark.createDataFrame([], REGISTRY_SCHEMA)
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._path("registry"))
 
-    def committed_batches(self) -> set[int]:
-        return {r["batch"] for r in self.registry().select("batch").distinct().collect()}
+    def next_batch(self) -> int:
+        last = self.registry().agg(F.max("batch")).first()[0]
+        return 0 if last is None else last + 1
 
     def _committed(self, part: str, schema: T.StructType) -> DataFrame:
         if not self._exists(part):
@@ -85,7 +86,9 @@ class FeedLoader:
 
         Returns the number of files committed.
         """
-        todo = self.pending(files).select("file_id", "file_name", "received_at")
+        # A record may arrive before its lines; such a file waits for a later load.
+        todo = (self.pending(files).select("file_id", "file_name", "received_at")
+                .join(lines.select("file_id").distinct(), "file_id", "left_semi"))
         if max_files is not None:
             todo = todo.orderBy("received_at", "file_id").limit(max_files)
         # Fix the chosen files once, so the rows written and the record committed agree.
@@ -107,7 +110,7 @@ class FeedLoader:
 
     def run(self, files: DataFrame, lines: DataFrame, files_per_batch: int | None = None) -> DataFrame:
         """Load everything pending, in batches of ``files_per_batch`` files; return the committed bars."""
-        batch = max(self.committed_batches(), default=-1) + 1
+        batch = self.next_batch()
         while self.load(files, lines, batch, files_per_batch):
             batch += 1
             if files_per_batch is None:

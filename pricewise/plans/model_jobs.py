@@ -16,9 +16,8 @@ from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
 from pricewise.plans import price_jobs as price_sql
-from pricewise.plans.price_jobs import series_fit_one_task
 from pricewise.session import checkpoint_dir, fresh_dir
-from pricewise.sources import tables
+from pricewise.sources import csv_io, tables
 from pricewise.sources.lineitem_bars import lineitem_bars
 
 
@@ -48,113 +47,30 @@ def lineitem_weekly_model_bars(spark: SparkSession, root: str, partitions: int |
     return bars.repartition(model_partitions(spark, partitions), "name")
 
 
-# -- routing by series length ------------------------------------------------
-
-FOREST_TASK_ROWS_CONF = "pricewise.forest.maxTaskRows"
-# The exact forest holds about trees x rows bootstrap entries in one task; above
-# this many rows a series is fitted by the distributed forest instead.
-DEFAULT_FOREST_TASK_ROWS = 50_000
-
-
-def _series_over(spark: SparkSession, raw: DataFrame, limit: int) -> dict[str, int]:
-    """Row counts of the series above ``limit`` rows (few by definition)."""
-    sizes = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return {r["name"]: r["n"] for r in sizes.where(F.col("n") > limit).collect()}
-
-
-def _long_series(spark: SparkSession, raw: DataFrame) -> list[str]:
-    """Names of series too long for the exact per-series forest in one task."""
-    limit = int(spark.conf.get(FOREST_TASK_ROWS_CONF, str(DEFAULT_FOREST_TASK_ROWS)))
-    return sorted(_series_over(spark, raw, limit))
-
-
-def scored_by_length(spark: SparkSession, bars_for, sizes: DataFrame, preset: Preset, variant: str = "strict",
-                     use_linear: bool = True, use_forest: bool = True) -> DataFrame:
-    """Test and origin rows of every series with the requested predictions, routed by series length.
-
-    ``bars_for(by_series)`` builds the bars: hash-partitioned by series when
-    ``by_series`` is true, unpartitioned otherwise; ``sizes`` holds one row per
-    input row with its ``name`` (the input the series lengths are measured on).
-    Series within both one-task limits take whole-series windows and the exact
-    grouped forest.  Series above ``pricewise.forest.maxTaskRows`` are fitted by
-    MLlib's distributed forest, and when any series exceeds
-    ``pricewise.series.maxTaskRows`` the windows run in calendar chunks.  The
-    linear model is moments-based on every path.
-    """
-    from pricewise.models.large_forest import fit_large_series
-    from pricewise.plans.price_jobs import DEFAULT_MAX_TASK_ROWS, MAX_TASK_ROWS_CONF
-
-    window_limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
-    forest_limit = int(spark.conf.get(FOREST_TASK_ROWS_CONF, str(DEFAULT_FOREST_TASK_ROWS)))
-    over = _series_over(spark, sizes, min(window_limit, forest_limit))
-    long_names = sorted(n for n, c in over.items() if c > forest_limit) if use_forest else []
-    chunked = any(c > window_limit for c in over.values())
-    if not long_names and not chunked:
-        return SC.score(SC.prepare(bars_for(True), preset, variant), preset, use_linear, use_forest)
-    if chunked:
-        rows = SC.prepare(bars_for(False), preset, variant, chunked=True)
-    else:
-        rows = SC.prepare(bars_for(True), preset, variant)
-    if not long_names:
-        if use_forest:
-            rows = rows.repartition(model_partitions(spark), "name")
-        return SC.score(rows, preset, use_linear, use_forest)
-    ordinary = rows.where(~F.col("name").isin(long_names)).repartition(model_partitions(spark), "name")
-    out = SC.score(ordinary, preset, use_linear, True)
-    for name in long_names:
-        series = rows.where(F.col("name") == name)
-        forest_rows = fit_large_series(series, preset.n_trees, preset.seed).select("name", "date", "pred_rf")
-        if use_linear:
-            base = SC.score(series, preset, use_forest=False)
-        else:
-            base = series.where((F.col("role") == "test") | F.col("origin")).select(*SC.ROW_COLUMNS)
-        out = out.unionByName(base.join(forest_rows, ["name", "date"]).select(*out.columns))
-    return out
-
-
-def _partitioned(spark: SparkSession, bars: DataFrame, by_series: bool) -> DataFrame:
-    return bars.repartition(model_partitions(spark), "name") if by_series else bars
-
-
 def daily_scored(spark: SparkSession, root: str, preset: Preset, variant: str = "strict",
                  use_linear: bool = True, use_forest: bool = True) -> DataFrame:
-    """:func:`scored_by_length` on the current daily bars of the bar feed."""
-    raw = tables.daily_bars(spark, root)
-
-    def bars_for(by_series: bool) -> DataFrame:
-        if by_series:
-            return B.current_bars(raw, by_series=True, partitions=model_partitions(spark))
-        return B.current_bars(raw, by_series=False)
-
-    return scored_by_length(spark, bars_for, raw, preset, variant, use_linear, use_forest)
+    """Test and origin rows of every series of the bar feed with the requested predictions."""
+    rows = SC.prepare(daily_model_bars(spark, root), preset, variant)
+    return SC.score(rows, preset, use_linear, use_forest)
 
 
 def evaluate_bars(spark: SparkSession, bars: DataFrame, preset: Preset = EVALUATION_PRESET,
                   variant: str = "strict") -> DataFrame:
-    """All-series evaluation of any bar table (name, date, OHLCV), routed by series length.
+    """All-series evaluation of any bar table (name, date, OHLCV).
 
-    Derived bars are checkpointed once to the shared checkpoint folder, so
-    measuring series lengths and scoring read them instead of rebuilding them.
+    Derived bars are checkpointed once to the shared checkpoint folder, so both
+    models read them instead of rebuilding them.
     """
     checkpoint_dir(spark)
     bars = bars.checkpoint(eager=True)
-    return SC.evaluation_from_scored(
-        scored_by_length(spark, lambda by: _partitioned(spark, bars, by), bars, preset, variant), variant)
+    return SC.evaluation(bars.repartition(model_partitions(spark), "name"), preset, variant)
 
 
 # -- linear model ------------------------------------------------------------
-#
-# The linear jobs never need a whole series in one task: when the longest
-# series exceeds ``pricewise.series.maxTaskRows`` their windows run in
-# calendar chunks (see pricewise.operators.chunked), and the fit itself is a
-# partially aggregated set of moments.
 
 def linear_rows(spark: SparkSession, root: str, preset: Preset) -> DataFrame:
-    """Model rows for the linear jobs, on whole-series windows or in calendar chunks by size."""
-    raw = tables.daily_bars(spark, root)
-    if series_fit_one_task(spark, raw):
-        return SC.prepare(B.current_bars(raw, by_series=True, partitions=model_partitions(spark)), preset)
-    return SC.prepare(B.current_bars(raw, by_series=False), preset, chunked=True)
+    """Model rows for the linear jobs."""
+    return SC.prepare(daily_model_bars(spark, root), preset)
 
 
 def linear_coefficients(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
@@ -229,17 +145,16 @@ def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
 def _write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> DataFrame:
     spark = df.sparkSession
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-        return spark.read.schema(df.schema).option("header", True).csv(path)
-    writer.parquet(path)
+        csv_io.write_csv(out, path)
+        return csv_io.read_csv(spark, path, df.schema)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def daily_evaluation(spark: SparkSession, root: str, variant: str = "strict",
                      preset: Preset = EVALUATION_PRESET) -> DataFrame:
-    """Evaluation of every series of the bar feed, whatever their lengths (see :func:`daily_scored`)."""
+    """Evaluation of every series of the bar feed, see :func:`daily_scored`."""
     return SC.evaluation_from_scored(daily_scored(spark, root, preset, variant), variant)
 
 
@@ -311,8 +226,8 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     """Evaluate the random forest with MLlib's distributed, binned forest for very large series.
 
     Series run this way: the listed ``names``; else those with at least
-    ``min_train_rows`` training rows; else the single largest series.  Each
-    chosen series is one distributed fit (their number is small by definition).
+    ``min_train_rows`` training rows; else every series with the most training
+    rows.  Each chosen series is one distributed fit.
     """
     from pricewise.models.large_forest import MAX_DEPTH, fit_large_series
 
@@ -323,7 +238,8 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
         if min_train_rows is not None:
             names = [r["name"] for r in sizes.where(F.col("n") >= min_train_rows).select("name").collect()]
         else:
-            names = [r["name"] for r in sizes.orderBy(F.desc("n"), "name").limit(1).collect()]
+            longest = sizes.agg(F.max("n")).first()[0]
+            names = [r["name"] for r in sizes.where(F.col("n") == longest).select("name").orderBy("name").collect()]
     results = []
     for name in names:
         series = rows.where(F.col("name") == name)

@@ -11,45 +11,20 @@ from pyspark.sql import types as T
 from pricewise.operators import bars as B
 from pricewise.operators import dataset as DS
 from pricewise.operators import indicators as IND
-from pricewise.operators.chunked import enrich_chunked
 from pricewise.session import checkpoint_dir, source_key, work_dir
 from pricewise.sources import tables
 from pricewise.streaming.commit_log import CommitLog
 from pricewise.sources.lineitem_bars import lineitem_bars
 
 
-MAX_TASK_ROWS_CONF = "pricewise.series.maxTaskRows"
-DEFAULT_MAX_TASK_ROWS = 5_000_000
-
-
 def load_current_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Current bars of the daily feed, hash-partitioned by series for the windows that follow."""
     return B.current_bars(tables.daily_bars(spark, root), by_series=True, partitions=partitions)
 
 
-def longest_series_rows(raw: DataFrame) -> int:
-    """Rows of the largest series in the raw feed (a partial aggregate over the name column)."""
-    top = raw.groupBy("name").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def series_fit_one_task(spark: SparkSession, raw: DataFrame) -> bool:
-    """True when the longest series is within ``pricewise.series.maxTaskRows``."""
-    limit = int(spark.conf.get(MAX_TASK_ROWS_CONF, str(DEFAULT_MAX_TASK_ROWS)))
-    return longest_series_rows(raw) <= limit
-
-
 def labelled_indicators(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
-    """Current bars with ``sma20``, ``rsi14`` and ``target_next_close``.
-
-    Whole-series windows (one shuffle) when every series fits one task;
-    otherwise calendar chunks with a halo, so a dominant series spreads over
-    many tasks.  Both give the same values.
-    """
-    raw = tables.daily_bars(spark, root)
-    if series_fit_one_task(spark, raw):
-        return DS.with_label(IND.enrich(B.current_bars(raw, by_series=True), variant))
-    return enrich_chunked(B.current_bars(raw, by_series=False), variant)
+    """Current bars with ``sma20``, ``rsi14`` and ``target_next_close``, as windows over whole series."""
+    return DS.with_label(IND.enrich(load_current_bars(spark, root), variant))
 
 
 CURRENT_TABLE_SCHEMA = T.StructType([
@@ -82,7 +57,8 @@ def merge_current_bars(spark: SparkSession, raw: DataFrame, table_dir: str) -> D
     changes = (incoming.join(existing, ["name", "date"], "left")
                .where(F.col("_old").isNull() | (F.struct(*_VERSION) > F.col("_old")))
                .drop("_old"))
-    batch = max((r["batch_id"] for r in log.commits().select("batch_id").collect()), default=-1) + 1
+    last = log.commits().agg(F.max("batch_id")).first()[0]
+    batch = 0 if last is None else last + 1
     # Fix the change set once, so the rows appended are the rows compared.
     checkpoint_dir(spark)
     changes = changes.checkpoint(eager=True)
@@ -157,10 +133,7 @@ def rsi_variant_differences(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Per series, the latest bar with all seven features present."""
-    raw = tables.daily_bars(spark, root)
-    if series_fit_one_task(spark, raw):
-        return IND.latest_complete(IND.enrich(B.current_bars(raw, by_series=True), "strict"))
-    return IND.latest_complete_by_aggregate(enrich_chunked(B.current_bars(raw, by_series=False)).drop(DS.LABEL))
+    return IND.latest_complete(IND.enrich(load_current_bars(spark, root), "strict"))
 
 
 def series_subset_indicators(spark: SparkSession, root: str, names: list[str] | None = None,

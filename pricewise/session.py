@@ -71,7 +71,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under the shared work area for a job's outputs and state."""
     base = spark.conf.get(WORK_DIR_CONF, None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark), "pricewise")
+        # The configured folder, not Spark's own subfolder of it, which is new in every session.
+        base = os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "pricewise")
     return os.path.join(base, *parts)
 
 

@@ -5,7 +5,6 @@ import re
 from oracle import data_root
 from pricewise.operators import bars as B
 from pricewise.operators import indicators as IND
-from pricewise.operators.chunked import enrich_chunked
 from pricewise.plans import price_jobs as P
 
 
@@ -17,23 +16,14 @@ def _windows(plan: str) -> list[str]:
     return re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
 
 
-def test_enrichment_is_one_shuffle_without_python(spark):
+def test_enrichment_merges_by_key_then_partitions_by_series(spark):
     raw = spark.read.parquet(data_root("sf0.01") + "/daily_bars.parquet")
     plan = _plan(IND.enrich(B.current_bars(raw)))
-    assert len(re.findall(r"Exchange ", plan)) == 1
+    assert len(re.findall(r"Exchange ", plan)) == 2
     assert "Python" not in plan and "ArrowEval" not in plan
     assert all(keys.strip() for keys in _windows(plan))
 
 
-def test_chunked_windows_never_partition_by_name_alone(spark):
-    raw = spark.read.parquet(data_root("sf0.01") + "/daily_bars.parquet")
-    plan = _plan(enrich_chunked(B.current_bars(raw, by_series=False)))
-    keys = _windows(plan)
-    assert keys and all(k.strip() for k in keys)
-    row_windows = [k for k in keys if "_chunk" in k]
-    assert row_windows, keys
-
-
 def test_scans_are_pruned_and_filtered(spark):
     plan = _plan(P.series_subset_indicators(spark, data_root("sf0.01"), names=["ZVIX"]))
     assert "PushedFilters: [IsNotNull(name), IsNotNull(date), In(name, [ZVIX])]" in plan or \
