@@ -116,17 +116,6 @@ def latest_complete(enriched: DataFrame, features: list[str] | None = None) -> D
     return enriched.withColumn("_last", last).where(complete & (F.col("date") == F.col("_last"))).drop("_last")
 
 
-def latest_complete_by_aggregate(enriched: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Same rows as :func:`latest_complete`, via a partially aggregated per-series maximum and a join.
-
-    Suits rows that are not partitioned by series (for example chunked windows).
-    """
-    features = features or FEATURE_COLUMNS
-    complete = enriched.where(all_present(*features))
-    last = complete.groupBy("name").agg(F.max("date").alias("date"))
-    return complete.join(last, ["name", "date"], "left_semi")
-
-
 def subset(bars: DataFrame, names: list[str]) -> DataFrame:
     """Restrict bars to the listed names, exactly as stored, before any window runs.
 

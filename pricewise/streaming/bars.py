@@ -117,7 +117,7 @@ class BarStreams:
         if self.indicators.is_committed(batch_id):
             return
         touched = batch.groupBy("name").agg(F.min("date").alias("_from"))
-        series = self.current_bars(_names(touched))
+        series = self.current_bars().join(touched.select("name"), "name", "left_semi")
         rows = enrich(series, "strict").join(touched, "name").where(F.col("date") >= F.col("_from"))
         self.indicators.append(rows.drop("_from"), batch_id)
 
@@ -128,16 +128,12 @@ class BarStreams:
     def _refresh_scorecard(self, batch: DataFrame, batch_id: int) -> None:
         if self.cards.is_committed(batch_id):
             return
-        from pricewise.plans.model_jobs import model_partitions, scored_by_length
+        from pricewise.plans.model_jobs import model_partitions
 
         names = batch.select("name").distinct()
-        series = self.current_bars(_names(names))
-        parts = model_partitions(self.spark)
-
-        def bars_for(by_series: bool) -> DataFrame:
-            return series.repartition(parts, "name") if by_series else series
-
-        card = SC.scorecard(scored_by_length(self.spark, bars_for, series, FORECAST_PRESET))
+        series = self.current_bars().join(names, "name", "left_semi")
+        bars = series.repartition(model_partitions(self.spark), "name")
+        card = SC.scorecard(SC.score(SC.prepare(bars, FORECAST_PRESET), FORECAST_PRESET))
         card = card.withColumn("deleted", F.lit(False))
         models = F.explode(F.array(F.lit("LinearRegression"), F.lit("RandomForest"))).alias("model")
         gone = names.join(card.select("name"), "name", "left_anti").select(
@@ -150,11 +146,6 @@ class BarStreams:
         return self.scorecard_table()
 
 
-def _names(df: DataFrame) -> list[str]:
-    """Distinct tickers touched by a micro-batch (bounded by the number of tickers, not rows)."""
-    return [r["name"] for r in df.select("name").distinct().collect()]
-
-
 def _streams(spark: SparkSession, root: str, job: str, state_dir: str | None) -> BarStreams:
     return BarStreams(spark, state_dir or work_dir(spark, "streams", job, source_key(root)))
 
