@@ -145,7 +145,8 @@ def language_model(labelled: DataFrame) -> Callable[[Column], Column]:
             _predictions(batch.column("text"), languages, model.value)
             for batch in chunks([pa.RecordBatch.from_arrays([texts], ["text"])])]).combine_chunks()
 
-    return predict
+    # Marked so that a filter on the prediction doesn't compute it a second time.
+    return predict.asNondeterministic()
 
 
 def is_held_out(column: str = "doc_id"):

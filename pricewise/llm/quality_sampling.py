@@ -100,7 +100,7 @@ def importance_sample(docs: DataFrame, targets: DataFrame, keep: int | None = No
     weight = importance_weight(docs, targets)("text")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / F.lit(2.0**53)
     key = weight - F.log(-F.log(uniform))
-    keys = stored(docs.select(weight.alias("weight"), key.alias("key")).where("weight is not null"), "weights")
+    keys = stored(docs.select(weight.alias("weight"), key.alias("key")), "weights").where("weight is not null")
     if keep is None:
         keep = round(keys.agg(F.sum(F.least(F.exp("weight"), F.lit(1.0)))).first()[0] or 0)
     least = _kth_largest(keys, keep) if keep and not keys.isEmpty() else float("inf")
