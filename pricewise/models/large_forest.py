@@ -1,8 +1,8 @@
-"""Random forest for series too large for one task: Spark MLlib's distributed forest.
+"""Random forest over rows too many for one task: Spark MLlib's distributed forest.
 
 MLlib grows all trees together over the partitioned rows and chooses splits
 among binned candidate thresholds (``maxBins`` quantile bins per feature), so
-one series' training rows never have to fit in a single task.  Settings follow
+the training rows never have to fit in a single task.  Settings follow
 the per-series forest where MLlib allows: bootstrap samples of the full row
 count, all features at every split, one-row leaves, and the deepest tree MLlib
 supports (30 levels).  Predictions are therefore close to, but not identical
@@ -22,20 +22,17 @@ from pricewise.operators.indicators import FEATURE_COLUMNS
 MAX_DEPTH = 30
 
 
-def fit_large_series(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 32) -> DataFrame:
-    """Fit one distributed forest on the 'train' rows of one series; score its other rows.
+def distributed_forest(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 32,
+                       leaf_rows: int = 1) -> DataFrame:
+    """Fit one distributed forest on the 'train' rows; return the test and origin rows with ``pred_rf``.
 
-    Returns the 'test' rows (and the forecast-origin row, when ``rows`` carry
-    an ``origin`` flag) with ``pred_rf``.
+    ``leaf_rows`` is the least number of training rows in a leaf.
     """
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    origin = F.col("origin") if "origin" in rows.columns else F.lit(False)
-    data = assembler.transform(rows.select("name", "date", "role", origin.alias("origin"), LABEL,
-                                           *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]))
+    data = assembler.transform(rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS}))
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="pred_rf", numTrees=n_trees, maxDepth=MAX_DEPTH,
-        maxBins=max_bins, minInstancesPerNode=1, featureSubsetStrategy="all", subsamplingRate=1.0,
+        maxBins=max_bins, minInstancesPerNode=leaf_rows, featureSubsetStrategy="all", subsamplingRate=1.0,
         bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
-    train = data.where(F.col("role") == "train")
-    model = forest.fit(train)
+    model = forest.fit(data.where(F.col("role") == "train"))
     return model.transform(data.where((F.col("role") == "test") | F.col("origin"))).drop("features")

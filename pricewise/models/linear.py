@@ -1,6 +1,6 @@
 """Least-squares linear regression per series, fitted from aggregated moments.
 
-The fit never moves rows to Python.  Spark aggregates, per series, the count,
+:func:`fit` never moves rows to Python.  Spark aggregates, per series, the count,
 the means and the population covariances of the features and the label over
 the training rows (map-side partial aggregation, so a long or hot series costs
 no more than its share of the scan).  One small row of moments per series then
@@ -88,6 +88,15 @@ def solve_one(cov: np.ndarray, cxy: np.ndarray, cutoff: float = EIGEN_CUTOFF):
     return weights, rank, int((~varying).sum())
 
 
+def predictions(x: np.ndarray, y: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Predictions for ``asked`` of the least-squares fit on one series' rows held in memory."""
+    moved = x - x[0]  # a constant feature becomes exactly zero
+    means = moved.mean(axis=0)
+    centred, label = moved - means, y - y.mean()
+    weights, _, _ = solve_one(centred.T @ centred / len(x), centred.T @ label / len(x))
+    return y.mean() + (asked - x[0] - means) @ weights
+
+
 def _solve_batches(k: int, key: str):
     def run(batches):
         for pdf in batches:

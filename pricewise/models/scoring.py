@@ -2,12 +2,10 @@
 
 Plan shape: the bars are hash-partitioned by series once; indicators, label,
 usable-row numbering, split and forecast origin are windows on that
-partitioning.  The linear model aggregates moments over the training rows in
-the same stage (no extra shuffle of rows) and its coefficients - one small row
-per series - are joined back.  The forest runs as a grouped pandas function on
-the same partitioning: each task receives whole series, fits one forest per
-series on its training rows and scores that series' test rows and origin row.
-Only the test and origin rows, with predictions, leave the grouped step.
+partitioning.  A grouped pandas function on the same partitioning receives whole
+series, fits both models on each series' training rows and scores its test rows
+and origin row; only those rows, with predictions, leave it.  Jobs that need the
+linear model alone aggregate its moments instead and never move rows to Python.
 
 Roles: the first ``floor(train_fraction * n)`` usable rows of a series train,
 the rest test; the origin is the latest bar whose seven features are present.
@@ -21,7 +19,6 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricewise.models import linear
 from pricewise.models.forest import forest_predictions, series_rng
@@ -44,7 +41,6 @@ EVALUATION_PRESET = Preset(min_rows=50, n_trees=200)
 FORECAST_PRESET = Preset(min_rows=60, n_trees=50)
 
 ROW_COLUMNS = ["name", "date", "role", "origin", "usable_rows", LABEL]
-_ROW_COLUMNS = ROW_COLUMNS
 
 
 def prepare(bars: DataFrame, preset: Preset, variant: str = "strict") -> DataFrame:
@@ -59,62 +55,44 @@ def linear_fit(rows: DataFrame) -> DataFrame:
     return linear.fit(rows.where(F.col("role") == "train"), FEATURE_COLUMNS, LABEL)
 
 
-def _forest_function(n_trees: int, seed: int):
-    out_cols = _ROW_COLUMNS + FEATURE_COLUMNS
-
+def _series_scores(n_trees: int, seed: int, use_linear: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
         train = pdf[pdf["role"] == "train"]
         wanted = pdf[(pdf["role"] == "test") | pdf["origin"].astype(bool)]
         if train.empty or wanted.empty:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols + ["pred_rf"]})
-        name = str(pdf["name"].iat[0])
-        result = wanted[out_cols].copy()
-        result["pred_rf"] = forest_predictions(
-            train[FEATURE_COLUMNS].to_numpy(dtype=float), train[LABEL].to_numpy(dtype=float),
-            wanted[FEATURE_COLUMNS].to_numpy(dtype=float), n_trees, series_rng(seed, name))
+            return pd.DataFrame({c: pd.Series(dtype=object) for c in [*ROW_COLUMNS, "pred_lr", "pred_rf"]})
+        x, y, asked = (train[FEATURE_COLUMNS].to_numpy(dtype=float), train[LABEL].to_numpy(dtype=float),
+                       wanted[FEATURE_COLUMNS].to_numpy(dtype=float))
+        result = wanted[ROW_COLUMNS].copy()
+        result["pred_lr"] = linear.predictions(x, y, asked) if use_linear else None
+        result["pred_rf"] = forest_predictions(x, y, asked, n_trees, series_rng(seed, str(pdf["name"].iat[0])))
         return result
 
     return run
 
 
-def _scored_schema() -> T.StructType:
-    fields = [T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
-              T.StructField("role", T.StringType()), T.StructField("origin", T.BooleanType()),
-              T.StructField("usable_rows", T.LongType()), T.StructField(LABEL, T.DoubleType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
-    fields.append(T.StructField("pred_rf", T.DoubleType()))
-    return T.StructType(fields)
-
-
-def forest_scores(rows: DataFrame, preset: Preset) -> DataFrame:
-    """Grouped forest fit per series; returns test and origin rows with features and ``pred_rf``.
-
-    The grouped step runs directly on the series partitioning of ``rows``, so
-    its parallelism is the explicit partition count chosen upstream.
-    """
-    base = rows.select(*_ROW_COLUMNS, *[F.col(f).cast("double").alias(f) for f in FEATURE_COLUMNS])
-    return base.groupBy("name").applyInPandas(_forest_function(preset.n_trees, preset.seed), _scored_schema())
+SCORED_SCHEMA = (f"name string, date date, role string, origin boolean, usable_rows bigint, {LABEL} double, "
+                 "pred_lr double, pred_rf double")
 
 
 def score(rows: DataFrame, preset: Preset, use_linear: bool = True, use_forest: bool = True) -> DataFrame:
     """Test and origin rows of every modelled series with ``pred_lr`` and/or ``pred_rf``.
 
-    The forest runs first, on the rows' own partitioning; the linear weights
-    (one row per series) are joined onto the few rows that need predictions.
+    The grouped step runs directly on the series partitioning of ``rows``, so its
+    parallelism is the explicit partition count chosen upstream.  It holds each
+    series' training rows anyway and solves the linear fit there too; the linear
+    model alone is fitted from aggregated moments and needs no grouped step.
     """
+    features = [F.col(f).cast("double").alias(f) for f in FEATURE_COLUMNS]
     if use_forest:
-        wanted = forest_scores(rows, preset)
-    else:
-        wanted = rows.where((F.col("role") == "test") | F.col("origin")).select(
-            *_ROW_COLUMNS, *[F.col(f).cast("double").alias(f) for f in FEATURE_COLUMNS])
-    preds = ["pred_rf"] if use_forest else []
-    if use_linear:
-        fit = linear_fit(rows).select("name", "intercept", "coefficients")
-        wanted = wanted.join(fit, "name").withColumn(
-            "pred_lr", linear.predict("coefficients", "intercept", FEATURE_COLUMNS))
-        preds = ["pred_lr"] + preds
-    return wanted.select(*_ROW_COLUMNS, *preds)
+        scored = rows.select(*ROW_COLUMNS, *features).groupBy("name").applyInPandas(
+            _series_scores(preset.n_trees, preset.seed, use_linear), SCORED_SCHEMA)
+        return scored if use_linear else scored.drop("pred_lr")
+    wanted = rows.where((F.col("role") == "test") | F.col("origin")).select(*ROW_COLUMNS, *features)
+    fit = linear_fit(rows).select("name", "intercept", "coefficients")
+    predicted = linear.predict("coefficients", "intercept", FEATURE_COLUMNS)
+    return wanted.join(fit, "name").select(*ROW_COLUMNS, predicted.alias("pred_lr"))
 
 
 def backtest(scored: DataFrame, *preds: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pricewise.functions import (
     all_present, clip_gain, clip_loss, fill_gain, fill_loss, full_window_mean, strength_index,
 )
-from pricewise.schemas import BAR_COLUMNS
+from pricewise.schemas import BAR_COLUMNS, FEATURES
 
 VARIANTS = ("strict", "zero_fill")
-FEATURE_COLUMNS = ["open", "high", "low", "close", "volume", "sma20", "rsi14"]
+FEATURE_COLUMNS = FEATURES
 
 
 def series_window(key: str = "name", order: str = "date") -> WindowSpec:

@@ -1,6 +1,6 @@
-"""Answer dashboard forecast requests from the all-series forecast job.
+"""Answer dashboard forecast requests from the forecast job.
 
-The forecast job scores every series once; a request is then a lookup: an
+The forecast job scores every requested series once; a request is then a lookup: an
 equi-join of the requests with the two-rows-per-series scorecard on
 (name, model), and with the backtest rows on name for the chart.  Names and
 model labels match exactly as written; anything else gets a status instead of
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.functions.text import two_decimals
 from pricewise.models import scoring as SC
 from pricewise.plans.model_jobs import forecast_scored
+from pricewise.plans.price_jobs import requested_names
 from pricewise.session import checkpoint_dir
 from pricewise.sources import tables
 
@@ -48,9 +49,9 @@ def chart_rows(answers: DataFrame, backtest: DataFrame) -> DataFrame:
 
 
 def dashboard_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every row of the request table from the all-series forecast job."""
+    """Answer every row of the request table from the forecast job run on the requested series."""
     requests = tables.forecast_requests(spark, root)
-    return answer_requests(requests, SC.scorecard(forecast_scored(spark, root)))
+    return answer_requests(requests, SC.scorecard(forecast_scored(spark, root, requested_names(requests))))
 
 
 def dashboard_backtest_series(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +59,6 @@ def dashboard_backtest_series(spark: SparkSession, root: str) -> DataFrame:
     requests = tables.forecast_requests(spark, root)
     # Both outputs use the same fitted rows: checkpoint them so the models run once.
     checkpoint_dir(spark)
-    scored = forecast_scored(spark, root).checkpoint(eager=True)
+    scored = forecast_scored(spark, root, requested_names(requests)).checkpoint(eager=True)
     answers = answer_requests(requests, SC.scorecard(scored))
     return chart_rows(answers, SC.backtest(scored, "pred_lr", "pred_rf"))

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.models import pooled, walk_forward
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
+from pricewise.operators.dataset import model_rows
 from pricewise.plans import price_jobs as price_sql
+from pricewise.schemas import FEATURES
 from pricewise.session import checkpoint_dir, fresh_dir
 from pricewise.sources import csv_io, tables
 from pricewise.sources.lineitem_bars import lineitem_bars
@@ -30,10 +33,16 @@ def model_partitions(spark: SparkSession, partitions: int | None = None) -> int:
                3 * spark.sparkContext.defaultParallelism)
 
 
-def daily_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    """Current daily bars, hash-partitioned by series into the model partition count."""
-    return B.current_bars(tables.daily_bars(spark, root), by_series=True,
-                          partitions=model_partitions(spark, partitions))
+def daily_model_bars(spark: SparkSession, root: str, partitions: int | None = None,
+                     names: DataFrame | None = None) -> DataFrame:
+    """Current daily bars, hash-partitioned by series into the model partition count.
+
+    ``names``, a table of distinct tickers, restricts the work to those series.
+    """
+    raw = tables.daily_bars(spark, root)
+    if names is not None:
+        raw = raw.join(names, "name", "left_semi")
+    return B.current_bars(raw, by_series=True, partitions=model_partitions(spark, partitions))
 
 
 def weekly_model_bars(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
@@ -177,8 +186,13 @@ def lineitem_weekly_series_evaluation(spark: SparkSession, root: str) -> DataFra
 
 
 def variant_details(spark: SparkSession, root: str) -> DataFrame:
-    """Per-series evaluation rows of the strict and then the zero-filled RSI variant."""
-    return daily_evaluation(spark, root, "strict").unionByName(daily_evaluation(spark, root, "zero_fill"))
+    """Per-series evaluation rows of the strict and of the zero-filled RSI variant.
+
+    A usable row has its last 20 closes, hence all 14 changes its RSI needs, so
+    both variants have the same model rows: every series is fitted once.
+    """
+    variants = F.explode(F.array(F.lit("strict"), F.lit("zero_fill"))).alias("variant")
+    return daily_evaluation(spark, root).drop("variant").select("*", variants)
 
 
 def summarize_variants(details: DataFrame) -> DataFrame:
@@ -203,9 +217,9 @@ def variant_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # -- forecast job --------------------------------------------------------------
 
-def forecast_scored(spark: SparkSession, root: str) -> DataFrame:
-    """Test and origin rows of every series with both models' predictions (forecast preset)."""
-    return daily_scored(spark, root, FORECAST_PRESET)
+def forecast_scored(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
+    """Test and origin rows with both models' predictions (forecast preset), of all series or of ``names``."""
+    return SC.score(SC.prepare(daily_model_bars(spark, root, names=names), FORECAST_PRESET), FORECAST_PRESET)
 
 
 def series_forecast_scorecard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -221,6 +235,26 @@ def series_backtest(spark: SparkSession, root: str) -> DataFrame:
     return SC.backtest(forecast_scored(spark, root), "pred_lr", "pred_rf")
 
 
+def walk_forward_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Test errors of both models refitted every month, beside those of predicting no change."""
+    return walk_forward.errors(walk_forward.score(SC.prepare(daily_model_bars(spark, root), FORECAST_PRESET),
+                                                  FORECAST_PRESET))
+
+
+def pooled_series_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-step forecasts of every series, short ones too, from models trained on all series together.
+
+    The model rows are laid out by their key and sorted, so the order of the
+    input doesn't reach the forest, and checkpointed, as both fits pass over them.
+    """
+    rows = model_rows(daily_model_bars(spark, root), min_rows=FORECAST_PRESET.min_rows)
+    rows = rows.where(F.col("role").isNotNull() | F.col("origin")).select(*SC.ROW_COLUMNS, *FEATURES)
+    checkpoint_dir(spark)
+    rows = (rows.repartition(model_partitions(spark), "name", "date").sortWithinPartitions("name", "date")
+            .checkpoint(eager=True))
+    return pooled.forecasts(rows, FORECAST_PRESET)
+
+
 def forest_large_series(spark: SparkSession, root: str, names: list[str] | None = None,
                         min_train_rows: int | None = None, max_bins: int = 32) -> DataFrame:
     """Evaluate the random forest with MLlib's distributed, binned forest for very large series.
@@ -229,7 +263,7 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     ``min_train_rows`` training rows; else every series with the most training
     rows.  Each chosen series is one distributed fit.
     """
-    from pricewise.models.large_forest import MAX_DEPTH, fit_large_series
+    from pricewise.models.large_forest import MAX_DEPTH, distributed_forest
 
     preset = EVALUATION_PRESET
     rows = SC.prepare(daily_model_bars(spark, root), preset).where(F.col("role").isNotNull())
@@ -243,7 +277,7 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     results = []
     for name in names:
         series = rows.where(F.col("name") == name)
-        scored = fit_large_series(series, preset.n_trees, preset.seed, max_bins)
+        scored = distributed_forest(series, preset.n_trees, preset.seed, max_bins)
         metrics = SC.error_metrics(scored, "pred_rf", "rf")
         train_rows = series.where(F.col("role") == "train").groupBy("name").agg(
             F.count(F.lit(1)).alias("train_rows"))

@@ -140,15 +140,22 @@ def series_subset_indicators(spark: SparkSession, root: str, names: list[str] |
                              variant: str = "strict") -> DataFrame:
     """Indicators for the listed tickers only; the name filter reaches the Parquet scan.
 
-    Without an explicit list, the names offered to dashboard users in the
-    request table are used.
+    Without an explicit list, the tickers named in the request table are used.
     """
-    raw = tables.daily_bars(spark, root)
     if names is None:
-        chosen = tables.forecast_requests(spark, root).where(F.col("name").isNotNull()).select("name").distinct()
-        raw = raw.join(chosen, "name", "left_semi")
-        return IND.enrich(B.current_bars(raw), variant)
-    return IND.enrich(B.current_bars(IND.subset(raw, names)), variant)
+        return series_subset_indicators_for_requests(spark, root, variant)
+    return IND.enrich(B.current_bars(IND.subset(tables.daily_bars(spark, root), names)), variant)
+
+
+def requested_names(requests: DataFrame) -> DataFrame:
+    """Distinct tickers of the forecast requests, exactly as written."""
+    return requests.where(F.col("name").isNotNull()).select("name").distinct()
+
+
+def series_subset_indicators_for_requests(spark: SparkSession, root: str, variant: str = "strict") -> DataFrame:
+    """Indicators of the tickers named in at least one forecast request, computed for those series only."""
+    chosen = requested_names(tables.forecast_requests(spark, root))
+    return IND.enrich(B.current_bars(tables.daily_bars(spark, root).join(chosen, "name", "left_semi")), variant)
 
 
 def next_close_label(spark: SparkSession, root: str) -> DataFrame:
