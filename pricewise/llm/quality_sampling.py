@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -55,33 +56,40 @@ def _kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
-def importance_weight(docs: DataFrame, targets: DataFrame) -> Callable[[Column], Column]:
-    """Learn both models; the result gives the log importance weight of a text column.
+def importance_weight(docs: DataFrame, targets: DataFrame) -> Callable[[Column, Column], Column]:
+    """Learn both models; the result gives the log importance weight of rows of ``docs`` by id and text.
 
     ``targets`` holds the ids (``doc_id``) of good documents among ``docs``; the target model
-    learns from at most ``MOST_TARGETS`` of them, the raw model from all rows. A null or empty
-    text has no weight (null). Without targets every other weight is one, its logarithm zero.
+    learns from at most ``MOST_TARGETS`` of them, the raw model from all rows. A document is weighed
+    by what both models learned from the others, so one known to be good has no advantage over an
+    equally good one that isn't. A null or empty text has no weight (null). Without other targets
+    every other weight is one, its logarithm zero.
     """
-    known = (targets.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS)
-             .withColumn("kind", F.lit("target")))
+    known = (targets.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS).withColumn("kind", F.lit("target")))
     counts = class_counts(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
                           .select("text", F.coalesce("kind", F.lit("other")).alias("kind")),
                           "kind", GRAM, BUCKETS, lambda data: data)
-    target, raw = counts.get("target", np.zeros(BUCKETS)), sum(counts.values(), np.zeros(BUCKETS))
-    share = target.sum() / max(1, raw.sum())
-    # Prior grams are spread as in the raw model, so a gram too rare to judge counts for little. The
-    # occurrence that is being weighed is in the raw counts itself and is taken out.
-    others = np.maximum(raw - 1, 0)
-    ratio = np.log((target + PRIOR * share) / (share * (others + PRIOR))) if share else np.zeros(BUCKETS)
-    table = docs.sparkSession.sparkContext.broadcast(ratio)
+    learned = docs.sparkSession.sparkContext.broadcast(
+        (known.toArrow().column("doc_id").combine_chunks(), counts.get("target", np.zeros(BUCKETS)),
+         sum(counts.values(), np.zeros(BUCKETS))))
 
     @F.arrow_udf(DoubleType())
-    def weigh(texts: pa.Array) -> pa.Array:
+    def weigh(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        known, target, raw = learned.value
+        target_size, raw_size = target.sum(), raw.sum()
         weights = []
-        for batch in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        for batch in chunks([pa.RecordBatch.from_arrays([pc.is_in(ids, known), texts], ["known", "text"])]):
             data, offsets = buffers(batch.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(table.value[grams(data, GRAM, BUCKETS)])])
-            weights.append(pa.array(sums[offsets[1:]] - sums[offsets[:-1]], mask=offsets[1:] == offsets[:-1]))
+            sizes, is_target = np.diff(offsets), batch.column("known").to_numpy(zero_copy_only=False)
+            found, own = np.unique(np.repeat(np.arange(len(sizes)) * BUCKETS, sizes)
+                                   + grams(data, GRAM, BUCKETS).astype(np.int64), return_counts=True)
+            doc, gram = np.divmod(found, BUCKETS)
+            share = ((target_size - sizes * is_target) / np.maximum(raw_size - sizes, 1))[doc]
+            # Prior grams are spread as in the raw model, so a gram too rare to judge counts for little.
+            ratio = np.log(np.divide(target[gram] - own * is_target[doc] + PRIOR * share,
+                                     share * (raw[gram] - own + PRIOR), out=np.ones(len(doc)), where=share > 0))
+            weights.append(pa.array(np.bincount(doc, own * ratio, len(sizes)), mask=sizes == 0))
         return pa.chunked_array(weights, pa.float64()).combine_chunks()
 
     return weigh
@@ -97,7 +105,7 @@ def importance_sample(docs: DataFrame, targets: DataFrame, keep: int | None = No
     weight are never drawn. The draw depends on ``seed``, the id and the text alone, so equal
     rows share their fate and may exceed ``keep`` by ties.
     """
-    weight = importance_weight(docs, targets)("text")
+    weight = importance_weight(docs, targets)("doc_id", "text")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / F.lit(2.0**53)
     key = weight - F.log(-F.log(uniform))
     keys = stored(docs.select(weight.alias("weight"), key.alias("key")), "weights").where("weight is not null")

@@ -147,6 +147,16 @@ def test_quality_sampling_prefers_good_text(spark):
     assert docs.where("false").where(none).count() == 0
 
 
+def test_known_good_text_weighs_no_more_than_its_equal(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["good", "plain", "words", "here"], k=30)) for _ in range(40)]
+    texts += [texts[0] + " xylograph" * 20, texts[0] + " quagmires" * 20]
+    docs = _frame(spark, texts)
+    column, _ = quality_sampling.importance_sample(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
+    weight = {r.doc_id: r.w for r in docs.select("doc_id", column.alias("w")).collect()}
+    assert weight[40] == pytest.approx(weight[41], abs=20)
+
+
 def test_fingerprints(spark):
     rng = np.random.default_rng(1)
     data = rng.integers(97, 115, 3000).astype(np.uint8)
