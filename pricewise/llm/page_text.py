@@ -26,6 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style head title template noscript svg iframe object select textarea button".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
     span strike strong sub sup time tt u var""".split())
+#: Elements that a head may hold; any other one, or text, ends it.
+METADATA = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A new one of these ends an open one of the same group.
 SIBLINGS = {tag: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for tag in group}
 
@@ -64,6 +66,8 @@ class Page(HTMLParser):
         del self._open[index:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self._open[-1][0] == "head" and tag not in METADATA:
+            self.handle_endtag("head")
         if tag in VOID:
             if tag == "hr":
                 self._end_block()
@@ -101,6 +105,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self._hidden:
             self._text.append(data)
             if self._links:

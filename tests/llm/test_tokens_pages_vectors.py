@@ -110,6 +110,9 @@ ARTICLE = "This is what the page is about, told in a sentence that has some leng
      f"<br><p>Two\n words&nbsp;more</b></article><footer>2024</footer>", f"T &amp; t\n\n{ARTICLE}\n\nTwo words more"),
     (f"<header>Site</header><div id=content><p>{ARTICLE}</p><div class=comments><p>Nice one, I agree</p></div></div>"
      "<script>var a = '<p>no</p>'</script><div class='cookie-notice'>We use cookies</div>", ARTICLE),
+    (f"<html><head><title>T</title><body><article><p>{ARTICLE}</article>", ARTICLE),
+    (f"<head><title>T<body><article><p>{ARTICLE}</article>", ARTICLE),
+    (f"<head><title>T</title><noscript><p>No</p></noscript><article><p>{ARTICLE}</article>", ARTICLE),
     ("", ""), (None, ""), ("<nav><a href=/>Home</a></nav>", ""),
 ])
 def test_main_text(spark, page, text):
