@@ -18,21 +18,40 @@ from pyspark.sql import functions as F
 
 from pricewise.operators.dataset import LABEL
 from pricewise.operators.indicators import FEATURE_COLUMNS
+from pricewise.session import fresh_dir
 
 MAX_DEPTH = 30
 
+#: Tree nodes that Spark's driver holds at once, at most, unless a single tree has more.
+MOST_NODES = 1_000_000
+
 
 def distributed_forest(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 32,
                        leaf_rows: int = 1) -> DataFrame:
     """Fit one distributed forest on the 'train' rows; return the test and origin rows with ``pred_rf``.
 
-    ``leaf_rows`` is the least number of training rows in a leaf.
+    ``leaf_rows`` is the least number of training rows in a leaf. The trees are fitted, applied and
+    dropped in blocks, so that a forest may be larger than the driver's memory.
     """
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    data = assembler.transform(rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS}))
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="pred_rf", numTrees=n_trees, maxDepth=MAX_DEPTH,
-        maxBins=max_bins, minInstancesPerNode=leaf_rows, featureSubsetStrategy="all", subsamplingRate=1.0,
-        bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
-    model = forest.fit(data.where(F.col("role") == "train"))
-    return model.transform(data.where((F.col("role") == "test") | F.col("origin"))).drop("features")
+    data = rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS})
+    train = assembler.transform(data.where(F.col("role") == "train"))
+    asked = data.where((F.col("role") == "test") | F.col("origin")).withColumn("pred_rf", F.lit(0.0))
+    tree_nodes, done = 2 * train.count() / leaf_rows + 1, 0
+    while done < n_trees:
+        block = min(n_trees - done, max(1, int(MOST_NODES / tree_nodes)))
+        # Partitions draw their samples from neighbouring seeds, so those of the blocks lie far apart.
+        model = RandomForestRegressor(
+            featuresCol="features", labelCol=LABEL, predictionCol="block", numTrees=block, maxDepth=MAX_DEPTH,
+            maxBins=max_bins, minInstancesPerNode=leaf_rows, featureSubsetStrategy="all", subsamplingRate=1.0,
+            bootstrap=True, seed=seed + 1_000_003 * done, maxMemoryInMB=1024, cacheNodeIds=True).fit(train)
+        done += block
+        mean = F.col("pred_rf") + (F.col("block") - F.col("pred_rf")) * (block / done)
+        asked = model.transform(assembler.transform(asked)).withColumn("pred_rf", mean).drop("features", "block")
+        if done < n_trees:
+            path = fresh_dir(rows.sparkSession, "forest_blocks")
+            asked.write.parquet(path)
+            asked = rows.sparkSession.read.schema(asked.schema).parquet(path)
+            tree_nodes = model.totalNumNodes / block
+            del model
+    return asked

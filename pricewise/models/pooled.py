@@ -14,10 +14,9 @@ from pricewise.operators.indicators import FEATURE_COLUMNS
 SCHEMA = ("name string, last_date date, usable_rows bigint, next_close_lr double, next_close_rf double, "
           "lr_mae double, rf_mae double")
 
-# A leaf holds at least five training rows, and at least this share of them all, so the trees,
-# which Spark's driver keeps, stay of bounded size however many series there are.
+# Training rows in a leaf at least, however many series there are: a series' forecast must not get
+# coarser because others are added.
 LEAF_ROWS = 5
-LEAF_SHARE = 1 / 20_000
 
 
 def forecasts(rows: DataFrame, preset: Preset, max_bins: int = 128) -> DataFrame:
@@ -31,8 +30,7 @@ def forecasts(rows: DataFrame, preset: Preset, max_bins: int = 128) -> DataFrame
     fit = linear.fit(train, FEATURE_COLUMNS, LABEL).first()
     if fit is None:
         return rows.sparkSession.createDataFrame([], SCHEMA)
-    scored = distributed_forest(rows, preset.n_trees, preset.seed, max_bins,
-                                leaf_rows=max(LEAF_ROWS, int(fit["train_rows"] * LEAF_SHARE)))
+    scored = distributed_forest(rows, preset.n_trees, preset.seed, max_bins, leaf_rows=LEAF_ROWS)
     scored = scored.withColumns({"intercept": F.lit(fit["intercept"]),
                                  "coefficients": F.array(*[F.lit(w) for w in fit["coefficients"]])})
     scored = scored.withColumn("pred_lr", linear.predict("coefficients", "intercept", FEATURE_COLUMNS))

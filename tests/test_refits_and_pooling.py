@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fixtures import raw_bars, rising, series_rows
 from oracle import data_root, same_rows
-from pricewise.models import linear
+from pricewise.models import large_forest, linear, pooled
 from pricewise.models import scoring as SC
 from pricewise.models import walk_forward
 from pricewise.operators import bars as B
@@ -73,6 +73,29 @@ def test_pooled_models_cover_short_series(spark, tmp_path):
         assert tuple(again[name])[3:5] == pytest.approx(tuple(row)[3:5])
 
 
+def test_few_unusual_rows_keep_their_own_leaf_among_many(spark):
+    """12 training rows of one series, told apart by two features together, beside 400,000 others."""
+    odd, kind = F.col("id") < 13, F.col("id") % 2
+    price = F.when(odd, 0).otherwise(kind).cast("double")
+    rows = spark.range(400_000).select(
+        F.when(odd, "ODD").otherwise("OTHER").alias("name"), F.lit(dt.date(2022, 1, 3)).alias("date"),
+        F.when(F.col("id") != 12, "train").alias("role"), (F.col("id") == 12).alias("origin"),
+        F.lit(60).cast("bigint").alias("usable_rows"), F.when(odd, 1000.0).otherwise(10 + 10 * kind).alias(SC.LABEL),
+        *[F.when(odd, 1.0).otherwise(price).alias(c) if c == "volume" else price.alias(c) for c in FEATURE_COLUMNS])
+    found = {r.name: r.next_close_rf for r in pooled.forecasts(rows, SC.Preset(60, 3)).collect()}
+    assert found["ODD"] == pytest.approx(1000)
+
+
+def test_forest_in_blocks_averages_all_trees(spark, monkeypatch):
+    rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 7))), SC.FORECAST_PRESET).cache()
+    monkeypatch.setattr(large_forest, "MOST_NODES", 1)
+    alone = [large_forest.distributed_forest(rows, 1, 42 + 1_000_003 * i) for i in range(2)]
+    first, second, both = ({r.date: r.pred_rf for r in df.collect()}
+                           for df in (*alone, large_forest.distributed_forest(rows, 2, 42)))
+    assert first != second
+    assert both == pytest.approx({day: (first[day] + second[day]) / 2 for day in first})
+
+
 def test_both_variants_have_the_same_usable_rows(spark):
     strict, zero_fill = (price_jobs.complete_cases(spark, data_root("odd"), v).collect() for v in ("strict", "zero_fill"))
     assert same_rows([tuple(r) for r in strict], [tuple(r) for r in zero_fill]) is None
