@@ -17,6 +17,7 @@ from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
 from pricewise.operators.dataset import model_rows
+from pricewise.operators.long_series import distinct_bars, long_model_rows
 from pricewise.plans import price_jobs as price_sql
 from pricewise.schemas import FEATURES
 from pricewise.session import checkpoint_dir, fresh_dir
@@ -263,8 +264,6 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     ``min_train_rows`` training rows; else every series with the most training
     rows.  Each chosen series is one distributed fit.
     """
-    from pricewise.models.large_forest import MAX_DEPTH, distributed_forest
-
     preset = EVALUATION_PRESET
     rows = SC.prepare(daily_model_bars(spark, root), preset).where(F.col("role").isNotNull())
     if names is None:
@@ -274,6 +273,23 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
         else:
             longest = sizes.agg(F.max("n")).first()[0]
             names = [r["name"] for r in sizes.where(F.col("n") == longest).select("name").orderBy("name").collect()]
+    return _distributed_evaluation(rows, names, preset, max_bins)
+
+
+def second_bars_forest(spark: SparkSession, root: str, max_bins: int = 32) -> DataFrame:
+    """Evaluate MLlib's distributed forest on every series of one-second bars; no task holds a whole series."""
+    preset = EVALUATION_PRESET
+    checkpoint_dir(spark)
+    rows = long_model_rows(distinct_bars(tables.second_bars(spark, root)), preset.min_rows, preset.train_fraction,
+                           model_partitions(spark)).where(F.col("role").isNotNull())
+    names = [r["name"] for r in rows.select("name").distinct().orderBy("name").collect()]
+    return _distributed_evaluation(rows, names, preset, max_bins)
+
+
+def _distributed_evaluation(rows: DataFrame, names: list[str], preset: Preset, max_bins: int) -> DataFrame:
+    """Test errors of one distributed forest for each of the named series."""
+    from pricewise.models.large_forest import MAX_DEPTH, distributed_forest
+
     results = []
     for name in names:
         series = rows.where(F.col("name") == name)
@@ -286,8 +302,8 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
             F.lit(preset.n_trees).alias("trees"), F.lit(MAX_DEPTH).alias("max_depth"),
             F.lit(max_bins).alias("max_bins")))
     if not results:
-        return spark.createDataFrame([], "name string, train_rows bigint, test_rows bigint, rf_mae double, "
-                                         "rf_rmse double, rf_sqrt_rmse double, trees int, max_depth int, max_bins int")
+        return rows.sparkSession.createDataFrame([], "name string, train_rows bigint, test_rows bigint, rf_mae double, "
+                                                     "rf_rmse double, rf_sqrt_rmse double, trees int, max_depth int, max_bins int")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

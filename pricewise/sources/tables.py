@@ -35,6 +35,11 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "daily_bars")
 
 
+def second_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-second bars of the most traded symbols."""
+    return read_table(spark, root, "second_bars")
+
+
 def trade_prints(spark: SparkSession, root: str) -> DataFrame:
     """Individual trade prints."""
     return read_table(spark, root, "trade_prints")
