@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm.word_codes import WordCodes
+from pricewise.llm.word_codes import WordCodes, flat
 from pricewise.llm.words import _BYTE_CODES, buffers, chunks, span_hashes
 
 #: What a space becomes.
@@ -97,8 +97,8 @@ class PieceModel:
         # Without a piece that goes on after a mark inside it, no merge crosses the start of a word.
         self.by_word = not self.rules and not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces)
         lone_mark = self.processor.piece_to_id(MARK)
-        self.words = WordCodes(lambda words: [
-            ids if word else [lone_mark] for word, ids in zip(words, self.processor.encode(words, num_threads=1))])
+        self.words = WordCodes(lambda words: flat([
+            ids if word else [lone_mark] for word, ids in zip(words, self.processor.encode(words, num_threads=1))]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the source byte at which each piece ends, and the texts' bounds."""

@@ -7,6 +7,7 @@ in a row, and most words of a corpus have been seen before.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -14,42 +15,46 @@ import numpy as np
 MEMORY_IDS = 4_000_000
 
 
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many of them each word has."""
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(counts.sum())), counts
+
+
 class WordCodes:
-    """Ids of byte spans, remembered by the hash of their content."""
+    """Ids of byte spans, remembered by their content.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    ``encode`` turns words into all their ids in a row and the number of ids of each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
-        self._ids = np.zeros(1 << 16, np.int32)
-        self._ends = [0]
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        for value, ids in zip(hashes, self._encode(words), strict=True):
-            end = self._ends[-1] + len(ids)
-            if end > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros(max(end, len(self._ids)), np.int32)])
-            self._ids[self._ends[-1]: end] = ids
-            self._slots[value] = len(self._ends) - 1
-            self._ends.append(end)
+        self._slots: dict[bytes, int] = {}
+        self._ids = np.zeros(0, np.int32)
+        self._ends = np.zeros(1, np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids, counts = self._encode([word.decode() for word in words])
+        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
+        self._ends = np.concatenate([self._ends, len(self._ids) + np.cumsum(counts)])
+        self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each span."""
-        if self._ends[-1] > MEMORY_IDS:
+        if len(self._ids) > MEMORY_IDS:
             self._forget()
-        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        values = distinct.tolist()
-        new = [i for i, value in enumerate(values) if value not in self._slots]
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        new = [word for word in words if word not in self._slots]
         if new:
-            raw = data.tobytes()
-            at = first[new]
-            self._learn([values[i] for i in new], [raw[a:b].decode() for a, b in zip(
-                starts[at].tolist(), ends[at].tolist(), strict=True)])
-        slots = np.fromiter(map(self._slots.__getitem__, values), np.int64, len(values))
-        bounds = np.array(self._ends)
+            self._learn(new)
+        slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+        bounds = self._ends
         counts = (bounds[slots + 1] - bounds[slots])[place]
         begin = bounds[slots][place]
         total = int(counts.sum())

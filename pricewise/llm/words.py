@@ -20,23 +20,24 @@ CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Hashes are polynomials over the field of this prime, so no pattern of words makes them collide.
+_PRIME = (1 << 31) - 1
+_BASES = (1_220_703_121, 1_803_647_933)
+
 _rng = np.random.Generator(np.random.PCG64(20240501))
-_BYTE_CODES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 2**64)
+_BYTE_CODES = _rng.integers(1, _PRIME, 256, dtype=np.uint64) | _rng.integers(1, _PRIME, 256, dtype=np.uint64) << 31
 
-_powers = np.ones(1, np.uint64)
-_inverse_powers = np.ones(1, np.uint64)
+_powers = [np.ones(1, np.uint64) for _ in _BASES]
+_inverse_powers = [np.ones(1, np.uint64) for _ in _BASES]
 
 
 def _grow_powers(length: int) -> None:
-    """Tables of the base's powers and their inverses, at least ``length`` long."""
-    global _powers, _inverse_powers
-    while len(_powers) < length:
-        n = len(_powers)
-        _powers = np.concatenate([_powers, _powers * np.uint64(pow(_BASE, n, 2**64))])
-        _inverse_powers = np.concatenate(
-            [_inverse_powers, _inverse_powers * np.uint64(pow(_INVERSE, n, 2**64))])
+    """Tables of the bases' powers and their inverses, at least ``length`` long."""
+    for i, base in enumerate(_BASES):
+        for table, factor in ((_powers, base), (_inverse_powers, pow(base, -1, _PRIME))):
+            while len(table[i]) < length:
+                step = np.uint64(pow(factor, len(table[i]), _PRIME))
+                table[i] = np.concatenate([table[i], table[i] * step % np.uint64(_PRIME)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,12 +50,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of ``codes[start:end]`` for each span; equal contents hash equally."""
+    """Hash of ``codes[start:end]`` for each span; equal contents hash equally.
+
+    Two polynomials in different bases, each of one half of the codes' lower 62 bits.
+    """
     _grow_powers(len(codes) + 1)
+    out = np.zeros(len(starts), np.uint64)
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverse_powers[starts]
-               + (ends - starts).astype(np.uint64))
+    for i in range(len(_BASES)):
+        terms = codes >> np.uint64(31 * i)
+        terms &= np.uint64(_PRIME)
+        terms *= _powers[i][: len(codes)]
+        high = terms >> np.uint64(31)
+        terms &= np.uint64(_PRIME)
+        terms += high
+        np.cumsum(terms, out=sums[1:])
+        found = (sums[ends] - sums[starts]) % np.uint64(_PRIME)
+        out |= found * _inverse_powers[i][starts] % np.uint64(_PRIME) << np.uint64(31 * i)
+    return mix(out)
 
 
 @dataclass
