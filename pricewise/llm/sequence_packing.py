@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import stored
-from pricewise.llm.word_codes import WordCodes
+from pricewise.llm.word_codes import WordCodes, flat
 from pricewise.llm.words import chunks, find_words
 
+#: Stands between words that are encoded together; words that hold it are encoded by themselves.
+BETWEEN = "\x01"
+
 #: Of a bin's capacity, the share that may stay empty in a class: 8 tokens of 2,048.
 SPARE = 1 / 256
 
@@ -55,7 +58,23 @@ def _codes(path: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordCodes(lambda words: [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)])
+
+    def plain(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    mark = plain([BETWEEN])[0]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text with marks between them, which costs half as much."""
+        if len(mark) == 1 and not any(BETWEEN in word for word in words):
+            ids = np.array(plain([f" {BETWEEN} ".join(words)])[0], np.int32)
+            marks = ids == mark[0]
+            ends = np.append(np.flatnonzero(marks), len(ids))
+            if len(ends) == len(words):
+                return ids[~marks], np.diff(ends, prepend=-1) - 1
+        return flat(plain(words))
+
+    return WordCodes(encode)
 
 
 def _pieces(path: str, end_id: int, capacity: int, id_column: str, with_ids: bool):
