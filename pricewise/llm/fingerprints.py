@@ -159,6 +159,38 @@ def digest_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
                       for a, b in zip(left, right, strict=True)], dtype="float64")
 
 
+def with_likeness(found: DataFrame, digest: str, other: str, near_other: str, near_next: str) -> DataFrame:
+    """Add each row's likeness between two digests, and between its first and the following row's.
+
+    Rows keep their order, and each partition counts by itself: its last row has no following one
+    and gets a null, as do rows with a null digest. Digests come from :func:`add_fingerprints`.
+    """
+    schema = ", ".join([*(f"`{c}` {kind}" for c, kind in found.dtypes), f"`{near_other}` double, `{near_next}` double"])
+
+    def near(left: str | None, right: str | None) -> float | None:
+        return None if left is None or right is None else likeness(base64.b64decode(left), base64.b64decode(right))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks()
+            last = batch.slice(len(batch) - 1) if len(batch) else last
+            yield from compared(rows, len(rows) - 1)
+        if last:
+            yield from compared(pa.Table.from_batches([last]), 1)
+
+    def compared(rows: pa.Table, size: int) -> list[pa.RecordBatch]:
+        own, others = rows.column(digest).to_pylist(), rows.column(other).to_pylist()
+        made = [[near(own[i], others[i]) for i in range(size)],
+                [near(own[i], own[i + 1]) if i + 1 < len(own) else None for i in range(size)]]
+        out = rows.slice(0, max(size, 0))
+        for name, values in zip((near_other, near_next), made, strict=True):
+            out = out.append_column(name, pa.array(values, pa.float64()))
+        return out.to_batches()
+
+    return found.mapInArrow(run, schema)
+
+
 def add_fingerprints(docs: DataFrame, columns: dict[str, str], counts: np.ndarray) -> DataFrame:
     """Replace text columns by their digests.
 
@@ -168,7 +200,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str], counts: np.ndarra
     rows; all other columns are kept.
     """
     rarity = np.argsort(np.argsort(counts, kind="stable"), kind="stable")
-    others = [c for c in docs.columns if c not in columns]
+    others = [c for c in docs.columns if c not in columns and c not in columns.values()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
