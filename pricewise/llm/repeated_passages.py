@@ -150,14 +150,39 @@ def filed_windows(words: Words, width: int) -> tuple[np.ndarray, ...]:
     return begin, count, key, mix(whole + place.astype(np.uint64))
 
 
+def _stretches(begin: np.ndarray, count: np.ndarray, text: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Join groups of windows that follow each other in a text, then cut them to at most ``most`` windows."""
+    first = np.ones(len(begin), bool)
+    first[1:] = (begin[1:] != begin[:-1] + count[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(first)
+    total = np.add.reduceat(count, at) if len(at) else count
+    pieces = -(-total // most)
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return (np.repeat(begin[at], pieces) + most * number, np.minimum(most, np.repeat(total, pieces) - most * number),
+            np.repeat(text[at], pieces))
+
+
 def _file(width: int):
+    """Groups of windows under their keys, and stretches without a key that are known to recur.
+
+    A group that occurs more than once in a batch is settled there: it is filed once, for others
+    to find, and all its copies become stretches. Endlessly repeated words thus cost few rows.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             words = find_words(batch.column("text"))
             begin, count, key, whole = filed_windows(words, width)
             text = np.searchsorted(words.bounds, begin, "right") - 1
+            _, once, group, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            known = copies[group] > 1
+            known_begin, known_count, known_text = _stretches(
+                begin[known], count[known], text[known], width)
+            begin, count, text = (np.concatenate([x[once], more]) for x, more in (
+                (begin, known_begin), (count, known_count), (text, known_text)))
+            unnamed = pa.nulls(len(known_begin), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)),
+                [pa.concat_arrays([pa.array(key[once].view(np.int64)), unnamed]),
+                 pa.concat_arrays([pa.array(whole[once].view(np.int64)), unnamed]),
                  batch.column("row").take(pa.array(text)),
                  pa.array((begin - words.bounds[text]) * 64 + count)], ["key", "whole", "row", "place"])
     return run
@@ -255,7 +280,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                    .mapInArrow(_file(width), "key bigint, whole bigint, row bigint, place bigint"), "windows")
     # Written out, so that the join below reads both sides as they are and can split a frequent key.
     recurring = stored(spans.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
-                                                F.max("whole").alias("high")).where("n > 1").drop("n"), "keys")
+                                                F.max("whole").alias("high"))
+                       .where("n > 1 and key is not null").drop("n"), "keys")
     found = stored(spans.join(recurring, "key").select(
         F.xxhash64("key", "whole").alias("context"), "row", "place", (F.col("low") == F.col("high")).alias("same")),
         "recurring")
@@ -273,8 +299,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     masks = (windows.join(repeated.where("n > 1 or copied").select("window"), "window")
              .groupBy("context").agg(F.bit_or(bit).alias("mask")))
 
-    every = F.expr("shiftleft(1L, cast(place % 64 as int)) - 1")
-    marked = (found.where("same").select("row", "place", every.alias("mask"))
+    every = F.expr("shiftrightunsigned(-1L, 64 - cast(place % 64 as int))")
+    marked = (found.where("same").union(spans.where("key is null").select("key", "row", "place", F.lit(True)))
+              .select("row", "place", every.alias("mask"))
               .union(found.where("not same").join(masks, "context").select("row", "place", "mask"))
               .distinct().groupBy("row").agg(F.collect_list(F.struct("place", "mask")).alias("repeated")))
     return (packed.join(marked, "row", "left")

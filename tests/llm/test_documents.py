@@ -78,10 +78,11 @@ def test_near_duplicates_of_odd_tables(spark):
     assert [r.kept for r in found if r.doc_id is None] == [None]
 
 
-@pytest.mark.parametrize("width", [5, 35])
+@pytest.mark.parametrize("width", [5, 63])
 def test_repeated_passages_match_all_windows(spark, width):
     texts = _corpus(seed=2)
     texts += [f"start{i} " + texts[3] * 2 + f" end{i}" for i in range(3)]
+    texts += ["la li " * 90 + "lu", "ho la li " + "la li " * 40, texts[5]]
     split = [_split(t) for t in texts]
     seen = {}
     for w in split:
