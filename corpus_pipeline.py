@@ -35,9 +35,12 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
+    """Keep the document with the smallest id of each group of near duplicates, and those without an id.
+
+    Documents that share an id but not a text are kept or dropped together.
+    """
     kept = near_duplicate_components(docs).where("kept").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
             .union(docs.where("doc_id is null")))
 
 
