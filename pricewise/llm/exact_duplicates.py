@@ -103,13 +103,14 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = blocks.where("place = 0").select(*_DOCUMENT, "n_chars", "text_sha256")
     placed = stored(rows.join(identity, F.col("doc_id").eqNullSafe(F.col("own_doc_id"))
                               & (F.col("version") == F.col("own_version")), "left"), "placed")
+    alone = placed.where("name is null").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
+        F.lit(True).alias("kept"), "text_sha256")
+    copies = placed.where("name is not null")
     first = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))
-    groups = placed.where("name is not null").groupBy("level", "name").agg(
-        first["doc_id"].alias("best"), F.count("*").alias("size"))
-    keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best"))
-    return placed.join(groups, ["level", "name"], "left").select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("size", F.lit(1).cast("bigint")).alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+    groups = copies.groupBy("level", "name").agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
+    return copies.join(groups, ["level", "name"]).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256").union(alone)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
