@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import hole, raw_bars, rising, series_rows, zigzag
@@ -123,6 +124,33 @@ def test_feed_ingest_matches_incremental_load(spark, tmp_path):
     assert sorted(r["file_id"] for r in got.collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("snapshot_every", [1, 20])
+def test_feed_ingest_waits_for_lines_of_the_first_delivery(spark, tmp_path, snapshot_every):
+    stamp = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([(i, name, stamp + dt.timedelta(hours=i), 1)
+                                   for i, name in [(1, "x.csv"), (2, "y.csv"), (3, "x.csv")]], FEED_FILES)
+    lines = spark.createDataFrame(
+        [(f, n, t) for f in (1, 2, 3) for n, t in
+         [(1, "date,open,high,low,close,volume,Name"), (2, f"2023-01-02,1,2,1,1.5,10,T{f}")]], FEED_LINES)
+    landing, state, seen = str(tmp_path / "landing"), str(tmp_path / "s"), []
+
+    def run(arrived: str) -> None:
+        got = SF.run_feed_ingest(spark, stream_parquet(spark, landing, FEED_FILES, 1), lines.where(arrived), state,
+                                 snapshot_every)
+        seen.append(sorted(r["file_id"] for r in got.collect()))
+
+    deliver = list(_deliver(files, landing, 3))
+    deliver[0]()
+    run("file_id > 3")      # the record of x.csv comes before its lines
+    deliver[1]()
+    run("file_id = 2")
+    deliver[2]()
+    run("file_id >= 2")     # a later delivery of x.csv is complete before the first one
+    run("file_id >= 1")
+    run("file_id >= 1")
+    assert seen == [[], [2], [2], [1, 2], [1, 2]]
+
+
 def test_commit_log_snapshot_then_later_batches(spark, tmp_path):
     from pricewise.streaming.commit_log import CommitLog
     schema = spark.createDataFrame([], "k string, v long").schema
