@@ -65,16 +65,24 @@ def series_rng(seed: int, key: str) -> np.random.Generator:
     return np.random.default_rng([int(seed), zlib.crc32(key.encode("utf-8"))])
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Generator) -> Forest:
-    """Grow ``n_trees`` trees on bootstrap samples of (x, y), all trees level by level together."""
+def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Generator,
+               copies: np.ndarray | None = None) -> Forest:
+    """Grow ``n_trees`` trees on bootstrap samples of (x, y), all trees level by level together.
+
+    With ``copies``, each row stands for so many equal ones, and samples are as large as all of them.
+    """
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     n, p = x.shape
     if n == 0:
         raise ValueError("cannot fit a forest on zero rows")
-    draws = np.stack([rng.integers(0, n, size=n) for _ in range(n_trees)])  # one call a tree, whatever the block
-    counts = np.bincount((draws + (np.arange(n_trees) * n)[:, None]).ravel(),
-                         minlength=n_trees * n).reshape(n_trees, n)
+    # One call a tree, whatever the block.
+    if copies is None:
+        draws = np.stack([rng.integers(0, n, size=n) for _ in range(n_trees)])
+        counts = np.bincount((draws + (np.arange(n_trees) * n)[:, None]).ravel(),
+                             minlength=n_trees * n).reshape(n_trees, n)
+    else:
+        counts = np.stack([rng.multinomial(copies.sum(), copies / copies.sum()) for _ in range(n_trees)])
     tree, sample = np.nonzero(counts)
     weight = counts[tree, sample].astype(float)
     m = len(sample)
@@ -173,7 +181,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
 
 
 def forest_predictions(x: np.ndarray, y: np.ndarray, xq: np.ndarray, n_trees: int,
-                       rng: np.random.Generator) -> np.ndarray:
+                       rng: np.random.Generator, copies: np.ndarray | None = None) -> np.ndarray:
     """Predictions for ``xq`` of a forest grown, used and dropped in blocks of trees.
 
     Every tree has the same bootstrap sample whatever the block size; only which
@@ -183,5 +191,5 @@ def forest_predictions(x: np.ndarray, y: np.ndarray, xq: np.ndarray, n_trees: in
     total = np.zeros(len(xq))
     for first in range(0, n_trees, block):
         trees = min(block, n_trees - first)
-        total += fit_forest(x, y, trees, rng).predict(xq) * trees
+        total += fit_forest(x, y, trees, rng, copies).predict(xq) * trees
     return total / n_trees

@@ -1,57 +1,110 @@
-"""Random forest over rows too many for one task: Spark MLlib's distributed forest.
-
-MLlib grows all trees together over the partitioned rows and chooses splits
-among binned candidate thresholds (``maxBins`` quantile bins per feature), so
-the training rows never have to fit in a single task.  Settings follow
-the per-series forest where MLlib allows: bootstrap samples of the full row
-count, all features at every split, one-row leaves, and the deepest tree MLlib
-supports (30 levels).  Predictions are therefore close to, but not identical
-with, the exact per-series forest.
+"""Random forest over rows too many for one task.
+
+The rows of a model are first divided into regions of the feature space of at most ``REGION_ROWS``
+training rows: each step halves every region that is still larger, at the median of the feature
+that tells its labels apart best. These first splits are shared by all trees. Within a region,
+every tree grows on as in :mod:`pricewise.models.forest`: on a bootstrap sample of its own, with
+exact splits over all features and without a depth limit.
+
+Each tree draws its samples by its own number and its region's, so neither the order of the rows
+nor the number of trees that a task fits at once changes a prediction. A model whose rows fit one
+region has no shared splits.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.models.forest import forest_predictions
 from pricewise.operators.dataset import LABEL
 from pricewise.operators.indicators import FEATURE_COLUMNS
-from pricewise.session import fresh_dir
 
-MAX_DEPTH = 30
+REGION_ROWS = 20_000
+
+#: Trees that one task fits in a region.
+TREES = 10
+
+
+class TreeSamples:
+    """Bootstrap draws of trees numbered from ``first``, each from a random stream of its own."""
+
+    def __init__(self, seed: int, model: str, region: int, first: int):
+        self._key, self._next = [seed, zlib.crc32(model.encode()), region], first
+
+    def multinomial(self, rows: int, shares: np.ndarray) -> np.ndarray:
+        """How often the next tree draws each row."""
+        stream = np.random.default_rng([*self._key, self._next])
+        self._next += 1
+        return stream.multinomial(rows, shares)
 
-#: Tree nodes that Spark's driver holds at once, at most, unless a single tree has more.
-MOST_NODES = 1_000_000
 
+def _candidates() -> list[tuple[int, str, str]]:
+    """Every split looked at: the feature's place, and the condition of the lower half without and with the median."""
+    return [(i, f"`{c}` {sign} middle[{i}]", sign) for i, c in enumerate(FEATURE_COLUMNS) for sign in ("<", "<=")]
 
-def distributed_forest(rows: DataFrame, n_trees: int, seed: int, max_bins: int = 32,
-                       leaf_rows: int = 1) -> DataFrame:
-    """Fit one distributed forest on the 'train' rows; return the test and origin rows with ``pred_rf``.
 
-    ``leaf_rows`` is the least number of training rows in a leaf. The trees are fitted, applied and
-    dropped in blocks, so that a forest may be larger than the driver's memory.
+def with_regions(data: DataFrame, most: int = REGION_ROWS) -> DataFrame:
+    """Number the regions of each ``model`` so that none holds more than ``most`` rows with ``is_train``.
+
+    Training rows must differ in their features. Every step reads the rows twice; what it finds out is
+    one row for each region that is still too large.
     """
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    data = rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS})
-    train = assembler.transform(data.where(F.col("role") == "train"))
-    asked = data.where((F.col("role") == "test") | F.col("origin")).withColumn("pred_rf", F.lit(0.0))
-    tree_nodes, done = 2 * train.count() / leaf_rows + 1, 0
-    while done < n_trees:
-        block = min(n_trees - done, max(1, int(MOST_NODES / tree_nodes)))
-        # Partitions draw their samples from neighbouring seeds, so those of the blocks lie far apart.
-        model = RandomForestRegressor(
-            featuresCol="features", labelCol=LABEL, predictionCol="block", numTrees=block, maxDepth=MAX_DEPTH,
-            maxBins=max_bins, minInstancesPerNode=leaf_rows, featureSubsetStrategy="all", subsamplingRate=1.0,
-            bootstrap=True, seed=seed + 1_000_003 * done, maxMemoryInMB=1024, cacheNodeIds=True).fit(train)
-        done += block
-        mean = F.col("pred_rf") + (F.col("block") - F.col("pred_rf")) * (block / done)
-        asked = model.transform(assembler.transform(asked)).withColumn("pred_rf", mean).drop("features", "block")
-        if done < n_trees:
-            path = fresh_dir(rows.sparkSession, "forest_blocks")
-            asked.write.parquet(path)
-            asked = rows.sparkSession.read.schema(asked.schema).parquet(path)
-            tree_nodes = model.totalNumNodes / block
-            del model
-    return asked
+    data = data.withColumn("region", F.lit(1).cast("bigint"))
+    region = ["model", "region"]
+    while True:
+        train = data.where("is_train")
+        large = train.groupBy(*region).agg(
+            F.count("*").alias("n"), F.sum(LABEL).alias("total"),
+            F.array(*(F.percentile_approx(c, 0.5) for c in FEATURE_COLUMNS)).alias("middle")).where(F.col("n") > most)
+        large = large.checkpoint(eager=True)
+        if large.isEmpty():
+            return data
+        parts = [F.struct(F.count_if(F.expr(below)).alias("n"), F.sum(F.when(F.expr(below), F.col(LABEL))).alias("total"),
+                          F.lit(i).alias("feature"), F.lit(sign == "<=").alias("upto")) for i, below, sign in _candidates()]
+        gain = ("x.total * x.total / x.n + (total - x.total) * (total - x.total) / (n - x.n)")
+        splits = (train.join(large, region).groupBy(*region, "n", "total", "middle").agg(F.array(*parts).alias("parts"))
+                  .withColumn("best", F.expr(f"""array_max(transform(filter(parts, x -> x.n > 0 and x.n < n), x -> struct(
+                      x.n * 4 >= n and x.n * 4 <= 3 * n as even, {gain} as gain, x.feature as feature, x.upto as upto)))"""))
+                  .select(*region, "best.feature", "best.upto", F.expr("middle[best.feature]").alias("threshold")))
+        value = F.get(F.array(*FEATURE_COLUMNS), "feature")
+        lower = F.when(F.col("upto"), value <= F.col("threshold")).otherwise(value < F.col("threshold"))
+        child = F.when(F.col("threshold").isNull(), F.col("region")).otherwise(
+            2 * F.col("region") + F.when(lower, 0).otherwise(1))
+        data = (data.join(splits, region, "left").withColumn("region", child)
+                .drop("feature", "upto", "threshold").checkpoint(eager=True))
+
+
+def distributed_forest(rows: DataFrame, model: str, n_trees: int, seed: int, region_rows: int = REGION_ROWS,
+                       trees: int = TREES) -> DataFrame:
+    """Fit one forest for each value of the expression ``model``; return the test and origin rows with ``pred_rf``.
+
+    Training rows with equal features are kept as one with their number and mean label. A model without
+    training rows predicts nothing, so its rows are left out.
+    """
+    keyed = rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS} | {"model": F.expr(model)})
+    train = (keyed.where("role = 'train'").groupBy("model", *FEATURE_COLUMNS).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("copies"))
+             .withColumn("is_train", F.lit(True)))
+    asked = keyed.where("role = 'test' or origin").withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    places = asked.select("model", "row", *FEATURE_COLUMNS, F.lit(False).alias("is_train"))
+    data = with_regions(train.unionByName(places, allowMissingColumns=True).checkpoint(eager=True), region_rows)
+
+    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        known = group[group["is_train"]].sort_values(FEATURE_COLUMNS)
+        query = group[~group["is_train"]]
+        x, y, copies = (known[c].to_numpy() for c in (FEATURE_COLUMNS, LABEL, "copies"))
+        sums, samples = np.zeros(len(query)), TreeSamples(seed, *key)
+        if len(known) and len(query):
+            # One by one, so that rounding can't choose other splits where a task fits more trees.
+            for _ in range(min(trees, n_trees - key[2])):
+                sums += forest_predictions(x, y, query[FEATURE_COLUMNS].to_numpy(), 1, samples, copies.astype(np.int64))
+        return pd.DataFrame({"row": query["row"].astype("int64"), "part": sums, "fitted": len(known)})
+
+    found = (data.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1), F.lit(trees))))
+             .groupBy("model", "region", "first").applyInPandas(fit, "row bigint, part double, fitted bigint")
+             .where("fitted > 0").groupBy("row").agg((F.sum("part") / n_trees).alias("pred_rf")))
+    return asked.join(found, "row").drop("model", "row")

@@ -14,12 +14,7 @@ from pricewise.operators.indicators import FEATURE_COLUMNS
 SCHEMA = ("name string, last_date date, usable_rows bigint, next_close_lr double, next_close_rf double, "
           "lr_mae double, rf_mae double")
 
-# Training rows in a leaf at least, however many series there are: a series' forecast must not get
-# coarser because others are added.
-LEAF_ROWS = 5
-
-
-def forecasts(rows: DataFrame, preset: Preset, max_bins: int = 128) -> DataFrame:
+def forecasts(rows: DataFrame, preset: Preset) -> DataFrame:
     """Per series, both pooled models' forecasts at its latest complete bar and errors on its test rows.
 
     ``rows`` holds the train and test rows of the series with enough history and
@@ -30,7 +25,7 @@ def forecasts(rows: DataFrame, preset: Preset, max_bins: int = 128) -> DataFrame
     fit = linear.fit(train, FEATURE_COLUMNS, LABEL).first()
     if fit is None:
         return rows.sparkSession.createDataFrame([], SCHEMA)
-    scored = distributed_forest(rows, preset.n_trees, preset.seed, max_bins, leaf_rows=LEAF_ROWS)
+    scored = distributed_forest(rows, "'all series'", preset.n_trees, preset.seed)
     scored = scored.withColumns({"intercept": F.lit(fit["intercept"]),
                                  "coefficients": F.array(*[F.lit(w) for w in fit["coefficients"]])})
     scored = scored.withColumn("pred_lr", linear.predict("coefficients", "intercept", FEATURE_COLUMNS))

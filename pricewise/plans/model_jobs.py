@@ -257,57 +257,41 @@ def pooled_series_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forest_large_series(spark: SparkSession, root: str, names: list[str] | None = None,
-                        min_train_rows: int | None = None, max_bins: int = 32) -> DataFrame:
-    """Evaluate the random forest with MLlib's distributed, binned forest for very large series.
+                        min_train_rows: int | None = None) -> DataFrame:
+    """Evaluate the random forest of very large series, none of which has to fit one task.
 
     Series run this way: the listed ``names``; else those with at least
     ``min_train_rows`` training rows; else every series with the most training
-    rows.  Each chosen series is one distributed fit.
+    rows.
     """
     preset = EVALUATION_PRESET
     rows = SC.prepare(daily_model_bars(spark, root), preset).where(F.col("role").isNotNull())
-    if names is None:
-        sizes = rows.where(F.col("role") == "train").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-        if min_train_rows is not None:
-            names = [r["name"] for r in sizes.where(F.col("n") >= min_train_rows).select("name").collect()]
-        else:
-            longest = sizes.agg(F.max("n")).first()[0]
-            names = [r["name"] for r in sizes.where(F.col("n") == longest).select("name").orderBy("name").collect()]
-    return _distributed_evaluation(rows, names, preset, max_bins)
-
-
-def second_bars_forest(spark: SparkSession, root: str, max_bins: int = 32) -> DataFrame:
-    """Evaluate MLlib's distributed forest on every series of one-second bars; no task holds a whole series."""
+    if names is not None:
+        return _distributed_evaluation(rows.where(F.col("name").isin(names)), preset)
+    sizes = rows.where(F.col("role") == "train").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    least = sizes.agg(F.max("n")).first()[0] if min_train_rows is None else min_train_rows
+    return _distributed_evaluation(rows.join(sizes.where(F.col("n") >= F.lit(least)), "name", "left_semi"), preset)
+
+
+def second_bars_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate the random forest of every series of one-second bars; no task holds a whole series."""
     preset = EVALUATION_PRESET
     checkpoint_dir(spark)
     rows = long_model_rows(distinct_bars(tables.second_bars(spark, root)), preset.min_rows, preset.train_fraction,
                            model_partitions(spark)).where(F.col("role").isNotNull())
-    names = [r["name"] for r in rows.select("name").distinct().orderBy("name").collect()]
-    return _distributed_evaluation(rows, names, preset, max_bins)
-
-
-def _distributed_evaluation(rows: DataFrame, names: list[str], preset: Preset, max_bins: int) -> DataFrame:
-    """Test errors of one distributed forest for each of the named series."""
-    from pricewise.models.large_forest import MAX_DEPTH, distributed_forest
-
-    results = []
-    for name in names:
-        series = rows.where(F.col("name") == name)
-        scored = distributed_forest(series, preset.n_trees, preset.seed, max_bins)
-        metrics = SC.error_metrics(scored, "pred_rf", "rf")
-        train_rows = series.where(F.col("role") == "train").groupBy("name").agg(
-            F.count(F.lit(1)).alias("train_rows"))
-        results.append(metrics.join(train_rows, "name").select(
-            "name", "train_rows", "test_rows", "rf_mae", "rf_rmse", "rf_sqrt_rmse",
-            F.lit(preset.n_trees).alias("trees"), F.lit(MAX_DEPTH).alias("max_depth"),
-            F.lit(max_bins).alias("max_bins")))
-    if not results:
-        return rows.sparkSession.createDataFrame([], "name string, train_rows bigint, test_rows bigint, rf_mae double, "
-                                                     "rf_rmse double, rf_sqrt_rmse double, trees int, max_depth int, max_bins int")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return _distributed_evaluation(rows, preset)
+
+
+def _distributed_evaluation(rows: DataFrame, preset: Preset) -> DataFrame:
+    """Test errors of a forest for each series, all fitted together."""
+    from pricewise.models.large_forest import distributed_forest
+
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    metrics = SC.error_metrics(distributed_forest(rows, "name", preset.n_trees, preset.seed), "pred_rf", "rf")
+    train_rows = rows.where(F.col("role") == "train").groupBy("name").agg(F.count(F.lit(1)).alias("train_rows"))
+    return metrics.join(train_rows, "name").select(
+        "name", "train_rows", "test_rows", "rf_mae", "rf_rmse", "rf_sqrt_rmse", F.lit(preset.n_trees).alias("trees"))
 
 
 def weekly_forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:

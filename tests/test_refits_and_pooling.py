@@ -86,14 +86,34 @@ def test_few_unusual_rows_keep_their_own_leaf_among_many(spark):
     assert found["ODD"] == pytest.approx(1000)
 
 
-def test_forest_in_blocks_averages_all_trees(spark, monkeypatch):
+def test_forest_does_not_depend_on_how_many_trees_a_task_fits(spark):
     rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 7))), SC.FORECAST_PRESET).cache()
-    monkeypatch.setattr(large_forest, "MOST_NODES", 1)
-    alone = [large_forest.distributed_forest(rows, 1, 42 + 1_000_003 * i) for i in range(2)]
-    first, second, both = ({r.date: r.pred_rf for r in df.collect()}
-                           for df in (*alone, large_forest.distributed_forest(rows, 2, 42)))
-    assert first != second
-    assert both == pytest.approx({day: (first[day] + second[day]) / 2 for day in first})
+    some, others, reordered = (
+        {r.date: r.pred_rf for r in large_forest.distributed_forest(df, "name", 7, 42, trees=n).collect()}
+        for n, df in ((1, rows), (5, rows), (7, rows.orderBy(F.desc("date")))))
+    assert some and others == pytest.approx(some) and reordered == pytest.approx(some)
+
+
+def test_regions_bound_the_rows_of_a_task_and_keep_the_forest_good(spark):
+    rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 900, 8) + _walk("B", 400, 9))), SC.FORECAST_PRESET).cache()
+    train = rows.where("role = 'train'").withColumns({"model": F.col("name"), "is_train": F.lit(True)})
+    sizes = large_forest.with_regions(train, 100).groupBy("model", "region").count().collect()
+    assert sum(r["count"] for r in sizes) == train.count() and max(r["count"] for r in sizes) <= 100
+    error = F.avg(F.abs(F.col("pred_rf") - F.col(SC.LABEL)))
+    whole, divided = ({r.name: r.e for r in large_forest.distributed_forest(rows, "name", 10, 42, region_rows=n)
+                       .where("role = 'test'").groupBy("name").agg(error.alias("e")).collect()} for n in (10_000, 100))
+    assert set(whole) == {"A", "B"} and all(divided[name] < 1.3 * whole[name] + 0.2 for name in whole)
+
+
+def test_second_bars_forest_covers_every_series(spark, tmp_path):
+    schema = "bar_start timestamp, open double, high double, low double, close double, volume bigint, name string"
+    start = dt.datetime(2022, 1, 3, 15)
+    rows = [(start + dt.timedelta(seconds=i), *bar[1:6], name) for name, seed in (("A", 1), ("B", 2))
+            for i, bar in enumerate(_walk(name, 150, seed))]
+    spark.createDataFrame(rows + rows[:40], schema).write.parquet(str(tmp_path / "second_bars.parquet"))
+    found = {r.name: r for r in model_jobs.second_bars_forest(spark, str(tmp_path)).collect()}
+    assert set(found) == {"A", "B"}
+    assert all(r.train_rows == 104 and r.test_rows == 26 and 0 < r.rf_mae < 10 for r in found.values())
 
 
 def test_both_variants_have_the_same_usable_rows(spark):
