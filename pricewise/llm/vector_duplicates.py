@@ -1,11 +1,12 @@
 """Near-duplicate vectors by spherical-cap filters, confirmed by their exact cosine.
 
 The filters are directions from a random product code: one codeword for the first half of
-the dimensions and one for the second. Each vector is decoded to the ``CAPS`` directions
-that it exceeds all others in, the caps around which hold it. Vectors within a small angle
-share most of their caps, others hardly any, so a join on label and cap finds the pairs to
-verify. At a cosine of 0.98 two vectors share 20 of 32 caps on average, and fewer than nine
-in one of a thousand cases; none of 20,000 simulated pairs shared none.
+the dimensions and one for the second, after a random rotation that spreads any vector evenly
+over both. Each vector is decoded to all directions that exceed its own threshold, which is set so that
+``CAPS`` do; with one threshold for all, some vectors would exceed none and lose their links. Vectors
+within a small angle share most of their caps, others hardly any, so a join on label and cap finds
+the pairs to verify. At a cosine of 0.98 two vectors share 18 to 20 of 32 caps on average; none
+of 2,000 simulated pairs shared none, however unevenly their length was spread.
 """
 
 from __future__ import annotations
@@ -23,33 +24,41 @@ from pricewise.llm.groups import dealt_out, parts
 from pricewise.llm.storage import stored
 
 CAPS = 32
-CODEWORDS = 1024
+
+#: Codewords of either half. They follow the number of vectors, so that caps stay as full as they are.
+LEAST_CODEWORDS, MOST_CODEWORDS = 1024, 1 << 15
 
 #: Members compared with the asking ones at once.
 _ROWS = 2048
 
 
+def codewords(vectors: int) -> int:
+    """A power of two whose square, the number of caps, is about as large as the number of places in them."""
+    return min(MOST_CODEWORDS, max(LEAST_CODEWORDS, 1 << ((CAPS * vectors).bit_length() + 1) // 2))
+
+
 @cache
-def _codebooks(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Random unit codewords, as columns, for either half of the dimensions."""
+def _codebooks(dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit codewords, as columns, for either half of the rotated dimensions."""
     random = np.random.Generator(np.random.PCG64(dimensions))
+    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
     half = (dimensions + 1) // 2
-    books = (random.normal(size=(size, CODEWORDS)) for size in (half, max(1, dimensions - half)))
-    return tuple(book / np.linalg.norm(book, axis=0) for book in books)
+    books = []
+    for part in (rotation[:, :half], rotation[:, half:]):
+        book = random.normal(size=(part.shape[1], size))
+        books.append(part @ (book / np.maximum(np.linalg.norm(book, axis=0), 1e-300)))
+    return tuple(books)
 
 
-def exceeded_caps(vectors: np.ndarray) -> np.ndarray:
+def exceeded_caps(vectors: np.ndarray, size: int = LEAST_CODEWORDS) -> np.ndarray:
     """The ``CAPS`` directions of the product code nearest to each unit vector.
 
     A pair of codewords can be among them only if the product of its ranks within the two
     halves is at most ``CAPS``, so few combinations are scored.
     """
-    dimensions = vectors.shape[1]
-    half = (dimensions + 1) // 2
-    halves = [vectors[:, :half], vectors[:, half:] if dimensions > 1 else np.zeros((len(vectors), 1))]
     best, scores = [], []
-    for part, book in zip(halves, _codebooks(dimensions), strict=True):
-        score = part @ book
+    for book in _codebooks(vectors.shape[1], size):
+        score = vectors @ book
         top = np.argpartition(-score, CAPS, axis=1)[:, :CAPS]
         value = np.take_along_axis(score, top, 1)
         order = np.argsort(-value, axis=1, kind="stable")
@@ -59,7 +68,7 @@ def exceeded_caps(vectors: np.ndarray) -> np.ndarray:
     first, second = np.nonzero(np.multiply.outer(ranks, ranks) <= CAPS)
     total = scores[0][:, first] + scores[1][:, second]
     chosen = np.argpartition(-total, CAPS - 1, axis=1)[:, :CAPS]
-    caps = best[0][:, first] * CODEWORDS + best[1][:, second]
+    caps = best[0][:, first] * size + best[1][:, second]
     return np.sort(np.take_along_axis(caps, chosen, 1), axis=1).astype(np.int32)
 
 
@@ -89,18 +98,20 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["vec_id", "label", "raw"])
 
 
-def _caps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        caps: list = [None] * len(batch)
-        raw = batch.column("raw").to_pylist()
-        for size in {len(x) for x in raw}:
-            rows = [i for i, x in enumerate(raw) if len(x) == size]
-            for start in range(0, len(rows), _ROWS):
-                some = rows[start: start + _ROWS]
-                for i, found in zip(some, exceeded_caps(_unit([raw[i] for i in some])), strict=True):
-                    caps[i] = found
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(caps, pa.list_(pa.int32()))], ["id", "caps"])
+def _caps(words: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            caps: list = [None] * len(batch)
+            raw = batch.column("raw").to_pylist()
+            for size in {len(x) for x in raw}:
+                rows = [i for i, x in enumerate(raw) if len(x) == size]
+                for start in range(0, len(rows), _ROWS):
+                    some = rows[start: start + _ROWS]
+                    for i, found in zip(some, exceeded_caps(_unit([raw[i] for i in some]), words), strict=True):
+                        caps[i] = found
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(caps, pa.list_(pa.int32()))], ["id", "caps"])
+    return run
 
 
 class _Part:
@@ -196,7 +207,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     usable = "raw is not null and label is not null and vec_id is not null"
     classes = stored(packed.where(usable).groupBy("label", "raw")
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    capped = stored(classes.mapInArrow(_caps, "id bigint, caps array<int>"), "caps")
+    capped = stored(classes.mapInArrow(_caps(codewords(classes.count())), "id bigint, caps array<int>"), "caps")
 
     exploded = capped.join(classes.select("id", "label"), "id").select(
         "id", "label", F.explode("caps").alias("cap"))
