@@ -29,7 +29,8 @@ OTHERS = [
     ("div", "disqus discussion responses", "comments"),
 ]
 WRAPPERS = [("div", "wrapper"), ("div", "container"), ("div", "page"), ("div", "row"), ("div", "")]
-CONTENT_TAGS = ["p", "p", "p", "p", "h2", "h3", "ul", "blockquote", "pre", "table", "figure", "div", "section"]
+CONTENT_TAGS = ["p", "p", "p", "p", "h2", "h3", "ul", "blockquote", "pre", "table", "figure", "div", "section",
+                "plain div", "plain div", "link list"]
 
 
 def _text(rng: random.Random, low: int, high: int) -> str:
@@ -59,11 +60,27 @@ def _content(rng: random.Random) -> str:
     if tag == "table":
         cells = "".join(f"<td data-content>{_text(rng, 2, 30)}</td>" for _ in range(3))
         return f"<table data-content><tr data-content>{cells}</tr></table>"
+    if tag == "plain div":
+        return f"<div data-content>{_text(rng, 20, 1500)}</div>"
+    if tag == "link list":
+        kind = rng.choice(["ul", "ol"])
+        items = "".join(f"<li data-content><a href='/'>{_text(rng, 10, 80)}</a></li>" for _ in range(rng.randint(2, 5)))
+        return f"<{kind} data-content>{items}</{kind}>"
     if tag in ("div", "section", "figure"):
         return f"<{tag} data-content><p data-content>{_text(rng, 40, 900)}</p></{tag}>"
     return f"<{tag} data-content>{_text(rng, 5, 60) if tag in ('h2', 'h3') else _text(rng, 3, 1500)}</{tag}>"
 
 
+def _layout_table(rng: random.Random, article: str) -> str:
+    """An old page laid out as a table: a menu beside or above the article."""
+    menu = "".join(f"<a href='/'>{_text(rng, 4, 20)}</a>{rng.choice([' ', ' | ', '<br>'])}" for _ in range(rng.randint(3, 8)))
+    if rng.random() < 0.5:
+        menu = "<ul>" + "".join(f"<li><a href='/'>{_text(rng, 4, 20)}</a></li>" for _ in range(rng.randint(2, 8))) + "</ul>"
+    between = rng.choice(["", "</tr><tr data-content>"])
+    first = f"<tr{' data-content' * (not between)}>"
+    return (f"<table data-content>{first}<td>{menu}</td>{between}<td data-content>{article}</td></tr></table>")
+
+
 def labelled_pages(count: int = 900, seed: int = 11) -> list[str]:
     """Pages whose article blocks, and all elements around them, carry the attribute ``data-content``."""
     rng = random.Random(seed)
@@ -82,6 +99,8 @@ def labelled_pages(count: int = 900, seed: int = 11) -> list[str]:
             pages.append(f"<body data-content>{_text(rng, 20, 2000)}</body>")
         elif bare < 0.14:  # an article without a container
             pages.append(f"<body data-content>{before}{heading}{''.join(blocks)}{after}</body>")
+        elif bare < 0.26:
+            pages.append(f"<body data-content>{before}{_layout_table(rng, heading + ''.join(blocks))}{after}</body>")
         elif rng.random() < 0.4:
             wrapper, kind = rng.choice(WRAPPERS)
             pages.append(f"<body data-content>{before}<{wrapper} class='{kind}' data-content>{inner}{after}</{wrapper}></body>")

@@ -118,10 +118,15 @@ def _name_features(tag: str, words: str) -> tuple[str, ...]:
     return (f"tag {tag}", *sorted({f"word {word.lower().removesuffix('s')}" for word in _NAME_WORDS.findall(words)}))
 
 
-def _text_features(size: int, linked: int) -> tuple[str, str]:
+def _share(size: int, linked: int) -> str:
+    return "none" if not linked else "some" if linked < 0.5 * size else "most"
+
+
+def _text_features(tag: str, size: int, linked: int, size_below: int, linked_below: int) -> tuple[str, ...]:
     length = next((str(limit) for limit in (0, 25, 80, 250) if size <= limit), "more")
-    share = "none" if not linked else "some" if linked < 0.5 * size else "most"
-    return f"length {length}", f"links {share}"
+    share = _share(size, linked)
+    return (f"length {length}", f"links {share}", f"{tag} with links {share}",
+            f"{tag} around links {_share(size_below, linked_below)}")
 
 
 class Forest:
@@ -141,8 +146,12 @@ class Forest:
             for node in range(1, len(depth)):
                 depth[node] = depth[page.parents[node]] + 1
             depths += depth
-            self.features += [_name_features(*name) + _text_features(size, linked)
-                              for name, size, linked in zip(page.names, own, page.linked, strict=True)]
+            below, linked_below = own.copy(), page.linked.copy()
+            for node in range(len(depth) - 1, 0, -1):
+                below[page.parents[node]] += below[node]
+                linked_below[page.parents[node]] += linked_below[node]
+            self.features += [_name_features(*name) + _text_features(name[0], *sizes) for name, *sizes in zip(
+                page.names, own, page.linked, below, linked_below, strict=True)]
         depth = np.array(depths, np.int64)
         order = np.argsort(depth, kind="stable")
         self.levels = np.split(order, np.cumsum(np.bincount(depth))[:-1])[1:] if len(order) else []

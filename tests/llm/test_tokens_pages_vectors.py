@@ -113,6 +113,11 @@ ARTICLE = "This is what the page is about, told in a sentence that has some leng
     (f"<html><head><title>T</title><body><article><p>{ARTICLE}</article>", ARTICLE),
     (f"<head><title>T<body><article><p>{ARTICLE}</article>", ARTICLE),
     (f"<head><title>T</title><noscript><p>No</p></noscript><article><p>{ARTICLE}</article>", ARTICLE),
+    (f"<body><div>{ARTICLE}</div><div>A second block without a name.</div></body>", f"{ARTICLE}\n\nA second block without a name."),
+    (f"<article><p>{ARTICLE}</p><ul><li><a href=/a>First source</a></li><li><a href=/b>Second source</a></li></ul></article>",
+     f"{ARTICLE}\n\nFirst source\n\nSecond source"),
+    (f"<table><tr><td><a href=/>Home</a> <a href=/n>News</a> <a href=/c>Contact</a></td><td><p>{ARTICLE}</p></td></tr></table>",
+     ARTICLE),
     ("", ""), (None, ""), ("<nav><a href=/>Home</a></nav>", ""),
 ])
 def test_main_text(spark, page, text):
@@ -156,3 +161,17 @@ def test_vectors_match_all_pairs(spark):
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found} == {
         (i, len(near[i]) - 1, component[i], component[i] == i) for i in near}
     assert vector_duplicates.near_duplicate_vectors(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1024, 4096])
+def test_close_vectors_share_caps_however_uneven_they_are(size):
+    rng = np.random.default_rng(8)
+    left = rng.normal(size=(500, 64))
+    left[:, 32:] *= 0.14  # one half of the dimensions holds 98% of the squared length
+    right = left.copy()
+    right[:, 32:] = rng.normal(size=(500, 32)) * 0.14
+    left, right = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (left, right))
+    close = (left * right).sum(1) >= 0.98
+    shared = [len(np.intersect1d(a, b)) for a, b in zip(
+        vector_duplicates.exceeded_caps(left, size), vector_duplicates.exceeded_caps(right, size))]
+    assert close.sum() > 100 and np.array(shared)[close].min() > 0
