@@ -26,6 +26,8 @@ from pricewise.llm.words import chunks, find_words
 
 #: Stands between words that are encoded together; words that hold it are encoded by themselves.
 BETWEEN = "\x01"
+#: Words encoded together. The tokenizer holds a hundred bytes and more for each of their characters.
+TOGETHER = 2048
 
 #: Of a bin's capacity, the share that may stay empty in a class: 8 tokens of 2,048.
 SPARE = 1 / 256
@@ -64,8 +66,8 @@ def _codes(path: str) -> WordCodes:
 
     mark = plain([BETWEEN])[0]
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words as one text with marks between them, which costs half as much."""
+    def together(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with marks between them, which costs half as much."""
         if len(mark) == 1 and not any(BETWEEN in word for word in words):
             ids = np.array(plain([f" {BETWEEN} ".join(words)])[0], np.int32)
             marks = ids == mark[0]
@@ -74,6 +76,10 @@ def _codes(path: str) -> WordCodes:
                 return ids[~marks], np.diff(ends, prepend=-1) - 1
         return flat(plain(words))
 
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [together(words[i: i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
     return WordCodes(encode)
 
 

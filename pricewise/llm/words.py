@@ -27,17 +27,19 @@ _BASES = (1_220_703_121, 1_803_647_933)
 _rng = np.random.Generator(np.random.PCG64(20240501))
 _BYTE_CODES = _rng.integers(1, _PRIME, 256, dtype=np.uint64) | _rng.integers(1, _PRIME, 256, dtype=np.uint64) << 31
 
-_powers = [np.ones(1, np.uint64) for _ in _BASES]
-_inverse_powers = [np.ones(1, np.uint64) for _ in _BASES]
+_powers = [np.ones(1, np.uint32) for _ in _BASES]
+_inverse_powers = [np.ones(1, np.uint32) for _ in _BASES]
 
 
 def _grow_powers(length: int) -> None:
     """Tables of the bases' powers and their inverses, at least ``length`` long."""
+    length = -(-length >> 16) << 16
     for i, base in enumerate(_BASES):
         for table, factor in ((_powers, base), (_inverse_powers, pow(base, -1, _PRIME))):
             while len(table[i]) < length:
                 step = np.uint64(pow(factor, len(table[i]), _PRIME))
-                table[i] = np.concatenate([table[i], table[i] * step % np.uint64(_PRIME)])
+                more = table[i][: length - len(table[i])] * step % np.uint64(_PRIME)
+                table[i] = np.concatenate([table[i], more.astype(np.uint32)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
