@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.operators import indicators as IND
 from pricewise.operators import quality as Q
+from pricewise.operators import trade_context as TC
 from pricewise.operators import trades as TR
+from pricewise.operators.bars import current_bars
 from pricewise.plans.model_jobs import evaluate_bars
+from pricewise.plans.price_jobs import CURRENT_BARS_SQL
 from pricewise.sources import tables
 
 
@@ -38,6 +41,16 @@ def trade_bar_series_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_bars(spark, TR.trade_daily_bars(tables.trade_prints(spark, root)))
 
 
+def trade_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade's price against the last one-second bar before it, to judge how well it was executed."""
+    return TC.with_last_bar(tables.trade_prints(spark, root), tables.second_bars(spark, root))
+
+
+def trades_while_suspended(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of tickers that the bar feed shows as suspended; one of the two feeds must be wrong."""
+    return TC.trades_while_suspended(tables.trade_prints(spark, root), current_bars(tables.daily_bars(spark, root)))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 TRADE_DAILY_BARS_SQL = """
@@ -99,3 +112,23 @@ m AS (SELECT *,
 SELECT name, date, open, high, low, close, volume, trades, sma20,
        CASE WHEN mg + ml <> 0 THEN 100.0 * mg / (mg + ml) END AS rsi14
 FROM m"""
+
+TRADE_PRICE_CHECK_SQL = """
+WITH p AS (
+  SELECT DISTINCT trade_id, name, traded_at, price, volume, venue FROM trade_prints
+  WHERE price IS NOT NULL AND NOT isnan(price) AND name IN (SELECT name FROM second_bars)),
+b AS (SELECT DISTINCT name, bar_start, close, bar_start + INTERVAL 1 SECOND AS ended
+      FROM second_bars WHERE close IS NOT NULL AND NOT isnan(close))
+SELECT trade_id, p.name, traded_at, price, volume, venue, bar_start AS reference_start, close AS reference_close,
+       (epoch_us(traded_at) - epoch_us(ended)) / 1e6 AS age_s,
+       CASE WHEN close <> 0 THEN (price - close) / close END AS deviation
+FROM p ASOF LEFT JOIN b ON p.name = b.name AND p.traded_at >= b.ended"""
+
+TRADES_WHILE_SUSPENDED_SQL = """
+WITH bars AS (""" + CURRENT_BARS_SQL + """),
+runs AS (SELECT *, sum(CASE WHEN volume = 0 THEN 0 ELSE 1 END) OVER (PARTITION BY name ORDER BY date) AS run FROM bars),
+s AS (SELECT name, min(date) AS suspended_from, max(date) AS suspended_to
+      FROM runs WHERE volume = 0 GROUP BY name, run)
+SELECT DISTINCT trade_id, p.name, traded_at, price, volume, venue, suspended_from, suspended_to
+FROM trade_prints p JOIN s ON p.name = s.name
+ AND (traded_at AT TIME ZONE 'UTC')::DATE BETWEEN suspended_from AND suspended_to"""

@@ -8,7 +8,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ["daily_bars", "trade_prints", "feed_files", "feed_lines", "forecast_requests", "lineitem"]
+TABLES = ["daily_bars", "trade_prints", "feed_files", "feed_lines", "forecast_requests", "lineitem", "second_bars"]
 
 
 def data_root(scale: str) -> str:
