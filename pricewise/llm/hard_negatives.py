@@ -167,15 +167,14 @@ def _searched(same_label: bool, most: int):
     return run
 
 
-def _best_rows(rows: DataFrame, asking: DataFrame, same_label: bool, most: int) -> DataFrame:
+def _best_rows(rows: DataFrame, asking: DataFrame, blocks: int, same_label: bool, most: int) -> DataFrame:
     """Let every asking row search all blocks, and keep the best of what they find, with a rank from 1."""
     columns = ["label", "raw", "vec_id", "ranges"]
     ranges = asking.schema["ranges"].dataType
-    blocks = rows.agg(F.max("blocks")).first()[0] or 1
     every = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     met = (rows.withColumn("ranges", F.lit(None).cast(ranges)).select("part", F.lit(False).alias("answers"), *columns)
            .union(every.select("part", F.lit(True).alias("answers"), *columns)))
-    found = met.repartition("part").sortWithinPartitions("part", "answers").mapInArrow(
+    found = met.repartition(blocks, "part").sortWithinPartitions("part", "answers").mapInArrow(
         _searched(same_label, most), "anchor_id bigint, key bigint, found_id bigint, score bigint")
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "found_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
@@ -213,12 +212,12 @@ def hard_negatives(vectors: DataFrame, anchors: str, positives: int = 5, negativ
                       .select("vec_id", "row.*"), "vectors")
     spark = vectors.sparkSession
     blocks = max(spark.sparkContext.defaultParallelism, -(-distinct.count() // BLOCK_ROWS))
-    rows = distinct.withColumns({"blocks": F.lit(blocks), "part": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")})
+    rows = distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     every = F.array(F.struct(F.lit(0).cast("bigint").alias("key"), F.lit(float("-inf")).alias("low"),
                              F.lit(float("inf")).alias("high")))
     asking = distinct.where("is_anchor")
-    near = stored(_best_rows(rows, asking.withColumn("ranges", every), True, positives), "positives")
+    near = stored(_best_rows(rows, asking.withColumn("ranges", every), blocks, True, positives), "positives")
 
     low, high = percent
     scores = near.select("anchor_id", F.col("score").alias("key")).distinct().withColumns({
@@ -226,7 +225,7 @@ def hard_negatives(vectors: DataFrame, anchors: str, positives: int = 5, negativ
         "high": F.expr(f"cast((key * {high} - pmod(key * {high}, 100)) div 100 as double)")})
     ranges = scores.where("low <= high").groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("key", "low", "high")).alias("ranges"))
-    far = _best_rows(rows, asking.join(ranges, "vec_id"), False, negatives)
+    far = _best_rows(rows, asking.join(ranges, "vec_id"), blocks, False, negatives)
     return (near.select("anchor_id", F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"))
             .join(far.withColumnRenamed("key", "positive_score"), ["anchor_id", "positive_score"])
             .select("anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score",
