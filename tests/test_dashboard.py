@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_root
 from pricewise.functions.text import two_decimals
@@ -41,7 +42,10 @@ def test_backtest_series_follow_answers(spark):
     chart = D.dashboard_backtest_series(spark, root)
     ids = {r["request_id"] for r in chart.select("request_id").distinct().collect()}
     assert ids == set(ok)
-    assert chart.count() > 0
+    # Each chart shows the model that was asked for: its errors are those of the answer.
+    errors = {r[0]: r[1] for r in chart.groupBy("request_id").agg(
+        F.avg(F.abs(F.col("actual_next_close") - F.col("predicted")))).collect()}
+    assert errors == pytest.approx({r["request_id"]: r["mae"] for r in answers.where("status = 'ok'").collect()})
     assert answers.count() == spark.read.parquet(root + "/forecast_requests.parquet").count()
 
 
