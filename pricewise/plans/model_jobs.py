@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.models import pooled, walk_forward
+from pricewise.models import pooled, rolling, walk_forward
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import EVALUATION_PRESET, FORECAST_PRESET, Preset
 from pricewise.operators import bars as B
@@ -273,6 +273,11 @@ def forest_large_series(spark: SparkSession, root: str, names: list[str] | None
     return _distributed_evaluation(rows.join(sizes.where(F.col("n") >= F.lit(least)), "name", "left_semi"), preset)
 
 
+def rolling_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-close forecasts as a user who refits the linear model at every bar would have seen them."""
+    return rolling.rolling_linear_forecast(daily_model_bars(spark, root))
+
+
 def second_bars_forest(spark: SparkSession, root: str) -> DataFrame:
     """Evaluate the random forest of every series of one-second bars; no task holds a whole series."""
     preset = EVALUATION_PRESET

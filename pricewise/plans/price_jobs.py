@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pricewise.operators import bars as B
 from pricewise.operators import dataset as DS
 from pricewise.operators import indicators as IND
+from pricewise.operators import level_shifts, smoothed_strength
 from pricewise.session import checkpoint_dir, source_key, work_dir
 from pricewise.sources import tables
 from pricewise.streaming.commit_log import CommitLog
@@ -158,6 +159,20 @@ def series_subset_indicators_for_requests(spark: SparkSession, root: str, varian
     return IND.enrich(B.current_bars(tables.daily_bars(spark, root).join(chosen, "name", "left_semi")), variant)
 
 
+def price_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Every series' stretches of steady price level, with the jump from one to the next."""
+    return level_shifts.price_level_shifts(load_current_bars(spark, root))
+
+
+def second_bars_wilder_rsi(spark: SparkSession, root: str) -> DataFrame:
+    """Strength index smoothed over a symbol's whole history, at every one-second bar with a close."""
+    checkpoint_dir(spark)
+    bars = (tables.second_bars(spark, root).where(F.col("close").isNotNull() & ~F.isnan("close"))
+            .groupBy("name", F.col("bar_start").alias("date")).agg(F.max("close").alias("close")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return smoothed_strength.wilder_rsi(bars, partitions).withColumnRenamed("date", "bar_start")
+
+
 def next_close_label(spark: SparkSession, root: str) -> DataFrame:
     """Every current bar's close and the next bar's close."""
     return labelled_indicators(spark, root).select("name", "date", "close", DS.LABEL)

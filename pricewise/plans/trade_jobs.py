@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewise.operators import bursts as BU
 from pricewise.operators import indicators as IND
+from pricewise.operators import price_summaries as PS
 from pricewise.operators import quality as Q
 from pricewise.operators import trade_context as TC
 from pricewise.operators import trades as TR
 from pricewise.operators.bars import current_bars
 from pricewise.plans.model_jobs import evaluate_bars
 from pricewise.plans.price_jobs import CURRENT_BARS_SQL
+from pricewise.session import fresh_dir
 from pricewise.sources import tables
 
 
@@ -51,8 +55,34 @@ def trades_while_suspended(spark: SparkSession, root: str) -> DataFrame:
     return TC.trades_while_suspended(tables.trade_prints(spark, root), current_bars(tables.daily_bars(spark, root)))
 
 
+def trade_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and extreme trade prices per ticker and month, answered from stored daily summaries.
+
+    The summaries lie in date order in a new folder of the work area, where a later question about
+    any range of days reads only that range.
+    """
+    path = fresh_dir(spark, "trade_price_summaries")
+    daily = PS.daily_price_summaries(tables.trade_prints(spark, root))
+    daily.repartitionByRange("date").sortWithinPartitions("date", "name").write.parquet(path)
+    return PS.price_quantiles(spark.read.parquet(path), F.trunc("date", "month").alias("month"))
+
+
+def trade_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a ticker's trades follow one another closely, from the stored prints."""
+    return BU.trade_bursts(tables.trade_prints(spark, root))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
+TRADE_BURSTS_SQL = """
+WITH p AS (SELECT DISTINCT trade_id, name, traded_at, price, volume FROM trade_prints),
+s AS (SELECT *, CASE WHEN traded_at - lag(traded_at) OVER w <= INTERVAL 300 SECOND THEN 0 ELSE 1 END AS starts
+      FROM p WINDOW w AS (PARTITION BY name ORDER BY traded_at, trade_id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY name ORDER BY traded_at, trade_id) AS run FROM s)
+SELECT name, min(traded_at) AS started_at, max(traded_at) AS ended_at, count(*)::BIGINT AS prints,
+       sum(volume)::BIGINT AS volume, min(price) FILTER (NOT isnan(price)) AS low, max(price) FILTER (NOT isnan(price)) AS high
+FROM r GROUP BY name, run HAVING count(*) >= 3"""
+
 TRADE_DAILY_BARS_SQL = """
 WITH u AS (
   SELECT name, trade_id, max(traded_at) AS traded_at, max(price) AS price, max(volume) AS volume
