@@ -2,6 +2,7 @@
 
 A run is kept as its first and last time and its totals. Runs of any two sets of prints join into the runs of both,
 so prints are gathered within short stretches of a ticker's time first, and a stream only keeps runs, not prints.
+Runs are further apart than the gap, so their number in a ticker follows its trading time, however many prints it has.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ Indicators and scorecards are derived per micro-batch for the series the
 batch touched only: their current bars are read back, recomputed with the
 batch operators, and the affected rows appended to their own commit logs;
 readers take each key's row from the latest batch.  A late or corrected bar
-thus rewrites its own indicator row and the rows after it.
+thus rewrites its own indicator row and those of the next few bars, which look back at it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from pricewise.models import scoring as SC
 from pricewise.models.scoring import FORECAST_PRESET
 from pricewise.operators.bars import VERSION_FIELDS, keyed_rows
-from pricewise.operators.indicators import enrich
+from pricewise.operators.indicators import enrich, series_window
+from pricewise.operators.long_series import BEFORE
 from pricewise.schemas import SCORECARD
 from pricewise.session import source_key, work_dir
 from pricewise.sources.streams import stream_table
@@ -116,10 +117,11 @@ class BarStreams:
     def _refresh_indicators(self, batch: DataFrame, batch_id: int) -> None:
         if self.indicators.is_committed(batch_id):
             return
-        touched = batch.groupBy("name").agg(F.min("date").alias("_from"))
-        series = self.current_bars().join(touched.select("name"), "name", "left_semi")
-        rows = enrich(series, "strict").join(touched, "name").where(F.col("date") >= F.col("_from"))
-        self.indicators.append(rows.drop("_from"), batch_id)
+        changed = batch.select("name", "date", F.lit(True).alias("changed"))
+        series = (self.current_bars().join(batch.select("name").distinct(), "name", "left_semi")
+                  .join(changed, ["name", "date"], "left"))
+        near = F.max("changed").over(series_window().rowsBetween(-BEFORE, 0))
+        self.indicators.append(enrich(series, "strict", extra=("changed",)).withColumn("near", near).where("near"), batch_id)
 
     def run_indicators(self, source: DataFrame) -> DataFrame:
         self._run(source, "indicators", self._refresh_indicators)

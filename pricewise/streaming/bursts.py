@@ -14,7 +14,7 @@ from pricewise.operators.bursts import GAP_S, LEAST_PRINTS, RUN_COLUMNS, bursts,
 from pricewise.schemas import D, L, S, TS, struct
 from pricewise.session import source_key, work_dir
 from pricewise.sources.streams import stream_table
-from pricewise.streaming.commit_log import CommitLog
+from pricewise.streaming.commit_log import CommitLog, settle
 from pricewise.streaming.trades import LATENESS, unique_prints
 
 RUN_SCHEMA = struct(("name", S), ("started_at", TS), ("ended_at", TS), ("prints", L), ("volume", L), ("low", D), ("high", D))
@@ -39,10 +39,7 @@ def run_trade_bursts(spark: SparkSession, source: DataFrame, state_dir: str, gap
             return
         # One second more, because the stream rounds its own limit for late prints.
         settled = F.col("ended_at") < F.lit(latest) - F.expr(f"INTERVAL {LATENESS}") - F.expr(f"INTERVAL {gap_s + 1} SECONDS")
-        finished.append(bursts(joined.where(settled), least), batch_id)
-        runs.snapshot(joined.where(~settled), batch_id, ["name", "started_at"])
-        if (batch_id + 1) % snapshot_every == 0:
-            finished.snapshot(finished.rows(), batch_id, ["name", "started_at"])
+        settle(runs, finished, joined, settled, lambda df: bursts(df, least), ["name", "started_at"], batch_id, snapshot_every)
 
     query = (unique_prints(source).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{state_dir}/checkpoint")

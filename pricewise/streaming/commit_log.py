@@ -16,8 +16,9 @@ partition (attempt) pruning, never by scanning older batches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,3 +102,16 @@ class CommitLog:
         values = [c for c in self.schema.fieldNames() if c not in keys]
         best = self.rows().groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
         return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def settle(carried: CommitLog, finished: CommitLog, rows: DataFrame, settled: Column, result: Callable[[DataFrame], DataFrame],
+           keys: list[str], batch_id: int, snapshot_every: int) -> None:
+    """End a batch: ``result`` of the ``settled`` rows goes to ``finished`` once, only the other rows are carried on.
+
+    What a later batch reads thus depends on what is still open, not on how long the stream has run. ``finished`` is
+    written first: a batch that stopped in between finds the same rows again and skips what is committed.
+    """
+    finished.append(result(rows.where(settled)), batch_id)
+    carried.snapshot(rows.where(~settled), batch_id, keys)
+    if (batch_id + 1) % snapshot_every == 0:
+        finished.snapshot(finished.latest(keys), batch_id, keys)

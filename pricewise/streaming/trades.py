@@ -6,7 +6,8 @@ each print id until the watermark passes, so it stays bounded however long
 the stream runs.  Bars are kept as *partial bars*: every micro-batch of new
 unique prints is reduced to one partial row per (name, day) and appended to a
 commit log; partial bars merge associatively (earliest and latest print,
-extremes, sums), so the current bars are one small aggregation over the log.
+extremes, sums). Days behind the lateness allowance are written once as finished
+bars, and only partial bars of later days are carried from batch to batch.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from pricewise.functions import utc_date
 from pricewise.session import source_key, work_dir
 from pricewise.sources.streams import stream_table
-from pricewise.streaming.commit_log import CommitLog
+from pricewise.streaming.commit_log import CommitLog, settle
 
 LATENESS = "7 days"
 
@@ -76,7 +77,7 @@ BAR_SCHEMA = T.StructType([
 
 def finished_bars(spark: SparkSession, state_dir: str) -> DataFrame:
     """Day bars already written as finished (their day lies wholly behind the lateness allowance)."""
-    return CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA).rows().drop("batch_id")
+    return CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA).latest(["name", "date"])
 
 
 def merged_partials(partials: DataFrame) -> DataFrame:
@@ -88,35 +89,30 @@ def merged_partials(partials: DataFrame) -> DataFrame:
 
 
 def run_trade_bars(spark: SparkSession, source: DataFrame, state_dir: str, snapshot_every: int = 20) -> DataFrame:
-    """Maintain partial day bars from the live print stream; return the merged bars.
+    """Bring the day bars up to date with the prints that have arrived; return finished and still open ones.
 
-    After each micro-batch, days that end more than the lateness allowance
-    before the latest print seen are final: their bars are written once to the
-    ``finished`` table.  The returned table also holds the still-open days.
+    Days that end more than the lateness allowance before the latest print seen are finished.
     """
     log = CommitLog(spark, f"{state_dir}/partials", PARTIAL_SCHEMA)
     finished = CommitLog(spark, f"{state_dir}/finished", BAR_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(partial_bars(batch), batch_id)
-        if (batch_id + 1) % snapshot_every == 0:
-            log.snapshot(merged_partials(log.rows()), batch_id, ["name", "date"])
-        if finished.is_committed(batch_id):
-            return
-        partials = log.rows()
+        partials = merged_partials(log.rows())
         latest = partials.agg(F.max("last.traded_at")).first()[0]
         if latest is None:
             return
-        closed = F.date_sub(utc_date(F.lit(latest) - F.expr(f"INTERVAL {LATENESS}")), 0)
-        done = finished.rows().select("name", "date")
-        ready = merge_partials(partials.where(F.col("date") < closed)).join(done, ["name", "date"], "left_anti")
-        finished.append(ready, batch_id)
+        # One second more, because the stream rounds its own limit for late prints.
+        closed = F.col("date") < utc_date(F.lit(latest) - F.expr(f"INTERVAL {LATENESS}") - F.expr("INTERVAL 1 SECOND"))
+        settle(log, finished, partials, closed, merge_partials, ["name", "date"], batch_id, snapshot_every)
 
     query = (unique_prints(source).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return merge_partials(log.rows())
+    still_open = merge_partials(log.rows())  # may hold finished days in state folders that carried all days on
+    done = finished_bars(spark, state_dir).join(still_open.select("name", "date"), ["name", "date"], "left_anti")
+    return done.unionByName(still_open)
 
 
 def streaming_trade_dedup(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import hole, raw_bars, rising, series_rows, zigzag
+from fixtures import START, hole, raw_bars, rising, series_rows, zigzag
 from oracle import same_rows
 from pricewise.models import scoring as SC
 from pricewise.operators import bars as B
@@ -63,6 +63,16 @@ def test_bars_upsert_and_indicators_survive_restarts(spark, tmp_path):
     assert same_rows(_rows(again.indicator_table(), want_ind.columns), _rows(want_ind)) is None
 
 
+def test_a_corrected_bar_rewrites_only_bars_that_look_back_at_it(spark, tmp_path):
+    streams = SB.BarStreams(spark, str(tmp_path / "state"))
+    current = B.current_bars(raw_bars(spark, series_rows("Z", zigzag(90))))
+    streams.bars.append(current, 0)
+    day = START + dt.timedelta(days=40)
+    streams._refresh_indicators(current.where(F.col("date") == day), 1)
+    written = sorted(r["date"] for r in streams.indicators.rows().collect())
+    assert written == [day + dt.timedelta(days=i) for i in range(21)]
+
+
 def test_forecast_refresh_matches_batch_scorecard(spark, tmp_path):
     landing = str(tmp_path / "landing")
     raw = raw_bars(spark, series_rows("L", rising(100)) + series_rows("Z", zigzag(120)))
