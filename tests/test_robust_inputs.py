@@ -48,6 +48,27 @@ def test_forest_in_blocks_predicts_alike(monkeypatch):
     assert np.abs(whole - parts).mean() < 0.02 * y.std() and np.abs(parts - y).mean() < 0.1
 
 
+def test_forest_grows_only_branches_that_are_asked_for():
+    """A made-up series whose latest rows lie in one corner of the features."""
+    rng = np.random.default_rng(1)
+    x = np.cumsum(rng.normal(size=(500, 4)), axis=0)
+    y = x[:, 0] + rng.normal(size=500)
+    whole = forest_module.fit_forest(x[:450], y[:450], 20, np.random.default_rng(5))
+    asked = forest_module.fit_forest(x[:450], y[:450], 20, np.random.default_rng(5), asked=x[450:])
+    assert (whole.predict(x[450:]) == asked.predict(x[450:])).all()
+    assert len(asked.value) < len(whole.value) / 2
+
+
+def test_splits_do_not_depend_on_the_trees_grown_together(monkeypatch):
+    rng = np.random.default_rng(2)
+    x = np.round(rng.normal(size=(300, 3)), 1)
+    y = np.round(x[:, 0] + rng.normal(size=300), 1)
+    whole = forest_module.forest_predictions(x, y, x, 40, np.random.default_rng(5))
+    monkeypatch.setattr(forest_module, "BLOCK_ENTRIES", 900)
+    parts = forest_module.forest_predictions(x, y, x, 40, np.random.default_rng(5))
+    assert whole == pytest.approx(parts, rel=1e-12, abs=1e-12)
+
+
 def test_padded_names_stay_apart_in_variant_comparison(spark, tmp_path):
     root = _write(spark, tmp_path, _series("ABCD") + _series("ABCD ", seed=4))
     details = model_jobs.variant_comparison(spark, root, str(tmp_path / "out"))
