@@ -18,11 +18,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import stored
-from pricewise.llm.words import Words, chunks, find_words, mix, pack_texts, span_hashes, unpack_texts
+from pricewise.llm.words import Words, buffers, chunks, find_words, mix, pack_texts, span_hashes, unpack_texts
 
 ROUNDS = 3
 
@@ -212,48 +213,42 @@ def _cut(width: int):
     """Take the words under repeated windows out of each text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch.column("repeated").to_pylist()
-            ids = batch.column("row_id")
+            ids, found = batch.column("row_id"), batch.column("repeated")
             for texts in unpack_texts(batch.column("packed"), batch.column("size")):
                 words = find_words(texts.column("text"))
-                marks = np.zeros(len(words.starts) + 1, np.int64)
-                indexes = texts.column("index").to_pylist()
-                listed = [(bound + x["place"] // 64, x["mask"]) for bound, i in zip(words.bounds.tolist(), indexes)
-                          for x in found[i] or ()]
-                if listed:
-                    begin, mask = (np.array(x) for x in zip(*listed, strict=True))
-                    for number in range(width):
-                        starts = begin[mask >> number & 1 == 1] + number
-                        np.add.at(marks, starts, 1)
-                        np.add.at(marks, starts + width, -1)
-                removed = np.cumsum(marks)[:-1] > 0
-                out, counts = [], []
-                plain = texts.column("text").cast(pa.binary()).to_pylist()
-                base = 0
-                for text, low, high in zip(plain, words.bounds[:-1], words.bounds[1:], strict=True):
-                    gone = removed[low:high]
-                    counts.append((high - low, int(gone.sum())))
-                    out.append(_without(text, words.starts[low:high] - base, words.ends[low:high] - base, gone))
-                    base += len(text)
-                total, lost = zip(*counts, strict=True)
+                indexes = texts.column("index")
+                listed = found.take(indexes)
+                begin, mask = (listed.flatten().field(c).to_numpy() for c in ("place", "mask"))
+                text = pc.list_parent_indices(listed).to_numpy()
+                begin = words.bounds[text] + begin // 64
+                repeated = np.zeros(len(words.starts) + 1, bool)
+                for number in range(width):
+                    repeated[begin[mask >> number & 1 == 1] + number] = True
+                so_far = np.cumsum(repeated[:-1])
+                removed = so_far > 0
+                removed[width:] = so_far[width:] > so_far[:-width]
+                lost = np.concatenate([[0], np.cumsum(removed)])[words.bounds]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(indexes)), pa.array(total, pa.int64()), pa.array(lost, pa.int64()),
-                     pa.array(out, pa.binary()).cast(pa.string())], ["row_id", "n_words", "n_removed", "kept_text"])
+                    [ids.take(indexes), pa.array(np.diff(words.bounds)), pa.array(np.diff(lost)),
+                     _without(texts.column("text"), words, removed)], ["row_id", "n_words", "n_removed", "kept_text"])
     return run
 
 
-def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:
-    """The text less the marked words and the white space after them."""
-    if not gone.any():
-        return text
-    edges = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
-    first, after = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    stops = np.append(starts, len(text))
-    kept, at = [], 0
-    for low, high in zip(starts[first].tolist(), stops[after].tolist(), strict=True):
-        kept.append(text[at:low])
-        at = high
-    return b"".join([*kept, text[at:]])
+def _without(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:
+    """The texts less the marked words and the white space after them."""
+    if not removed.any():
+        return texts
+    offsets = buffers(texts)[1]
+    # A word reaches to the next one of its text, the last word to the end of the text.
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    stops = np.minimum(np.append(words.starts[1:], offsets[-1]), offsets[text + 1])
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    np.add.at(edges, words.starts[removed], np.int8(1))
+    np.add.at(edges, stops[removed], np.int8(-1))
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    bounds = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    return pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(words.data.compress(kept))).cast(pa.string())
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
