@@ -74,7 +74,10 @@ def series_rng(seed: int, key: str) -> np.random.Generator:
 
 
 def _on_grid(y: np.ndarray, entries: int) -> np.ndarray:
-    """Labels as whole numbers, centred and so small that the sum over ``entries`` of them is exact."""
+    """Labels as whole numbers, centred and so small that the sum over a tree's ``entries`` is exact.
+
+    Running sums over many trees may overflow, but their differences within a node are exact all the same.
+    """
     low, high = y.min(), y.max()
     if low == high:
         return np.zeros(len(y), dtype=np.int64)
@@ -115,12 +118,12 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
 
     ys = y[sample]
     wy = weight * ys
-    grid = weight * _on_grid(y, counts.sum())[sample]
-    xs = x.T[:, sample]
+    grid = weight * _on_grid(y, counts[0].sum())[sample]
+    xs = x.T.take(sample, axis=1)
     # Per feature: entries ordered by (node, value).
     entry = (np.cumsum(drawn) - 1).reshape(n_trees, n)
     by_value = [np.argsort(x[:, f], kind="stable") for f in range(p)]
-    orders = np.stack([entry[:, by][drawn[:, by]] for by in by_value])
+    orders = np.stack([entry.take(by, axis=1).ravel().compress(drawn.take(by, axis=1).ravel()) for by in by_value])
     turns = (np.arange(p)[:, None] - np.arange(p)) % p
     if asked is not None:
         asked = np.asarray(asked, dtype=float)
@@ -151,7 +154,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
         nodes, sizes, tot_w, tot_y = nodes[kept], sizes[kept], tot_w[kept], tot_y[kept]
         parted = np.empty((p, sizes.sum()), dtype=np.int64)
         for f in range(p):
-            sides = side[orders[f]]
+            sides = side.take(orders[f], mode="clip")
             lefts = orders[f].compress(sides == 1)
             parted[f, :lefts.size], parted[f, lefts.size:] = lefts, orders[f].compress(sides == 2)
         orders = parted
@@ -160,32 +163,35 @@ def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Genera
         ends = np.cumsum(sizes)
         starts = ends - sizes
         before_w, before_y = np.repeat(np.cumsum(tot_w) - tot_w, sizes), np.repeat(np.cumsum(tot_y) - tot_y, sizes)
-        all_w, mean = np.repeat(tot_w, sizes), np.repeat(tot_y / tot_w, sizes)
+        all_w, mean = np.repeat(tot_w.astype(float), sizes), np.repeat(tot_y / tot_w, sizes)
         scores = np.empty(orders.shape)
-        bests = np.empty((p, nodes.size))
         for f in range(p):
             o, score = orders[f], scores[f]
-            lw = np.cumsum(weight[o])
+            lw = np.cumsum(weight.take(o, mode="clip"))
             lw -= before_w
-            ly = np.cumsum(grid[o])
+            lw = lw.astype(float)
+            ly = np.cumsum(grid.take(o, mode="clip"))
             ly -= before_y
-            np.subtract(ly, lw * mean, out=score)
+            np.subtract(ly, np.multiply(lw, mean, out=score), out=score)
             score *= score
             lw *= all_w - lw
             lw[ends - 1] = 1
             score /= lw
-            v = xs[f][o]
+            v = xs[f].take(o, mode="clip")
             np.putmask(score[:-1], v[1:] <= v[:-1] + FEATURE_GAP, -1.0)
             score[ends - 1] = -1.0
-            bests[f] = np.maximum.reduceat(score, starts)
-
-        # Of features that split equally well, a number that only the node's rows decide chooses one.
-        best = bests.max(axis=0)
-        best_f = np.where(bests == best, turns[:, (tot_y + tot_w) % p], p).argmin(axis=0)
-        place = np.repeat(best_f * orders.shape[1], sizes) + np.arange(orders.shape[1])
-        hit = np.flatnonzero(scores.ravel()[place] == np.repeat(best, sizes))
-        pos = hit[np.searchsorted(hit, starts)]
-        arranged = orders.ravel()[place]
+
+        # Where each feature first reaches the node's best score. Of several such features, a number that only
+        # the node's rows decide chooses one.
+        best = np.maximum.reduceat(scores.max(axis=0), starts)
+        node_of, best_here = np.repeat(np.arange(nodes.size), sizes), np.repeat(best, sizes)
+        first = np.full((p, nodes.size), -1)
+        for f in range(p):
+            hits = np.flatnonzero(scores[f] == best_here)[::-1]
+            first[f, node_of[hits]] = hits
+        best_f = np.where(first >= 0, turns[:, (tot_y + tot_w) % p], p).argmin(axis=0)
+        pos = first[best_f, np.arange(nodes.size)]
+        arranged = orders.ravel()[np.repeat(best_f * orders.shape[1], sizes) + np.arange(orders.shape[1])]
         splits = best >= 0
         if not splits.all():
             arranged = arranged[np.repeat(splits, sizes)]
