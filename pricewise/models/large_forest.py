@@ -26,9 +26,13 @@ from pricewise.operators.indicators import FEATURE_COLUMNS
 
 REGION_ROWS = 20_000
 
-#: Trees that one task fits in a region.
+#: Trees fitted together in a region, at least. Where many regions keep all tasks busy, they are more, since
+#: every group of trees gets a copy of its region's rows.
 TREES = 10
 
+#: Rows that one task sorts by region.
+TASK_ROWS = 500_000
+
 
 class TreeSamples:
     """Bootstrap draws of trees numbered from ``first``, each from a random stream of its own."""
@@ -93,18 +97,24 @@ def distributed_forest(rows: DataFrame, model: str, n_trees: int, seed: int, reg
     places = asked.select("model", "row", *FEATURE_COLUMNS, F.lit(False).alias("is_train"))
     data = with_regions(train.unionByName(places, allowMissingColumns=True).checkpoint(eager=True), region_rows)
 
+    # Without a set number of partitions, small regions would meet in a few tasks, and large tables in ever larger ones.
+    size = data.agg(F.count_distinct(F.when(F.col("is_train"), F.struct("model", "region"))), F.count("*")).first()
+    tasks = 3 * rows.sparkSession.sparkContext.defaultParallelism
+    trees = max(trees, n_trees // -(-4 * tasks // max(size[0], 1)))
+    tasks = max(tasks, size[1] * -(-n_trees // trees) // TASK_ROWS)
+
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         known = group[group["is_train"]].sort_values(FEATURE_COLUMNS)
         query = group[~group["is_train"]]
         x, y, copies = (known[c].to_numpy() for c in (FEATURE_COLUMNS, LABEL, "copies"))
-        sums, samples = np.zeros(len(query)), TreeSamples(seed, *key)
+        sums, grown = np.zeros(len(query)), min(trees, n_trees - key[2])
         if len(known) and len(query):
-            # One by one, so that rounding can't choose other splits where a task fits more trees.
-            for _ in range(min(trees, n_trees - key[2])):
-                sums += forest_predictions(x, y, query[FEATURE_COLUMNS].to_numpy(), 1, samples, copies.astype(np.int64))
+            sums += grown * forest_predictions(x, y, query[FEATURE_COLUMNS].to_numpy(), grown, TreeSamples(seed, *key),
+                                               copies.astype(np.int64))
         return pd.DataFrame({"row": query["row"].astype("int64"), "part": sums, "fitted": len(known)})
 
     found = (data.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1), F.lit(trees))))
+             .repartition(tasks, "model", "region", "first")
              .groupBy("model", "region", "first").applyInPandas(fit, "row bigint, part double, fitted bigint")
              .where("fitted > 0").groupBy("row").agg((F.sum("part") / n_trees).alias("pred_rf")))
     return asked.join(found, "row").drop("model", "row")

@@ -1,6 +1,7 @@
 """Monthly refits, pooled models, shared variant fits and requested series only."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -128,3 +129,16 @@ def test_requested_series_only(spark):
     got = price_jobs.series_subset_indicators_for_requests(spark, root)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
     assert got.where(F.col("name").isNull()).count() == 0
+
+
+def test_forests_of_regions_spread_over_more_tasks_as_rows_grow(spark, monkeypatch, capsys):
+    df = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 7))), SC.FORECAST_PRESET).cache()
+
+    def tasks() -> int:
+        large_forest.distributed_forest(df, "name", 20, 42).explain()
+        return int(re.search(r"first#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1])
+
+    few = tasks()
+    assert few >= 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(large_forest, "TASK_ROWS", 2)
+    assert tasks() > few
