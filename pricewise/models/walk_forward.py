@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.models import linear
-from pricewise.models.forest import forest_predictions, series_rng
+from pricewise.models.forest import refit_predictions, series_rng
 from pricewise.models.scoring import Preset
 from pricewise.operators.dataset import LABEL
 from pricewise.operators.indicators import FEATURE_COLUMNS
@@ -22,11 +22,13 @@ def _monthly_refits(n_trees: int, seed: int):
         x, y = pdf[FEATURE_COLUMNS].to_numpy(dtype=float), pdf[LABEL].to_numpy(dtype=float)
         tested = pdf[pdf["role"] == "test"]
         result = tested[["name", "month", LABEL]].assign(naive=tested["close"], lr=np.nan, rf=np.nan)
-        for _, rows in tested.groupby("month"):
-            known = rows.index[0]  # every usable row before the month's first test row
-            rng = series_rng(seed, str(pdf["name"].iat[0]))
-            result.loc[rows.index, "lr"] = linear.predictions(x[:known], y[:known], x[rows.index])
-            result.loc[rows.index, "rf"] = forest_predictions(x[:known], y[:known], x[rows.index], n_trees, rng)
+        months = [rows.index for _, rows in tested.groupby("month")]
+        # A month's models know every usable row before its first test row.
+        forests = refit_predictions(x, y, [rows[0] for rows in months], [x[rows] for rows in months], n_trees,
+                                    lambda: series_rng(seed, str(pdf["name"].iat[0])))
+        for rows, found in zip(months, forests):
+            result.loc[rows, "lr"] = linear.predictions(x[:rows[0]], y[:rows[0]], x[rows])
+            result.loc[rows, "rf"] = found
         return result
 
     return run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixtures import raw_bars, rising, series_rows
 from oracle import data_root, same_rows
-from pricewise.models import large_forest, linear, pooled
+from pricewise.models import forest, large_forest, linear, pooled
 from pricewise.models import scoring as SC
 from pricewise.models import walk_forward
 from pricewise.operators import bars as B
@@ -44,6 +44,19 @@ def test_monthly_refits_match_fits_by_hand(spark):
     assert got["naive_mae"] == pytest.approx((data["close"] - data[SC.LABEL])[tested].abs().mean())
 
 
+def test_forests_of_all_months_grow_together(monkeypatch):
+    """A made-up series: each month's forest is the one fitted alone on the rows before the month."""
+    rng = np.random.default_rng(4)
+    x = np.round(np.cumsum(rng.normal(size=(300, 4)), axis=0), 1)
+    y = np.round(x[:, 0] + rng.normal(size=300), 1)
+    known, asked = [200, 220, 245, 270], [x[200:220], x[220:245], x[245:270], x[270:]]
+    alone = [forest.forest_predictions(x[:n], y[:n], q, 10, forest.series_rng(42, "A")) for n, q in zip(known, asked)]
+    grow, calls = forest.grow, []
+    monkeypatch.setattr(forest, "grow", lambda *args: calls.append(1) or grow(*args))
+    found = forest.refit_predictions(x, y, known, asked, 10, lambda: forest.series_rng(42, "A"))
+    assert len(calls) == 1 and np.concatenate(found) == pytest.approx(np.concatenate(alone), rel=1e-12)
+
+
 def test_linear_fit_in_memory_equals_fit_from_moments(spark):
     rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 2) + series_rows("L", rising(100)))),
                       SC.FORECAST_PRESET)
