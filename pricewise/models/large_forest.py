@@ -52,35 +52,85 @@ def _candidates() -> list[tuple[int, str, str]]:
     return [(i, f"`{c}` {sign} middle[{i}]", sign) for i, c in enumerate(FEATURE_COLUMNS) for sign in ("<", "<=")]
 
 
-def with_regions(data: DataFrame, most: int = REGION_ROWS) -> DataFrame:
+def _into_halves(data: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move the rows of every split region into the region of its lower or upper half."""
+    value = F.get(F.array(*FEATURE_COLUMNS), "feature")
+    lower = F.when(F.col("upto"), value <= F.col("threshold")).otherwise(value < F.col("threshold"))
+    child = F.when(F.col("threshold").isNull(), F.col("region")).otherwise(
+        2 * F.col("region") + F.when(lower, 0).otherwise(1))
+    return (data.join(F.broadcast(splits), ["model", "region"], "left").withColumn("region", child)
+            .drop("feature", "upto", "threshold"))
+
+
+def _all_splits(most: int):
+    """Split one region of bounded size, and its halves, until none holds more than ``most`` rows."""
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(FEATURE_COLUMNS)
+        features, labels = group[FEATURE_COLUMNS].to_numpy().T, group[LABEL].to_numpy()
+        waiting, found = [(key[1], np.arange(len(group)))], []
+        while waiting:
+            region, rows = waiting.pop()
+            n, y = len(rows), labels[rows]
+            if n <= most:
+                continue
+            options = []
+            for i, feature in enumerate(features):
+                values = feature[rows]
+                middle = np.partition(values, (n - 1) // 2)[(n - 1) // 2]
+                for upto, lower in ((False, values < middle), (True, values <= middle)):
+                    k = np.count_nonzero(lower)
+                    if 0 < k < n:
+                        part = y[lower].sum()
+                        gain = part * part / k + (y.sum() - part) ** 2 / (n - k)
+                        options.append((n <= 4 * k <= 3 * n, gain, i, upto, middle))
+            _, _, i, upto, middle = max(options)
+            lower = features[i][rows] <= middle if upto else features[i][rows] < middle
+            found.append((key[0], region, i, upto, middle))
+            waiting += [(2 * region, rows[lower]), (2 * region + 1, rows[~lower])]
+        return pd.DataFrame(found, columns=["model", "region", "feature", "upto", "threshold"])
+
+    return run
+
+
+def with_regions(data: DataFrame, most: int = REGION_ROWS, together: int = TASK_ROWS) -> DataFrame:
     """Number the regions of each ``model`` so that none holds more than ``most`` rows with ``is_train``.
 
-    Training rows must differ in their features. Every step reads the rows twice; what it finds out is
-    one row for each region that is still too large.
+    Training rows must differ in their features. Regions of more than ``together`` rows are halved one step
+    at a time, where their rows lie; every task gets the splits, one row for each such region. Smaller ones
+    fit a task, which finds all their further splits at once.
     """
     data = data.withColumn("region", F.lit(1).cast("bigint"))
     region = ["model", "region"]
     while True:
         train = data.where("is_train")
-        large = train.groupBy(*region).agg(
-            F.count("*").alias("n"), F.sum(LABEL).alias("total"),
-            F.array(*(F.percentile_approx(c, 0.5) for c in FEATURE_COLUMNS)).alias("middle")).where(F.col("n") > most)
-        large = large.checkpoint(eager=True)
+        sizes = train.groupBy(*region).agg(F.count("*").alias("n")).where(F.col("n") > most).checkpoint(eager=True)
+        large = sizes.where(F.col("n") > together)
         if large.isEmpty():
-            return data
+            break
+        large = train.join(F.broadcast(large.drop("n")), region).groupBy(*region).agg(
+            F.count("*").alias("n"), F.sum(LABEL).alias("total"),
+            F.array(*(F.percentile_approx(c, 0.5) for c in FEATURE_COLUMNS)).alias("middle")).checkpoint(eager=True)
         parts = [F.struct(F.count_if(F.expr(below)).alias("n"), F.sum(F.when(F.expr(below), F.col(LABEL))).alias("total"),
                           F.lit(i).alias("feature"), F.lit(sign == "<=").alias("upto")) for i, below, sign in _candidates()]
         gain = ("x.total * x.total / x.n + (total - x.total) * (total - x.total) / (n - x.n)")
-        splits = (train.join(large, region).groupBy(*region, "n", "total", "middle").agg(F.array(*parts).alias("parts"))
+        splits = (train.join(F.broadcast(large), region).groupBy(*region, "n", "total", "middle").agg(F.array(*parts).alias("parts"))
                   .withColumn("best", F.expr(f"""array_max(transform(filter(parts, x -> x.n > 0 and x.n < n), x -> struct(
                       x.n * 4 >= n and x.n * 4 <= 3 * n as even, {gain} as gain, x.feature as feature, x.upto as upto)))"""))
                   .select(*region, "best.feature", "best.upto", F.expr("middle[best.feature]").alias("threshold")))
-        value = F.get(F.array(*FEATURE_COLUMNS), "feature")
-        lower = F.when(F.col("upto"), value <= F.col("threshold")).otherwise(value < F.col("threshold"))
-        child = F.when(F.col("threshold").isNull(), F.col("region")).otherwise(
-            2 * F.col("region") + F.when(lower, 0).otherwise(1))
-        data = (data.join(splits, region, "left").withColumn("region", child)
-                .drop("feature", "upto", "threshold").checkpoint(eager=True))
+        data = _into_halves(data, splits).checkpoint(eager=True)
+    if sizes.isEmpty():
+        return data
+    tasks = 3 * data.sparkSession.sparkContext.defaultParallelism
+    splits = (train.join(F.broadcast(sizes.drop("n")), region).select(*region, *FEATURE_COLUMNS, LABEL)
+              .repartition(tasks, *region).groupBy(*region)
+              .applyInPandas(_all_splits(most), "model string, region bigint, feature int, upto boolean, threshold double")
+              .checkpoint(eager=True))
+    # Halves of a region have one binary digit more than the region itself.
+    digits = F.length(F.bin("region"))
+    first, last = splits.agg(F.min(digits), F.max(digits)).first()
+    for _ in range(first, last + 1):
+        data = _into_halves(data, splits)
+    return data.checkpoint(eager=True)
 
 
 def distributed_forest(rows: DataFrame, model: str, n_trees: int, seed: int, region_rows: int = REGION_ROWS,
@@ -91,7 +141,10 @@ def distributed_forest(rows: DataFrame, model: str, n_trees: int, seed: int, reg
     training rows predicts nothing, so its rows are left out.
     """
     keyed = rows.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS} | {"model": F.expr(model)})
-    train = (keyed.where("role = 'train'").groupBy("model", *FEATURE_COLUMNS).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("copies"))
+    # Without a set number of partitions, small rows would meet in a few tasks, which then do every step alone.
+    tasks = 3 * rows.sparkSession.sparkContext.defaultParallelism
+    train = (keyed.where("role = 'train'").repartition(tasks, "model", *FEATURE_COLUMNS)
+             .groupBy("model", *FEATURE_COLUMNS).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("copies"))
              .withColumn("is_train", F.lit(True)))
     asked = keyed.where("role = 'test' or origin").withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
     places = asked.select("model", "row", *FEATURE_COLUMNS, F.lit(False).alias("is_train"))
@@ -99,7 +152,6 @@ def distributed_forest(rows: DataFrame, model: str, n_trees: int, seed: int, reg
 
     # Without a set number of partitions, small regions would meet in a few tasks, and large tables in ever larger ones.
     size = data.agg(F.count_distinct(F.when(F.col("is_train"), F.struct("model", "region"))), F.count("*")).first()
-    tasks = 3 * rows.sparkSession.sparkContext.defaultParallelism
     trees = max(trees, n_trees // -(-4 * tasks // max(size[0], 1)))
     tasks = max(tasks, size[1] * -(-n_trees // trees) // TASK_ROWS)
 

@@ -119,6 +119,14 @@ def test_regions_bound_the_rows_of_a_task_and_keep_the_forest_good(spark):
     assert set(whole) == {"A", "B"} and all(divided[name] < 1.3 * whole[name] + 0.2 for name in whole)
 
 
+def test_regions_are_the_same_whether_one_task_or_many_find_them(spark):
+    rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 900, 8) + _walk("B", 400, 9))), SC.FORECAST_PRESET)
+    rows = rows.where("role is not null").withColumns({"model": F.col("name"), "is_train": F.col("role") == "train"}).cache()
+    inside, between, apart = ({(r.name, r.date): r.region for r in large_forest.with_regions(rows, 50, n).collect()}
+                              for n in (10_000, 200, 50))
+    assert len(set(inside.values())) > 8 and inside == between == apart
+
+
 def test_second_bars_forest_covers_every_series(spark, tmp_path):
     schema = "bar_start timestamp, open double, high double, low double, close double, volume bigint, name string"
     start = dt.datetime(2022, 1, 3, 15)
@@ -155,3 +163,13 @@ def test_forests_of_regions_spread_over_more_tasks_as_rows_grow(spark, monkeypat
     assert few >= 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(large_forest, "TASK_ROWS", 2)
     assert tasks() > few
+
+
+def test_rows_of_a_pooled_forest_stay_spread_over_tasks(spark, monkeypatch):
+    """Small rows used to meet in a few tasks, which then found the regions alone."""
+    df = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 7))), SC.FORECAST_PRESET).cache()
+    with_regions, parts = large_forest.with_regions, []
+    monkeypatch.setattr(large_forest, "with_regions",
+                        lambda data, most: parts.append(data.rdd.getNumPartitions()) or with_regions(data, most))
+    large_forest.distributed_forest(df, "name", 2, 42)
+    assert parts[0] >= 3 * spark.sparkContext.defaultParallelism
