@@ -157,14 +157,18 @@ def grow(x: np.ndarray, y: np.ndarray, groups: tuple[np.ndarray, np.ndarray], co
     ys = y[sample]
     wy = weight * ys
     wg = weight * grid[drawn]
+    # Small samples have room for draws and labels in one number, so one running sum serves both.
+    draws = int(counts.sum(axis=1).max()).bit_length()
+    packed = (wg << draws) + weight if 2 * draws + LABEL_BITS <= 64 else None
     # Per feature: entries ordered by (node, value), each behind the number of its value's group.
     bits = m.bit_length()
     low = (1 << bits) - 1
     entry = np.cumsum(drawn).reshape(n_trees, n) - 1
-    keys = np.stack([(entry.take(by, axis=1) + (group << bits))[drawn.take(by, axis=1)] for by, group in zip(*groups)])
+    keys = np.stack([(entry.take(by, axis=1) + (group << bits)).ravel().compress(drawn.take(by, axis=1).ravel())
+                     for by, group in zip(*groups)])
     turns = (np.arange(p)[:, None] - np.arange(p)) % p
     if asked is not None:
-        at, alive = tree.copy(), np.arange(len(tree))
+        at, alive, asked_values = tree.copy(), np.arange(len(tree)), asked.ravel()
 
     # New nodes, their entries side by side in ``arranged``, and which of them are right children.
     nodes, sizes, arranged = np.arange(n_trees), drawn.sum(axis=1), keys[0] & low
@@ -196,7 +200,8 @@ def grow(x: np.ndarray, y: np.ndarray, groups: tuple[np.ndarray, np.ndarray], co
         ends = np.cumsum(sizes)
         starts, size = ends - sizes, ends[-1]
         node_of = np.repeat(np.arange(nodes.size), sizes)
-        before_w, before_y = (np.cumsum(tot_w) - tot_w).take(node_of), (np.cumsum(tot_y) - tot_y).take(node_of)
+        before_w, before_y = np.cumsum(tot_w) - tot_w, np.cumsum(tot_y) - tot_y
+        before = [b.take(node_of) for b in ((before_w, before_y) if packed is None else ((before_y << draws) + before_w,))]
         all_w, mean = tot_w.astype(float).take(node_of), (tot_y / tot_w).take(node_of)
         parted, scores = np.empty((p, size), dtype=np.int64), np.empty((p, size))
         step = max(1, PASS_ENTRIES // size)
@@ -206,12 +211,11 @@ def grow(x: np.ndarray, y: np.ndarray, groups: tuple[np.ndarray, np.ndarray], co
             k[:, :n_lefts] = old.compress(sides == 1).reshape(len(k), -1)
             k[:, n_lefts:] = old.compress(sides == 2).reshape(len(k), -1)
             o = k & low
-            w = weight.take(o, mode="clip")
-            np.cumsum(w, axis=1, out=w)
-            w -= before_w
-            g = wg.take(o, mode="clip")
-            np.cumsum(g, axis=1, out=g)
-            g -= before_y
+            sums = [a.take(o, mode="clip") for a in ((weight, wg) if packed is None else (packed,))]
+            for part, earlier in zip(sums, before):
+                np.cumsum(part, axis=1, out=part)
+                part -= earlier
+            w, g = sums if packed is None else (sums[0] & ((1 << draws) - 1), sums[0] >> draws)
             lw = w.astype(float)
             np.multiply(lw, mean, out=score)
             np.subtract(g.astype(float), score, out=score)
@@ -220,7 +224,7 @@ def grow(x: np.ndarray, y: np.ndarray, groups: tuple[np.ndarray, np.ndarray], co
             lw[:, ends - 1] = 1
             score /= lw
             flat = k.ravel()
-            np.putmask(score.ravel()[:-1], (flat[1:] ^ flat[:-1]) <= low, -1.0)
+            score.ravel()[np.flatnonzero((flat[1:] ^ flat[:-1]) <= low)] = -1.0
             score[:, ends - 1] = -1.0
         keys = parted
 
@@ -248,7 +252,8 @@ def grow(x: np.ndarray, y: np.ndarray, groups: tuple[np.ndarray, np.ndarray], co
             here = at[alive]
             inner = feature[here] >= 0
             alive, here = alive[inner], here[inner]
-            at[alive] = np.where(asked[row[alive], feature[here]] <= threshold[here], left[here], right[here])
+            lower = asked_values.take(row.take(alive) * p + feature.take(here)) <= threshold.take(here)
+            at[alive] = right.take(here) - lower
         n_left = pos + 1 - starts
         sizes = np.column_stack([n_left, sizes - n_left]).ravel()
         nodes = next_id + np.arange(sizes.size)

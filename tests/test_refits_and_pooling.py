@@ -57,6 +57,22 @@ def test_forests_of_all_months_grow_together(monkeypatch):
     assert len(calls) == 1 and np.concatenate(found) == pytest.approx(np.concatenate(alone), rel=1e-12)
 
 
+def test_small_samples_need_one_running_sum(monkeypatch):
+    """A made-up series: draws and labels are summed together where they fit one number, with the same forest."""
+    rng = np.random.default_rng(5)
+    x = np.round(np.cumsum(rng.normal(size=(60, 3)), axis=0), 1)
+    y = np.round(x[:, 0] + rng.normal(size=60), 1)
+    cumsum, grid, sums, found = np.cumsum, forest._on_grid(y[:48], 48), [], []
+    monkeypatch.setattr(forest, "_on_grid", lambda *_: grid)
+    monkeypatch.setattr(np, "cumsum", lambda *args, **more: sums.append("out" in more) or cumsum(*args, **more))
+    for bits in (40, 60):
+        monkeypatch.setattr(forest, "LABEL_BITS", bits)
+        sums.clear()
+        found.append((forest.forest_predictions(x[:48], y[:48], x[48:], 10, forest.series_rng(42, "A")), sum(sums)))
+    (together, one), (apart, two) = found
+    assert together.tolist() == apart.tolist() and two == 2 * one > 0
+
+
 def test_linear_fit_in_memory_equals_fit_from_moments(spark):
     rows = SC.prepare(B.current_bars(raw_bars(spark, _walk("A", 120, 2) + series_rows("L", rising(100)))),
                       SC.FORECAST_PRESET)
